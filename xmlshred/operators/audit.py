@@ -60,7 +60,7 @@ def audit_trail(res: LoadResult, load_time: Column | None = None) -> DataFrame:
     parts = []
     for t in res.layout.tables.values():
         rows = res.passing(t.name)
-        winners = res.new[t.name].select(t.key, F.col("doc_id").alias("_w_doc"), F.col("_path").alias("_w_path"))
+        winners = res.winners[t.name].select(t.key, F.col("doc_id").alias("_w_doc"), F.col("_path").alias("_w_path"))
         j = rows.join(winners, t.key, "left")
         inserted = (F.col("_w_doc") == F.col("doc_id")) & (F.col("_w_path") == F.col("_path"))
         event = F.when(inserted, F.lit(_insert_event(res, t.name))).otherwise(F.lit("skip"))

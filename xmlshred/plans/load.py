@@ -94,7 +94,9 @@ class LoadResult:
     rows: dict[str, DataFrame]  # every element row, before rejection and dedup
     new: dict[str, DataFrame]  # rows this load adds, with the winning doc_id
     key_failures: DataFrame | None = None  # documents failing unique keys (dedup off)
-    extra: dict = field(default_factory=dict)
+    stored: TableStore | None = None
+    exclude_batch: str | None = None
+    winners: dict = field(default_factory=dict)  # (key, doc_id, _path) of rows added
 
     def outcomes(self) -> DataFrame:
         """Per document: doc_id, path, status ('imported' or 'error'), error."""
@@ -116,7 +118,7 @@ class LoadResult:
 
     def rows_added(self) -> DataFrame:
         """(doc_id, table_name, rows_added) for rows_added > 0."""
-        parts = [self.new[t].groupBy("doc_id").agg(F.count("*").alias("rows_added"))
+        parts = [self.winners[t].groupBy("doc_id").agg(F.count("*").alias("rows_added"))
                  .select("doc_id", F.lit(t).alias("table_name"), "rows_added")
                  for t in self.layout.tables]
         return reduce(DataFrame.unionByName, parts)
@@ -163,22 +165,34 @@ def load(checked: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
     frames = shred(checked, layout, opts)
     rows = {name: df.drop("_r") for name, df in frames.items()}
     key_failures = None if opts.dedup else _unique_key_failures(rows, layout)
-    result = LoadResult(layout, opts, checked, rows, {}, key_failures)
+    result = LoadResult(layout, opts, checked, rows, {}, key_failures, stored=stored, exclude_batch=exclude_batch)
     for t in layout.tables.values():
-        passing = result.passing(t.name)
-        if opts.dedup:
-            row = ", ".join(q(c) for c in passing.columns)
-            kept = (passing.groupBy(t.key)
-                    .agg(F.expr(f"min_by(struct({row}), struct({', '.join(ORDER)}))").alias("_w"))
-                    .select("_w.*"))
-            if stored is not None:
-                kept = kept.join(stored.keys(t.name, exclude_batch), t.key, "left_anti")
-        else:
-            kept = passing
-        result.new[t.name] = kept
+        result.new[t.name] = _kept(result, t, full=True)
+        result.winners[t.name] = _kept(result, t, full=False)
     return result
 
 
+def _kept(result: "LoadResult", t, full: bool) -> DataFrame:
+    """Rows this load adds to table ``t``.
+
+    ``full``: the model columns of the first row per key, with its doc_id and
+    position; otherwise only (key, doc_id, _path, _file_order), a much
+    narrower shuffle for counts and audits.  Rows with an equal full-row key
+    have equal values, so only the winning position needs ``min_by``."""
+    passing = result.passing(t.name)
+    meta = ["doc_id", "_path", "_file_order"]
+    cols = ([c for c in t.model_columns if c != t.key] if full else []) + meta
+    if result.opts.dedup:
+        row = ", ".join(q(c) for c in cols)
+        kept = (passing.groupBy(t.key)
+                .agg(F.expr(f"min_by(struct({row}), struct({', '.join(ORDER)}))").alias("_w"))
+                .select(t.key, "_w.*"))
+        if result.stored is not None:
+            kept = kept.join(result.stored.keys(t.name, result.exclude_batch), t.key, "left_anti")
+        return kept
+    return passing.select(t.key, *cols)
+
+
 def load_docs(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
               stored: TableStore | None = None, stage: Stage | None = None) -> LoadResult:
     """Parse, check and plan a load in one call."""

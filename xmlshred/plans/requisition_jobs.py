@@ -276,7 +276,7 @@ def dedup_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "DSETREKVMATEDIAG"
     docs = res.documents.where("_doc_ok").select("doc_id")
     el = res.rows[name].where("_doc_ok").groupBy("doc_id").agg(F.count(F.lit(1)).alias("diag_elements"))
-    added = res.new[name].groupBy("doc_id").agg(F.count(F.lit(1)).alias("diag_rows"))
+    added = res.winners[name].groupBy("doc_id").agg(F.count(F.lit(1)).alias("diag_rows"))
     return (docs.join(el, "doc_id", "left").join(added, "doc_id", "left")
             .select("doc_id", F.coalesce("diag_elements", F.lit(0)).alias("diag_elements"),
                     F.coalesce("diag_rows", F.lit(0)).alias("diag_rows")))

@@ -133,3 +133,69 @@ def event_jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scanned_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_files(_t(spark, data_dir, "xml_docs"))
+
+
+# SQL (DuckDB dialect, tables registered under their names) stating what
+# some of these jobs return; the tests compare the jobs with it.
+
+LEDGER_CURRENT_STATE_SQL = """
+WITH e AS (
+  SELECT CASE WHEN source_path IS NOT NULL THEN 'path' ELSE 'name' END AS kind,
+         CASE WHEN source_path IS NOT NULL THEN lower(source_path) ELSE lower(file_name) END AS entry_key,
+         entry_id, status
+  FROM file_ledger),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind, entry_key ORDER BY entry_id DESC) AS rn,
+             count(*) OVER (PARTITION BY kind, entry_key) AS entries FROM e)
+SELECT kind, entry_key, entry_id, status, CAST(entries AS BIGINT) AS entries FROM r WHERE rn = 1
+"""
+
+LEDGER_IMPORT_HISTORY_SQL = """
+SELECT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS file_name, CAST(1 AS INTEGER) AS status
+FROM history_lines
+WHERE length(regexp_replace(line, '^\\s+|\\s+$', '', 'g')) > 0
+"""
+
+FILE_OUTCOME_HISTORY_SQL = """
+WITH e AS (SELECT * FROM ingest_log WHERE type IN ('file-success', 'file-failure') AND file IS NOT NULL),
+l AS (SELECT file, type, ts,
+             row_number() OVER (PARTITION BY file ORDER BY ts DESC, event_id DESC) AS rn FROM e)
+SELECT e.file, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE e.type = 'file-success') AS BIGINT) AS successes,
+       CAST(count(*) FILTER (WHERE e.type = 'file-failure') AS BIGINT) AS failures,
+       any_value(l.type) AS last_type, any_value(l.ts) AS last_ts
+FROM e JOIN l ON l.file = e.file AND l.rn = 1
+GROUP BY e.file
+"""
+
+STABLE_FILES_SQL = """
+WITH d AS (SELECT DISTINCT poll_id, source_path, length, mtime
+           FROM remote_listings WHERE lower(file_name) LIKE '%.xml'),
+w AS (SELECT *, lag(length) OVER (PARTITION BY lower(source_path) ORDER BY poll_id) AS prev FROM d)
+SELECT poll_id, source_path, length, mtime FROM w WHERE prev = length
+"""
+
+LEDGER_PENDING_FILES_SQL = """
+WITH l AS (SELECT DISTINCT poll_id, source_path, file_name, length, mtime
+           FROM remote_listings WHERE lower(file_name) LIKE '%.xml'),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lower(source_path) ORDER BY poll_id DESC) AS rn
+                          FROM l) WHERE rn = 1),
+p AS (SELECT lp, length AS elen, last_write_utc AS emt FROM (
+        SELECT lower(source_path) AS lp, length, last_write_utc,
+               row_number() OVER (PARTITION BY lower(source_path) ORDER BY entry_id DESC) AS rn
+        FROM file_ledger WHERE source_path IS NOT NULL) WHERE rn = 1),
+n AS (SELECT DISTINCT lower(file_name) AS ln FROM file_ledger WHERE source_path IS NULL)
+SELECT latest.source_path, latest.file_name, latest.length, latest.mtime
+FROM latest
+LEFT JOIN p ON p.lp = lower(latest.source_path)
+LEFT JOIN n ON n.ln = lower(latest.file_name)
+WHERE NOT (CASE WHEN p.lp IS NOT NULL THEN coalesce(p.elen = latest.length AND p.emt = latest.mtime, false)
+                ELSE n.ln IS NOT NULL END)
+"""
+
+LEDGER_SEED_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY lower(file_name) ORDER BY lower(path), path) AS rn
+           FROM xml_docs WHERE lower(file_name) LIKE '%.xml')
+SELECT file_name, path AS local_path, CAST(1 AS INTEGER) AS status, CAST(NULL AS VARCHAR) AS source_path
+FROM f
+WHERE rn = 1 AND lower(file_name) NOT IN (SELECT lower(file_name) FROM file_ledger)
+"""

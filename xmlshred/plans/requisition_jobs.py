@@ -457,3 +457,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (counts.join(inserts, "table_name", "left")
             .select("table_name", "table_rows", F.coalesce("insert_events", F.lit(0)).cast("bigint").alias("insert_events"))
             .withColumn("matches", F.col("table_rows") == F.col("insert_events")))
+
+
+# SQL (DuckDB dialect) of the folder scan: .xml names directly in a site folder.
+XML_FILE_SCAN_SQL = """
+SELECT doc_id, path, length, mtime FROM xml_docs
+WHERE lower(file_name) LIKE '%.xml' AND string_split(path, '/')[-2] = site
+"""

@@ -11,6 +11,7 @@ tables or in none, and a replayed batch never counts twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +42,18 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self._committed: list[str] | None = None
 
     def committed(self, exclude: str | None = None) -> list[str]:
         """Ids of committed batches (a small list: one entry per load)."""
-        path = f"{self.root}/{COMMITS}"
-        if not _exists(self.spark, path):
-            return []
-        ids = [r.batch_id for r in self.spark.read.parquet(path).select("batch_id").distinct().collect()]
-        return sorted(str(i) for i in ids if str(i) != exclude)
+        if self._committed is None:
+            path = f"{self.root}/{COMMITS}"
+            if not _exists(self.spark, path):
+                self._committed = []
+            else:
+                rows = self.spark.read.parquet(path).select("batch_id").distinct().collect()
+                self._committed = sorted(str(r.batch_id) for r in rows)
+        return [b for b in self._committed if b != exclude]
 
     def read(self, table: str, exclude_batch: str | None = None, with_batch: bool = False) -> DataFrame:
         t = self.layout.table(table)
@@ -68,14 +73,33 @@ class TableStore:
         t = self.layout.table(table)
         return self.read(table, exclude_batch).select(t.key)
 
-    def append(self, batch_id: str, tables: dict[str, DataFrame]) -> None:
-        """Write one batch: every table (parents first), then the commit."""
+    def _levels(self) -> list[list[Table]]:
+        depth: dict[str, int] = {}
+        levels: list[list[Table]] = []
         for t in self.layout.tables.values():
-            if t.name not in tables:
-                continue
+            d = 0 if t.parent is None else depth[t.parent] + 1
+            depth[t.name] = d
+            while len(levels) <= d:
+                levels.append([])
+            levels[d].append(t)
+        return levels
+
+    def append(self, batch_id: str, tables: dict[str, DataFrame]) -> None:
+        """Write one batch: every table, parents before children (the tables
+        of one depth are written as concurrent Spark jobs), then the commit."""
+        def write(t: Table) -> None:
             schema = model_schema(t)
             df = tables[t.name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
             df.write.mode("overwrite").parquet(f"{self.root}/{t.name}/batch_id={batch_id}")
+
+        for level in self._levels():
+            todo = [t for t in level if t.name in tables]
+            if len(todo) == 1:
+                write(todo[0])
+            elif todo:
+                with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                    list(pool.map(write, todo))
         commit = self.spark.createDataFrame(
             [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),)], "committed_at timestamp_ntz")
         commit.write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/batch_id={batch_id}")
+        self._committed = None

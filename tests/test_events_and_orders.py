@@ -45,7 +45,7 @@ def _lines(data_dir):
     out = []
     for doc_id, text in zip(od.doc_id, od.xml):
         try:
-            root = ET.fromstring(text.lstrip("﻿").encode("utf-8"))
+            root = ET.fromstring(text.lstrip("\ufeff").encode("utf-8"))
         except ET.ParseError:
             continue
         if root.tag != "{urn:x:sales}Order":

@@ -93,7 +93,9 @@ def landing_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded with the requisition rules, and marked 1 or 2."""
     listings, ledger = _t(spark, data_dir, "remote_listings"), _t(spark, data_dir, "file_ledger")
     pending = L.pending_files(listings, ledger)
+    names = pending.select(F.lower("file_name").alias("_ln"))
     docs = _t(spark, data_dir, "xml_docs")
+    docs = docs.join(names, F.lower(docs["file_name"]) == names["_ln"], "left_semi")
     content = (docs.groupBy(F.lower("file_name").alias("_ln"))
                .agg(F.min(F.struct(F.lower("path").alias("lp"), "xml")).alias("d")))
     copies = (pending.join(content, F.lower(pending["file_name"]) == content["_ln"], "left")

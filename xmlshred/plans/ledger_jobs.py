@@ -31,7 +31,10 @@ def _write(df: DataFrame, spark, name: str) -> DataFrame:
 
 
 def ledger_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remote files new or changed against the ledger; the ledger in which
+    matching name-only entries adopt their file is written alongside."""
     listings, ledger = _t(spark, data_dir, "remote_listings"), _t(spark, data_dir, "file_ledger")
+    _write(L.adopt_name_only(ledger, listings), spark, "ledger")
     return L.pending_files(listings, ledger)
 
 

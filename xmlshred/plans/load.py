@@ -197,3 +197,35 @@ def load_docs(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions()
               stored: TableStore | None = None, stage: Stage | None = None) -> LoadResult:
     """Parse, check and plan a load in one call."""
     return load(prepare(docs, layout, opts, stage), layout, opts, stored)
+
+
+def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root: str) -> LoadResult:
+    """Carry out a planned load as one batch:
+
+    1. append the new rows to the stored tables (visible once committed);
+    2. write each file's outcome, imported and failed files in separate
+       areas (``outcomes/status=imported`` and ``outcomes/status=error``),
+       failed ones with their error message;
+    3. write the row-level audit trail as CSV;
+    4. append one outcome event per file to the JSON-lines event log;
+    5. rewrite the running statistics from the whole event log.
+    """
+    from xmlshred.operators import audit
+
+    spark = result.documents.sparkSession
+    store.append(batch_id, result.tables())
+    (result.outcomes().withColumn("batch_id", F.lit(batch_id))
+     .write.mode("append").partitionBy("status").parquet(f"{out_root}/outcomes"))
+    audit.write_audit_csv(audit.audit_trail(result), f"{out_root}/audit/batch_id={batch_id}")
+    events = audit.ingest_events(result).withColumn("ts", F.current_timestamp().cast("timestamp_ntz"))
+    (events.select("ts", "type", "file", F.col("total_rows").alias("totalRows"),
+                   F.col("by_table").alias("byTable"), "error")
+     .write.mode("append").json(f"{out_root}/events"))
+    log = spark.read.schema("ts timestamp_ntz, type string, file string, totalRows bigint, "
+                            "byTable map<string,bigint>, error string").json(f"{out_root}/events")
+    log = log.select("ts", "type", "file", F.col("totalRows").alias("total_rows"),
+                     F.expr("transform(map_entries(byTable), e -> named_struct('table_name', e.key, "
+                            "'rows', e.value))").alias("by_table"),
+                     F.monotonically_increasing_id().alias("event_id"))
+    audit.ingest_stats(log).write.mode("overwrite").parquet(f"{out_root}/stats")
+    return result

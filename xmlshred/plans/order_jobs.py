@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from xmlshred.operators.typing import LoadOptions, present, typed
 from xmlshred.plans import views
-from xmlshred.plans.load import LoadResult, load, prepare
+from xmlshred.plans.load import LoadResult, import_batch, load, prepare
 from xmlshred.plans.requisition import schema_layout
 from xmlshred.session import Stage
 from xmlshred.sources.store import TableStore
@@ -59,7 +59,14 @@ def _run(spark, data_dir, opts: LoadOptions = LoadOptions()) -> OrderRun:
 
 
 def order_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).load().rows_added()
+    """Import the order files: roots routed by namespace, the seven tables
+    written, failed files quarantined with their error; report the rows each
+    passing file added per table."""
+    run = _run(spark, data_dir)
+    store = TableStore(spark, run.stage.path("import"), run.layout)
+    res = run.load(store, "import")
+    import_batch(res, store, "import", run.stage.path("import_out"))
+    return res.rows_added()
 
 
 def order_import_no_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from xmlshred.functions.dates import date_valid_flag, format_date, normalize_dat
 from xmlshred.functions.masking import mask_identifier, preview_item
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans import views
-from xmlshred.plans.load import load
+from xmlshred.plans.load import import_batch, load
 from xmlshred.plans.requisition import DATE_COLUMNS, REQUISITION_TABLE, ROOT_TABLE, RequisitionRun
 
 # The flat diagnosis-code view of the requisition schema.
@@ -51,9 +51,15 @@ def _pos(i: int) -> F.Column:
 # ---------------------------------------------------------------- loading
 
 def requisition_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows each passing file adds per table (first file in path order wins
-    a duplicate)."""
-    return _run(spark, data_dir).load().rows_added()
+    """Import every eligible file: write the nine tables, route failed files
+    to the error area with their message, write the audit trail, one event
+    per file and the running statistics; report the rows each passing file
+    added per table (first file in path order wins a duplicate)."""
+    run = _run(spark, data_dir)
+    store = run.store("import")
+    res = run.load(store, exclude_batch="import")
+    import_batch(res, store, "import", run.stage.path("import_out"))
+    return res.rows_added()
 
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +135,12 @@ def file_atomic_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Route each scanned file to imported or error, with the error message.
-    With ``out_dir`` the outcomes are also written, one area per status."""
+    """Route each scanned file to imported or error, with the error message;
+    the outcomes are written to ``out_dir`` (default: below the checkpoint
+    folder), one area per status."""
     run = _run(spark, data_dir)
     out = run.load().outcomes().select("doc_id", "path", "status", "error")
-    if out_dir:
-        out.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    out.write.mode("overwrite").partitionBy("status").parquet(out_dir or run.stage.path("quarantine"))
     return out
 
 
@@ -342,13 +348,12 @@ def code_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def masked_code_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The code view with the person identifier masked; written as Parquet
-    files when ``out_dir`` is given."""
+    """The code view with the person identifier masked, written as Parquet
+    files to ``out_dir`` (default: below the checkpoint folder)."""
     v = code_view(spark, data_dir)
     out = v.select("Snomedkode", mask_identifier(F.col("CPRNR")).alias("CPRNR"), "RekvNr", "RekvStamansv",
                    "SourceTable", "REKVDATO", "SVARDATO")
-    if out_dir:
-        out.write.mode("overwrite").parquet(out_dir)
+    out.write.mode("overwrite").parquet(out_dir or _run(spark, data_dir).stage.path("code_export"))
     return out
 
 

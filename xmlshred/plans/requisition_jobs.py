@@ -243,7 +243,7 @@ def drop_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     res = run.load()
     new = res.new
     kept_keys = {}
-    parts = []
+    parts, skipped = [], []
     for t in run.layout.tables.values():
         rows = new[t.name]
         if t.parent is None:
@@ -258,6 +258,14 @@ def drop_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("_parent_stored").isNull()).alias("rows_dropped"))
             .select(F.lit(t.name).alias("table_name"), F.lit(t.parent).alias("parent_table"),
                     "rows_kept", "rows_dropped"))
+        skipped.append(flagged.where(F.col("_parent_stored").isNull()).select(
+            "doc_id", F.lit("skip").alias("Event"), F.lit(t.element).alias("Element"),
+            F.lit(t.name).alias("Table"), F.col(t.key).alias("NewId"), F.lit(t.parent).alias("ParentTable"),
+            F.col(t.parent_key).alias("ParentId"), F.lit(t.parent_key).alias("FkColumn"),
+            F.lit("missing parent").alias("Reason")))
+    # each dropped row is audited as a skip with reason "missing parent"
+    reduce(DataFrame.unionByName, skipped).withColumn("Timestamp", F.current_timestamp()) \
+        .write.mode("overwrite").parquet(run.stage.path("orphan_audit"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -415,10 +423,16 @@ def preview_values(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- audit
 
 def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load decisions per file, event and table (passing files only)."""
-    from xmlshred.operators.audit import audit_counts
+    """Load decisions per file, event and table (passing files only); the
+    row-level audit trail (time, file, event, element, table, new key,
+    parent table and key, foreign key column, reason, masked preview) is
+    written alongside."""
+    from xmlshred.operators.audit import audit_counts, audit_trail
 
-    return audit_counts(_run(spark, data_dir).load())
+    run = _run(spark, data_dir)
+    res = run.load()
+    audit_trail(res).write.mode("overwrite").parquet(run.stage.path("row_audit"))
+    return audit_counts(res)
 
 
 def audit_csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -204,25 +204,27 @@ def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root:
 
     1. append the new rows to the stored tables (visible once committed);
     2. write each file's outcome, imported and failed files in separate
-       areas (``outcomes/status=imported`` and ``outcomes/status=error``),
+       areas (``outcomes/batch_id=<id>/status=imported`` and ``.../status=error``),
        failed ones with their error message;
     3. write the row-level audit trail as CSV;
-    4. append one outcome event per file to the JSON-lines event log;
+    4. add one outcome event per file to the JSON-lines event log;
     5. rewrite the running statistics from the whole event log.
-    """
+
+    Every output of a batch lives under its batch id and is rewritten whole,
+    so replaying a batch after a failure leaves one copy of each row."""
     from xmlshred.operators import audit
 
     spark = result.documents.sparkSession
     store.append(batch_id, result.tables())
-    (result.outcomes().withColumn("batch_id", F.lit(batch_id))
-     .write.mode("append").partitionBy("status").parquet(f"{out_root}/outcomes"))
+    (result.outcomes().write.mode("overwrite").partitionBy("status")
+     .parquet(f"{out_root}/outcomes/batch_id={batch_id}"))
     audit.write_audit_csv(audit.audit_trail(result), f"{out_root}/audit/batch_id={batch_id}")
     events = audit.ingest_events(result).withColumn("ts", F.current_timestamp().cast("timestamp_ntz"))
     (events.select("ts", "type", "file", F.col("total_rows").alias("totalRows"),
                    F.col("by_table").alias("byTable"), "error")
-     .write.mode("append").json(f"{out_root}/events"))
+     .write.mode("overwrite").json(f"{out_root}/events/batch_id={batch_id}"))
     log = spark.read.schema("ts timestamp_ntz, type string, file string, totalRows bigint, "
-                            "byTable map<string,bigint>, error string").json(f"{out_root}/events")
+                            "byTable map<string,bigint>, error string, batch_id string").json(f"{out_root}/events")
     log = log.select("ts", "type", "file", F.col("totalRows").alias("total_rows"),
                      F.expr("transform(map_entries(byTable), e -> named_struct('table_name', e.key, "
                             "'rows', e.value))").alias("by_table"),

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import Stage
+from .decontamination import find_contamination
 from .language_id import identify_languages, learn_languages
 from .packing import pack_examples
+from .page_text import extract_pages
 from .quality_rules import quality_rules
 from .sharding import place_rows
 from .token_counts import count_tokens
@@ -61,3 +63,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards; ``grown_shard`` is their place among nine."""
     placed = place_rows(_documents(spark, folder), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

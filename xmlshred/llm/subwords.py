@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,8 @@ import numpy as np
 CACHE_ENTRIES = 1_000_000
 # Longer pre-tokens are encoded each time they occur, so that memory stays bounded.
 CACHED_LENGTH = 200
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+PROBES = ("of", "Straße", "WORLD,", "été.", "interoperability", "ÑANDÚ")
 OPEN_BLANK = re.compile(r" (?=\s|$)")
 
 
@@ -40,6 +43,14 @@ def pre_tokens(text: str) -> list[str]:
     return whole
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable
+    Latin-1 characters stand for themselves, the others follow from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) if b in printable else chr(0x100 + others.index(b)) for b in range(256)}
+
+
 class SubwordEncoder:
     """Encodes texts with a ``tokenizers`` file, without added special tokens.
 
@@ -54,13 +65,34 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
+        # How the tokenizer hands a plain word to its model: with the blank before it, or in lower case.
+        wanted = self._library([f" {p}" for p in PROBES])
+        self._as_pieces = next((f for f in (lambda w: f" {w}", str.lower) if [self._plain(p, f) for p in PROBES] == wanted), None)
         self._ids: dict[str, bytes] = {}
         self._counts: dict[str, int] = {}
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
+    def _library(self, pieces: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.asarray(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _plain(self, piece: str, as_piece) -> bytes | None:
+        """The ids of a word of Latin letters, perhaps with a full stop or comma,
+        straight from the tokenizer's model; None for any other piece."""
+        match = PLAIN.fullmatch(piece)
+        if not match:
+            return None
+        word = as_piece(match[1]).encode().decode("latin-1").translate(self._letters)
+        tokens = self._model.tokenize(word) + (self._model.tokenize(match[2]) if match[2] else [])
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pre-tokens that follow a blank."""
+        found = [self._plain(p, self._as_pieces) for p in pieces] if self._as_pieces else [None] * len(pieces)
+        rest = iter(self._library([f" {p}" for p, ids in zip(pieces, found) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+
     def _learn(self, texts: list[list[str]], known: dict, value) -> dict:
         """``known`` with every pre-token of ``texts``; long ones in a copy only."""
         new = set().union(*texts).difference(known)
@@ -71,20 +103,20 @@ class SubwordEncoder:
         passing = {}
         for at in range(0, len(pieces), 4096):
             some = pieces[at:at + 4096]
-            for piece, ids in zip(some, self._encode([f" {p}" for p in some])):
+            for piece, ids in zip(some, self._encode(some)):
                 (known if len(piece) <= CACHED_LENGTH else passing)[piece] = value(ids)
         return {**known, **passing} if passing else known
 
     def ids(self, texts: list[str]) -> list[bytes]:
         split = [pre_tokens(t) for t in texts]
-        first = self._encode([s[0] for s in split])
+        first = self._library([s[0] for s in split])
         rest = [s[1:] for s in split]
         known = self._learn(rest, self._ids, bytes)
         return [head + b"".join(map(known.__getitem__, r)) for head, r in zip(first, rest)]
 
     def count(self, texts: list[str]) -> list[int]:
         split = [pre_tokens(t) for t in texts]
-        first = self._encode([s[0] for s in split])
+        first = self._library([s[0] for s in split])
         rest = [s[1:] for s in split]
         known = self._learn(rest, self._counts, lambda ids: len(ids) // 4)
         return [len(head) // 4 + sum(map(known.__getitem__, r)) for head, r in zip(first, rest)]

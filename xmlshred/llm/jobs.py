@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..session import Stage
 from .decontamination import find_contamination
 from .language_id import identify_languages, learn_languages
+from .near_duplicates import near_duplicates
 from .packing import pack_examples
 from .page_text import extract_pages
 from .quality_rules import quality_rules
@@ -73,3 +74,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return find_contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and which one is kept."""
+    return near_duplicates(_documents(spark, folder))

@@ -35,8 +35,8 @@ def _document_shingles(docs: DataFrame) -> DataFrame:
     ``shingle``.  Hashing after the explode keeps it in generated code."""
     kept = [c for c in docs.columns if c != "text"]
     hashed = docs.select(*kept, _word_hashes(F.col("text")).alias("h"))
-    starts = F.explode(F.sequence(F.lit(0), F.size("h") - WIDTH)).alias("i")
-    each = hashed.where(F.size("h") >= WIDTH).select(*kept, "h", starts)
+    starts = F.explode(F.when(F.size("h") >= WIDTH, F.sequence(F.lit(0), F.size("h") - WIDTH))).alias("i")
+    each = hashed.select(*kept, "h", starts)
     return each.select(*kept, F.xxhash64(*[F.col("h")[F.col("i") + k] for k in range(WIDTH)]).alias("shingle"))
 
 

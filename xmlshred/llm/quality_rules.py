@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import Stage
 from .text_sql import WHITE_SPACE, packed, window_hashes, words
 
 SYMBOLS = "#*$%&|<>"
@@ -141,8 +142,11 @@ def quality_rules(
 
 def drop_low_quality(docs: DataFrame, **limits) -> DataFrame:
     """``docs`` without the rows that ``quality_rules`` rejects, and the other
-    texts without the lines it removes; ``n_chars``, if there, follows."""
-    verdicts = quality_rules(docs, **limits).where("kept").select(
+    texts without the lines it removes; ``n_chars``, if there, follows.
+
+    The verdicts are written first.  Otherwise Spark would move the filter on
+    them below the expressions that it needs, and compute those many times."""
+    verdicts = Stage(docs.sparkSession).put(quality_rules(docs, **limits), "verdicts").where("kept").select(
         F.col("doc_id").alias("kept_doc"), F.col("text_hash").alias("kept_text"), "removed").dropDuplicates(["kept_doc", "kept_text"])
     rows = packed(docs).join(
         verdicts, F.col("row.doc_id").eqNullSafe(F.col("kept_doc")) & (F.xxhash64("row.text") == F.col("kept_text")))

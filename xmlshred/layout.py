@@ -53,9 +53,9 @@ INTEGER_TYPES = {
     "unsignedShort": T.IntegerType(),
     "unsignedInt": T.LongType(),
 }
-# Inclusive value ranges the XSD itself gives each integer type.
+# Inclusive value ranges of the integer types.  An ``int`` may be any number
+# that its 64-bit column holds: article and specimen numbers outgrow 32 bits.
 INTEGER_RANGES = {
-    "int": (-(2 ** 31), 2 ** 31 - 1),
     "long": (-(2 ** 63), 2 ** 63 - 1),
     "short": (-(2 ** 15), 2 ** 15 - 1),
     "byte": (-128, 127),

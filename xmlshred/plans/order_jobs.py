@@ -22,7 +22,6 @@ from xmlshred.session import Stage
 from xmlshred.sources.store import TableStore
 
 ORDER_SCHEMAS = ["sales", "stock"]
-_RUNS: dict = {}
 
 
 class OrderRun:
@@ -36,13 +35,6 @@ class OrderRun:
         docs = spark.read.parquet(f"{data_dir}/order_docs.parquet")
         self.checked = prepare(docs, self.layout, opts, self.stage)
 
-    @classmethod
-    def get(cls, spark, data_dir, opts: LoadOptions = LoadOptions()) -> "OrderRun":
-        key = (id(spark), data_dir, opts)
-        if key not in _RUNS:
-            _RUNS[key] = cls(spark, data_dir, opts)
-        return _RUNS[key]
-
     def load(self, stored: TableStore | None = None, exclude_batch: str | None = None) -> LoadResult:
         return load(self.checked, self.layout, self.opts, stored, exclude_batch)
 
@@ -55,7 +47,7 @@ class OrderRun:
 
 
 def _run(spark, data_dir, opts: LoadOptions = LoadOptions()) -> OrderRun:
-    return OrderRun.get(spark, data_dir, opts)
+    return OrderRun(spark, data_dir, opts)
 
 
 def order_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ free-form day-month-year strings; the views parse them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from xmlshred.layout import Layout, build_layout
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans.load import LoadResult, load, prepare
 from xmlshred.session import Stage
-from xmlshred.sources.files import inbound_documents, scan_files
+from xmlshred.sources.files import inbound_documents
 from xmlshred.sources.store import TableStore
 
 # The requisition's date leaves, in schema order.
@@ -49,35 +51,9 @@ def scanned_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbound_documents(xml_docs(spark, data_dir))
 
 
-def all_xml_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every .xml file wherever it lies (archive and error folders too)."""
-    return scan_files(xml_docs(spark, data_dir))
-
-
-_RUNS: dict = {}
-
-
 class RequisitionRun:
     """One run over the requisition files of a data folder: parses and checks
-    the eligible files once (staged), and plans loads over them.
-
-    ``RequisitionRun.get`` reuses the run of the same session, folder and
-    options, so several reports over one folder parse it once."""
-
-    @classmethod
-    def get(cls, spark: SparkSession, data_dir: str, opts: LoadOptions = LoadOptions(),
-            scope: str = "scanned") -> "RequisitionRun":
-        key = (id(spark), data_dir, opts, scope)
-        run = _RUNS.get(key)
-        if run is None:
-            docs = scanned_docs(spark, data_dir) if scope == "scanned" else all_xml_docs(spark, data_dir)
-            run = cls(spark, data_dir, opts, docs=docs)
-            _RUNS[key] = run
-        return run
-
-    @staticmethod
-    def forget() -> None:
-        _RUNS.clear()
+    the eligible files once (staged), and plans loads over them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, opts: LoadOptions = LoadOptions(),
                  docs: DataFrame | None = None, stage: Stage | None = None):
@@ -95,7 +71,8 @@ class RequisitionRun:
                     stored, exclude_batch)
 
     def store(self, name: str = "tables") -> TableStore:
-        return TableStore(self.spark, self.stage.path(name), self.layout)
+        """New, empty stored tables."""
+        return TableStore(self.spark, f"{self.stage.path(name)}-{uuid.uuid4().hex}", self.layout)
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """Import all eligible files into empty stored tables and read them

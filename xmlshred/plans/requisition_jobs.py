@@ -18,8 +18,9 @@ from xmlshred.functions.dates import date_valid_flag, format_date, normalize_dat
 from xmlshred.functions.masking import mask_identifier, preview_item
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans import views
-from xmlshred.plans.load import import_batch, load
-from xmlshred.plans.requisition import DATE_COLUMNS, REQUISITION_TABLE, ROOT_TABLE, RequisitionRun
+from xmlshred.plans.load import import_batch, load, prepare
+from xmlshred.plans.requisition import (
+    DATE_COLUMNS, REQUISITION_TABLE, ROOT_TABLE, RequisitionRun, requisition_layout, scanned_docs)
 
 # The flat diagnosis-code view of the requisition schema.
 CODE_VIEW = views.CodeViewSpec(
@@ -36,7 +37,7 @@ DATE_ISSUES_VIEW = "vw_DSETREKV_DateNormalizationIssues"
 
 
 def _run(spark, data_dir, opts: LoadOptions = LoadOptions()) -> RequisitionRun:
-    return RequisitionRun.get(spark, data_dir, opts)
+    return RequisitionRun(spark, data_dir, opts)
 
 
 def _stored(spark, data_dir, opts: LoadOptions = LoadOptions()) -> tuple[RequisitionRun, dict]:
@@ -64,8 +65,9 @@ def requisition_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a load onto empty tables would add per file and table; the
-    plan ends in counts and writes nothing."""
-    return _run(spark, data_dir).load().rows_added()
+    plan ends in counts and writes nothing, so no parsed document stays on disk."""
+    layout = requisition_layout(spark, data_dir)
+    return load(prepare(scanned_docs(spark, data_dir), layout), layout).rows_added()
 
 
 def requisition_reload(spark: SparkSession, data_dir: str) -> DataFrame:

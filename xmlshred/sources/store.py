@@ -1,16 +1,18 @@
 """Stored tables: one Parquet folder per table, appended batch by batch.
 
 Parquet has no multi-table transaction, so a batch becomes visible through a
-commit record written after all of its tables: each table's rows go to
-``<root>/<table>/batch_id=<id>/`` (rewritten whole when a batch is replayed),
-parents before children, then ``<root>/_commits/batch_id=<id>/`` is written.
-Readers only see batches with a commit record, so a batch shows in all
-tables or in none, and a replayed batch never counts twice.
+commit record written after all of its tables.  Each attempt to write a batch
+has a folder of its own, ``<root>/<table>/attempt=<id>/``, parents before
+children; then a record in ``<root>/_commits/`` names the batch and its
+attempt.  Readers see the last committed attempt of each batch, so a batch
+shows in all tables or in none and a replayed batch never counts twice.
+Nothing is overwritten: a reader opened before a replay still finds its files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from xmlshred.layout import Layout, Table
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = "batch_id string, attempt string, committed_at timestamp_ntz"
 
 
 def model_schema(t: Table) -> T.StructType:
@@ -42,32 +45,28 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
-        self._committed: list[str] | None = None
-
-    def committed(self, exclude: str | None = None) -> list[str]:
-        """Ids of committed batches (a small list: one entry per load)."""
-        if self._committed is None:
-            path = f"{self.root}/{COMMITS}"
-            if not _exists(self.spark, path):
-                self._committed = []
-            else:
-                rows = self.spark.read.parquet(path).select("batch_id").distinct().collect()
-                self._committed = sorted(str(r.batch_id) for r in rows)
-        return [b for b in self._committed if b != exclude]
+
+    def _attempts(self, exclude_batch: str | None) -> DataFrame | None:
+        """The last committed attempt of each batch; None before any commit."""
+        path = f"{self.root}/{COMMITS}"
+        if not _exists(self.spark, path):
+            return None
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        if exclude_batch is not None:
+            commits = commits.where(F.col("batch_id") != exclude_batch)
+        return commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
     def read(self, table: str, exclude_batch: str | None = None, with_batch: bool = False) -> DataFrame:
         t = self.layout.table(table)
         schema = model_schema(t)
         path = f"{self.root}/{t.name}"
-        batches = self.committed(exclude_batch)
-        if not batches or not _exists(self.spark, path):
+        attempts = self._attempts(exclude_batch)
+        if attempts is None or not _exists(self.spark, path):
             df = self.spark.createDataFrame([], schema)
             return df.withColumn("batch_id", F.lit(None).cast("string")) if with_batch else df
-        df = (self.spark.read.option("basePath", path).parquet(path)
-              .withColumn("batch_id", F.col("batch_id").cast("string"))
-              .where(F.col("batch_id").isin(batches)))
-        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-        return df.select(*cols, "batch_id") if with_batch else df.select(*cols)
+        stored = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+        df = self.spark.read.schema(stored).parquet(path).join(attempts, "attempt")
+        return df.select(*schema.names, "batch_id") if with_batch else df.select(*schema.names)
 
     def keys(self, table: str, exclude_batch: str | None = None) -> DataFrame:
         t = self.layout.table(table)
@@ -87,10 +86,12 @@ class TableStore:
     def append(self, batch_id: str, tables: dict[str, DataFrame]) -> None:
         """Write one batch: every table, parents before children (the tables
         of one depth are written as concurrent Spark jobs), then the commit."""
+        attempt = uuid.uuid4().hex
+
         def write(t: Table) -> None:
             schema = model_schema(t)
             df = tables[t.name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            df.write.mode("overwrite").parquet(f"{self.root}/{t.name}/batch_id={batch_id}")
+            df.write.parquet(f"{self.root}/{t.name}/attempt={attempt}")
 
         for level in self._levels():
             todo = [t for t in level if t.name in tables]
@@ -100,6 +101,5 @@ class TableStore:
                 with ThreadPoolExecutor(max_workers=len(todo)) as pool:
                     list(pool.map(write, todo))
         commit = self.spark.createDataFrame(
-            [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),)], "committed_at timestamp_ntz")
-        commit.write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/batch_id={batch_id}")
-        self._committed = None
+            [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")

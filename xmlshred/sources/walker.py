@@ -21,13 +21,13 @@ Per element the walker applies the loader's reading rules:
 * names match ignoring case and namespace prefixes; the root is routed by
   its (namespace, local name).
 
-A document that is not well-formed, or declares a DTD, gets
-``well_formed = false`` and an error message that holds no content.
+A document that is not well-formed gets ``well_formed = false`` and an error
+message that holds no content.  A document type declaration is read, but
+external entities are never opened: a document that uses one fails.
 """
 
 from __future__ import annotations
 
-import re
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -39,10 +39,8 @@ from xmlshred.layout import Layout
 
 XSI_NIL = "{http://www.w3.org/2001/XMLSchema-instance}nil"
 XSI_NS = "{http://www.w3.org/2001/XMLSchema-instance}"
-_DOCTYPE = re.compile(r"\A\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*)*<!DOCTYPE", re.S)
 # Output rows are flushed once this many elements are buffered.
 FLUSH_ELEMENTS = 20000
-MAX_DEPTH = 400
 
 SKIP_STRUCT = T.StructType([
     T.StructField("element", T.StringType()),
@@ -113,9 +111,6 @@ class _DocWalker:
             return out
         if text[:1] == "\ufeff":
             text = text[1:]
-        if _DOCTYPE.match(text[:65536]):
-            out["error"] = "document type declarations are not accepted"
-            return out
         try:
             parser = ET.XMLParser(encoding="utf-8")
             parser.feed(text.encode("utf-8"))
@@ -123,7 +118,7 @@ class _DocWalker:
         except ET.ParseError as e:
             out["error"] = f"not well-formed XML: {e}"
             return out
-        except (ValueError, RecursionError) as e:
+        except ValueError as e:
             out["error"] = f"not well-formed XML: {type(e).__name__}"
             return out
         out["well_formed"] = True
@@ -138,17 +133,13 @@ class _DocWalker:
         self.reattached = 0
         self.skipped = []
         self.count = 0
-        try:
-            out[table] = self.row(root, table, 1, False, True, [], 0)
-        except RecursionError:
-            out["error"] = "elements nested too deeply"
-            out[table] = None
+        out[table] = self.row(root, table, 1, False, True, [])
         out["unknown_elements"] = self.unknown
         out["reattached"] = self.reattached
         out["skipped"] = self.skipped
         return out
 
-    def row(self, elem, table, pos, wrapped, declared, path, depth):
+    def row(self, elem, table, pos, wrapped, declared, path):
         spec = self.tables[table]
         self.count += 1
         row = {"_pos": pos, "_wrapped": wrapped, "_declared": declared}
@@ -165,7 +156,7 @@ class _DocWalker:
             "counters": {c: 0 for c in spec["children"].values()},
         }
         my_path = path + [pos]
-        self.fill(elem, table, spec, state, False, declared, my_path, depth)
+        self.fill(elem, table, spec, state, declared, my_path)
         row.update(state["leaves"])
         row["_nil"] = [c for c in state["nil"] if c not in state["leaves"]]
         if spec["choice"]:
@@ -173,10 +164,16 @@ class _DocWalker:
         row.update(state["children"])
         return row
 
-    def fill(self, container, table, spec, state, via_unknown, declared, path, depth):
-        if depth > MAX_DEPTH:
-            raise RecursionError
-        for ch in container:
+    def fill(self, elem, table, spec, state, declared, path):
+        """Read the children of ``elem`` and of unknown wrappers in it, in
+        document order.  Only tables nest by recursion, as deep as the layout."""
+        inside = [iter(elem)]
+        while inside:
+            ch = next(inside[-1], None)
+            if ch is None:
+                inside.pop()
+                continue
+            via_unknown = len(inside) > 1
             tag = ch.tag
             if not isinstance(tag, str):
                 continue
@@ -204,11 +201,11 @@ class _DocWalker:
                         "_nil": nil, child_spec["value"]: txt})
                 else:
                     state["children"][child_table].append(
-                        self.row(ch, child_table, n, via_unknown, declared and not via_unknown, path, depth + 1))
+                        self.row(ch, child_table, n, via_unknown, declared and not via_unknown, path))
             elif len(ch):
                 self.unknown += 1
                 self.skipped.append({"element": name, "table": table, "path": list(path)})
-                self.fill(ch, table, spec, state, True, False, path, depth + 1)
+                inside.append(iter(ch))
             elif not via_unknown:
                 col = spec["leaves"].get(low)
                 if col is None:

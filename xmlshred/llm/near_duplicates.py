@@ -3,15 +3,17 @@
 1. Each text becomes a set of word shingles.  Texts with equal sets form a
    class with one representative, so copies cost nothing further on.
 2. Representatives that agree in a band of MinHash values share a bucket.
-   Each is compared with the first of its bucket, and the links give groups.
+   Each is compared with the hub of its bucket, the member that meets the most
+   others over all its buckets, and the links give groups.  Among copies that
+   were each edited in their own way, that is the text they were made from.
 3. Only members of a bucket that are still in different groups are compared
    with each other.  Their odd sketches decide within the join which pairs are
    worth reading; a bucket of near copies is one group by then and is skipped.
 4. Every link is confirmed on the full shingle sets.
 
 A pair at the least similarity of 75 % shares a band with a chance of all but
-5 in a million, and the sketches' limit lies over four standard deviations
-beyond it.  Nothing is capped: a bucket of any size is compared in full, as
+5 in a million, and the sketches' limit lies four standard deviations beyond
+it.  Nothing is capped: a bucket of any size is compared in full, as
 far as its members are not linked yet.
 """
 
@@ -28,36 +30,44 @@ from pyspark.sql import functions as F
 
 from ..session import Stage
 from .arrow_rows import slices, texts
-from .shingles import BANDS, SKETCH_BITS, band_keys, minhash, odd_sketch, shingle_set, similar
+from .shingles import BANDS, SKETCH_BITS, VALUES, band_keys, minhash, odd_sketch, shingle_set, similar
 
 LEAST_PERCENT = 75
-# Sets that share 75 % differ in 32 of 128 values, give or take 5; even 55 values flip under 100 bits.
-MOST_ODD_BITS = 100
+# Sets that share 75 % differ in 256 of 1024 values, which leaves 403 odd bits, give or take 20.
+MOST_ODD_BITS = 483
+PARTS = [f"s{k}" for k in range(SKETCH_BITS // 64)]
 CHUNKS = 64
 
 
 def _prints(docs: DataFrame) -> DataFrame:
-    """For each text: size and two 64-bit hashes of its shingle set, its band
-    keys and its odd sketch."""
-
-    def lists(rows: list[np.ndarray], width: int) -> pa.Array:
-        flat = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), pa.array(flat))
+    """For each text: size and two 64-bit hashes of its shingle set, and its
+    band keys."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = [shingle_set(t) for t in texts(batch, "text")]
-            values = [minhash(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([np.bitwise_xor.reduce(s * s) if len(s) else 0 for s in sets], np.uint64).view(np.int64)),
-                lists([band_keys(v) for v in values], BANDS), lists([odd_sketch(v) for v in values], SKETCH_BITS // 64),
-            ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+                pa.array([band_keys(minhash(s)) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        summarise, f"doc_id {key}, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
+        summarise, f"doc_id {key}, n_shingles long, set_a long, set_b long, bands array<long>")
+
+
+def _sketches(docs: DataFrame) -> DataFrame:
+    """The odd sketch of each text, 64 bits to a column: the join that compares
+    sketches then compiles to a few instructions for each."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            bits = np.array([odd_sketch(minhash(shingle_set(t), VALUES)) for t in texts(batch, "text")]).reshape(-1, len(PARTS))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, bits.T)], names=["doc_id", *PARTS])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(sketch, ", ".join([f"doc_id {key}", *[f"{s} long" for s in PARTS]]))
 
 
 def _confirmed(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -111,8 +121,9 @@ def components(links: DataFrame, stage: Stage, name: str) -> DataFrame:
         groups = new
 
 
-def _odd_bits(a: Column, b: Column) -> Column:
-    return reduce(add, [F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64)])
+def _close(a: str, b: str) -> Column:
+    """Whether the sketches of the rows named ``a`` and ``b`` can be those of similar texts."""
+    return reduce(add, [F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in PARTS]) <= MOST_ODD_BITS
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -132,15 +143,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stage.put(usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "classes")
     firsts = usable.join(classes.select(F.col("first").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "left_semi")
     seats = firsts.select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    buckets = seats.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    members = stage.put(seats.join(buckets, "bucket").select("bucket", F.col("doc_id").alias("doc"), "hub"), "members")
+    sizes = seats.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stage.put(seats.join(sizes, "bucket").withColumnRenamed("doc_id", "doc"), "shared")
+    met = shared.groupBy("doc").agg(F.sum("size").alias("met"))
+    hubs = shared.join(met, "doc").groupBy("bucket").agg(F.max(F.struct("met", "doc")).alias("top")).select("bucket", F.col("top.doc").alias("hub"))
+    members = stage.put(shared.join(hubs, "bucket").select("bucket", "doc", "hub"), "members")
     found = members.select(F.col("doc").alias("doc_id")).distinct()
     found_texts = stage.put(docs.select("doc_id", "text").join(found, "doc_id", "left_semi"), "texts")
-    sketches = stage.put(firsts.select("doc_id", "sketch").join(found, "doc_id", "left_semi"), "sketches")
+    sketches = stage.put(_sketches(found_texts), "sketches")
 
     pairs = members.where("doc != hub").select("doc", "hub").distinct()
-    pairs = pairs.join(sketches.toDF("doc", "doc_sketch"), "doc").join(sketches.toDF("hub", "hub_sketch"), "hub")
-    pairs = pairs.where(_odd_bits(F.col("doc_sketch"), F.col("hub_sketch")) <= MOST_ODD_BITS).select("doc", "hub")
+    pairs = pairs.join(sketches.alias("a"), F.col("doc") == F.col("a.doc_id")).join(sketches.alias("b"), F.col("hub") == F.col("b.doc_id"))
+    pairs = pairs.where(_close("a", "b")).select("doc", "hub").distinct()
     links = stage.put(_confirmed(pairs, found_texts), "links")
 
     # Rows that share a doc_id have a class each; the first of each class links them.
@@ -151,7 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = stage.put(placed.join(split, "bucket", "left_semi").join(sketches.withColumnRenamed("doc_id", "doc"), "doc"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
     more = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.doc") > F.col("b.doc")) & (F.col("a.group") != F.col("b.group"))
-                  & (F.col("b.doc") != F.col("b.hub")) & (_odd_bits(F.col("a.sketch"), F.col("b.sketch")) <= MOST_ODD_BITS))
+                  & (F.col("a.doc") != F.col("a.hub")) & (F.col("b.doc") != F.col("b.hub")) & _close("a", "b"))
     late = stage.put(_confirmed(more.select(F.col("a.doc").alias("doc"), F.col("b.doc").alias("hub")).distinct(), found_texts), "late-links")
     joined = components(groups.select("doc", F.col("group").alias("hub")).union(late).union(same.distinct()), stage, "all")
     return prints.join(joined, F.col("doc_id") == F.col("doc"), "left").select(

@@ -11,9 +11,10 @@ from functools import lru_cache
 import numpy as np
 
 WIDTH = 5
-VALUES = 128
 BANDS, ROWS = 32, 4
-SKETCH_BITS = 512
+# MinHash values behind a sketch: enough to tell 75 % from 68 % similar.
+VALUES = 1024
+SKETCH_BITS = 2048
 
 _random = np.random.default_rng(20240607)
 _odd = lambda n, kind: _random.integers(1, np.iinfo(kind).max, n, dtype=kind) | kind(1)
@@ -67,11 +68,11 @@ def shingle_set(text: str) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def minhash(shingles: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of ``VALUES`` hash functions."""
-    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(VALUES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(short), 4096):
-        least = np.minimum(least, ((short[at:at + 4096] ^ FLIP) * TURN).min(1))
+def minhash(shingles: np.ndarray, values: int = BANDS * ROWS) -> np.ndarray:
+    """The least value of the set under each of ``values`` hash functions."""
+    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(values, 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(short), 1024):
+        least = np.minimum(least, ((short[at:at + 1024] ^ FLIP[:values]) * TURN[:values]).min(1))
     return least
 
 

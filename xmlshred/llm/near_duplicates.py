@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import Stage
 from .arrow_rows import slices, texts
-from .shingles import BANDS, SKETCH_BITS, VALUES, band_keys, minhash, odd_sketch, shingle_set, similar
+from .shingles import BANDS, ROWS, SKETCH_BITS, VALUES, band_keys, minhash, odd_sketch, shingle_set, similar
 
 LEAST_PERCENT = 75
 # Sets that share 75 % differ in 256 of 1024 values, which leaves 403 odd bits, give or take 20.
@@ -58,16 +58,18 @@ def _prints(docs: DataFrame) -> DataFrame:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """The odd sketch of each text, 64 bits to a column: the join that compares
-    sketches then compiles to a few instructions for each."""
+    """The band keys and the odd sketch of each text, 64 bits to a column: the
+    join that compares sketches then compiles to a few instructions for each."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            bits = np.array([odd_sketch(minhash(shingle_set(t), VALUES)) for t in texts(batch, "text")]).reshape(-1, len(PARTS))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, bits.T)], names=["doc_id", *PARTS])
+            values = [minhash(shingle_set(t), VALUES) for t in texts(batch, "text")]
+            keys = pa.array([band_keys(v[:BANDS * ROWS]) for v in values], pa.list_(pa.int64()))
+            bits = np.array([odd_sketch(v) for v in values]).reshape(-1, len(PARTS))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), keys, *map(pa.array, bits.T)], names=["doc_id", "bands", *PARTS])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, ", ".join([f"doc_id {key}", *[f"{s} long" for s in PARTS]]))
+    return docs.mapInArrow(sketch, ", ".join([f"doc_id {key}", "bands array<long>", *[f"{s} long" for s in PARTS]]))
 
 
 def _confirmed(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -164,8 +166,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
     apart = stage.put(placed.join(split, "bucket", "left_semi").join(sketches.withColumnRenamed("doc_id", "doc"), "doc"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
+    # A pair may share many buckets; only the first of them gives the pair.
+    first_shared = F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.bucket")
     more = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.doc") > F.col("b.doc")) & (F.col("a.group") != F.col("b.group"))
-                  & (F.col("a.doc") != F.col("a.hub")) & (F.col("b.doc") != F.col("b.hub")) & _close("a", "b"))
+                  & (F.col("a.doc") != F.col("a.hub")) & (F.col("b.doc") != F.col("b.hub")) & _close("a", "b") & first_shared)
     late = stage.put(_confirmed(more.select(F.col("a.doc").alias("doc"), F.col("b.doc").alias("hub")).distinct(), found_texts), "late-links")
     joined = components(groups.select("doc", F.col("group").alias("hub")).union(late).union(same.distinct()), stage, "all")
     return prints.join(joined, F.col("doc_id") == F.col("doc"), "left").select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from xmlshred.functions.masking import preview
+from xmlshred.layout import Table
 from xmlshred.plans.load import LoadResult
 
 AUDIT_COLUMNS = ["Timestamp", "File", "Event", "Element", "Table", "NewId", "ParentTable", "ParentId",
@@ -22,9 +23,12 @@ AUDIT_COLUMNS = ["Timestamp", "File", "Event", "Element", "Table", "NewId", "Par
 EVENT_TYPES = ("file-success", "file-failure", "remote-copy")
 
 
-def _insert_event(res: LoadResult, table: str) -> str:
-    t = res.layout.tables[table]
-    return "default-row-insert" if not t.columns else "insert"
+def _insert_event(t: Table) -> Column:
+    """A root row without any value is inserted with the table's defaults."""
+    if t.parent:
+        return F.lit("insert")
+    empty = reduce(Column.__and__, [F.col(c.name).isNull() for c in t.columns], F.lit(True))
+    return F.when(empty, "default-row-insert").otherwise("insert")
 
 
 def audit_counts(res: LoadResult) -> DataFrame:
@@ -34,19 +38,16 @@ def audit_counts(res: LoadResult) -> DataFrame:
     passing files; skip-no-table counts unknown elements."""
     added = res.rows_added()
     inserts = reduce(DataFrame.unionByName, [
-        added.where(F.col("table_name") == t).select(
-            "doc_id", F.lit(_insert_event(res, t)).alias("event"), "table_name", F.col("rows_added").alias("events"))
-        for t in res.layout.tables])
+        (res.winners if t.parent else res.new)[t.name].groupBy("doc_id", _insert_event(t).alias("event")).agg(
+            F.count(F.lit(1)).alias("events")).select("doc_id", "event", F.lit(t.name).alias("table_name"), "events")
+        for t in res.layout.tables.values()])
     elements = reduce(DataFrame.unionByName, [
         res.passing(t).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).select("doc_id", F.lit(t).alias("table_name"), "n")
         for t in res.layout.tables])
     skips = (elements.join(added, ["doc_id", "table_name"], "left")
              .select("doc_id", F.lit("skip").alias("event"), "table_name",
                      (F.col("n") - F.coalesce(F.col("rows_added"), F.lit(0))).alias("events")))
-    docs = res.documents.where("_doc_ok")
-    if res.key_failures is not None:
-        docs = docs.join(res.key_failures, "doc_id", "left_anti")
-    unknown = docs.where("unknown_elements > 0").select(
+    unknown = res.passing_documents().where("unknown_elements > 0").select(
         "doc_id", F.lit("skip-no-table").alias("event"), F.lit(None).cast("string").alias("table_name"),
         F.col("unknown_elements").cast("bigint").alias("events"))
     return inserts.unionByName(skips).unionByName(unknown).where("events > 0")
@@ -63,7 +64,7 @@ def audit_trail(res: LoadResult, load_time: Column | None = None) -> DataFrame:
         winners = res.winners[t.name].select(t.key, F.col("doc_id").alias("_w_doc"), F.col("_path").alias("_w_path"))
         j = rows.join(winners, t.key, "left")
         inserted = (F.col("_w_doc") == F.col("doc_id")) & (F.col("_w_path") == F.col("_path"))
-        event = F.when(inserted, F.lit(_insert_event(res, t.name))).otherwise(F.lit("skip"))
+        event = F.when(inserted, _insert_event(t)).otherwise(F.lit("skip"))
         reason = F.when(inserted, F.lit(None).cast("string")).otherwise(
             F.when(F.col("_w_doc").isNull(), F.lit("already stored")).otherwise(F.lit("duplicate row")))
         parts.append(j.select(
@@ -72,8 +73,7 @@ def audit_trail(res: LoadResult, load_time: Column | None = None) -> DataFrame:
             (F.col(t.parent_key) if t.parent else F.lit(None).cast("string")).alias("ParentId"),
             F.lit(t.parent_key).cast("string").alias("FkColumn"), reason.alias("Reason"),
             preview(t).alias("Params")))
-    docs = res.documents.where("_doc_ok")
-    unknown = docs.select("doc_id", F.explode("skipped").alias("s")).select(
+    unknown = res.passing_documents().select("doc_id", F.explode("skipped").alias("s")).select(
         "doc_id", F.lit("skip-no-table").alias("Event"), F.col("s.element").alias("Element"),
         F.lit(None).cast("string").alias("Table"), F.lit(None).cast("string").alias("NewId"),
         F.col("s.table").alias("ParentTable"), F.lit(None).cast("string").alias("ParentId"),
@@ -84,13 +84,24 @@ def audit_trail(res: LoadResult, load_time: Column | None = None) -> DataFrame:
 
 
 def write_audit_csv(audit: DataFrame, path: str) -> None:
-    """CSV with a header line per file; only cells holding a quote, a comma,
-    CR or LF are quoted, and quotes inside are doubled."""
+    """CSV in part files, and one header line in a file that sorts before them,
+    so that the files in order make one CSV.  Only cells holding a quote, a
+    comma, CR or LF are quoted, and quotes inside are doubled."""
     (audit.write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"')
+     .option("header", False).option("quote", '"').option("escape", '"')
      .option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+    context = audit.sparkSession.sparkContext
+    header = context._jvm.org.apache.hadoop.fs.Path(f"{path}/header.csv")
+    out = header.getFileSystem(context._jsc.hadoopConfiguration()).create(header)
+    out.write(bytearray(f"{','.join(audit.columns)}\n".encode()))
+    out.close()
+
+
+def read_audit_csv(spark, path: str) -> DataFrame:
+    schema = ", ".join(f"`{c}` string" for c in AUDIT_COLUMNS)
+    return spark.read.schema(schema).option("pathGlobFilter", "part-*").option("multiLine", True).option("escape", '"').csv(path)
 
 
 def by_table_text(rows_added: DataFrame) -> DataFrame:

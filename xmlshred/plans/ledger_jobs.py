@@ -2,21 +2,24 @@
 
 Each job takes ``(spark, data_dir)``; ``data_dir`` holds ``file_ledger``,
 ``remote_listings``, ``history_lines``, ``ingest_log`` and ``xml_docs``.
-Jobs that change the ledger write the new ledger below the session's
-checkpoint folder and return the rows the job reports.
+Jobs that change the ledger write a new version of it to ``ledger_dir``, where
+the next job with that folder reads it.  Without one they start from the table
+``file_ledger`` and write below the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xmlshred.operators import audit, ledger as L
 from xmlshred.operators.typing import LoadOptions
-from xmlshred.plans.load import load, prepare
+from xmlshred.plans.load import import_batch, load, prepare
 from xmlshred.plans.requisition import requisition_layout
 from xmlshred.session import Stage
-from xmlshred.sources.files import scan_files
+from xmlshred.sources.store import TableStore, VersionedTable
 
 LANDING_DIR = "/srv/inbound/landing"
 
@@ -25,16 +28,20 @@ def _t(spark, data_dir, name) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _write(df: DataFrame, spark, name: str) -> DataFrame:
-    """Write a new ledger (or event log) and read it back."""
-    return Stage(spark).put(df, name)
+def _ledger(spark, data_dir, ledger_dir: str | None) -> tuple[VersionedTable, DataFrame]:
+    """Where the job keeps the ledger, and the ledger as it stands there; the
+    first job starts from the table ``file_ledger``."""
+    store = VersionedTable(spark, ledger_dir or Stage(spark).path("ledger"))
+    stored = store.read()
+    return store, _t(spark, data_dir, "file_ledger") if stored is None else stored
 
 
-def ledger_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_pending_files(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Remote files new or changed against the ledger; the ledger in which
-    matching name-only entries adopt their file is written alongside."""
-    listings, ledger = _t(spark, data_dir, "remote_listings"), _t(spark, data_dir, "file_ledger")
-    _write(L.adopt_name_only(ledger, listings), spark, "ledger")
+    matching name-only entries adopt their file is written."""
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    listings = _t(spark, data_dir, "remote_listings")
+    store.write(L.adopt_name_only(ledger, listings))
     return L.pending_files(listings, ledger)
 
 
@@ -44,28 +51,43 @@ def ledger_adopted(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.adopt_name_only(ledger, listings)
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_upsert(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The whole ledger after recording the pending files as copied."""
-    listings, ledger = _t(spark, data_dir, "remote_listings"), _t(spark, data_dir, "file_ledger")
-    new = _write(L.upsert_copied(ledger, L.pending_files(listings, ledger), LANDING_DIR), spark, "ledger")
-    return new.select("source_path", "file_name", "length", "last_write_utc", "local_path", "status")
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    pending = L.pending_files(_t(spark, data_dir, "remote_listings"), ledger)
+    return store.write(L.upsert_copied(ledger, pending, LANDING_DIR)).select(
+        "source_path", "file_name", "length", "last_write_utc", "local_path", "status")
 
 
-def ledger_mark_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, events = _t(spark, data_dir, "file_ledger"), _t(spark, data_dir, "ingest_log")
-    new = _write(L.mark_status(ledger, L.latest_outcomes(events)), spark, "ledger")
-    return new.select("entry_id", "status")
+def ledger_mark_status(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The ledger after the latest outcomes of the event log are set in it."""
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    outcomes = L.latest_outcomes(_t(spark, data_dir, "ingest_log"))
+    return store.write(L.mark_status(ledger, outcomes)).select("entry_id", "status")
 
 
-def ledger_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, docs = _t(spark, data_dir, "file_ledger"), _t(spark, data_dir, "xml_docs")
-    return L.seed_entries(ledger, docs.select("path", "file_name"))
+def ledger_seed(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Append an entry for each local file that the ledger does not know by
+    name; the new entries."""
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    entries = L.seed_entries(ledger, _t(spark, data_dir, "xml_docs").select("path", "file_name"))
+    store.write(L.append_entries(ledger, entries))
+    return entries
 
 
-def ledger_import_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = L.import_history(_t(spark, data_dir, "history_lines"))
-    migrated = _write(entries, spark, "ledger")
-    return migrated.select("line_no", "file_name", "status")
+def ledger_import_history(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Write a ledger of the names in the legacy line history."""
+    store = VersionedTable(spark, ledger_dir or Stage(spark).path("ledger"))
+    migrated = store.write(L.history_ledger(L.import_history(_t(spark, data_dir, "history_lines"))))
+    return migrated.select(F.col("entry_id").alias("line_no"), "file_name", "status")
+
+
+def import_ledger_file(spark: SparkSession, path: str, ledger_dir: str | None = None) -> DataFrame:
+    """Take over the ledger file of an older installation, JSON or lines."""
+    entries = L.read_ledger_file(spark, path)
+    store = VersionedTable(spark, ledger_dir or Stage(spark).path("ledger"))
+    migrated = store.write(entries.withColumnRenamed("position", "entry_id").select(*L.LEDGER_COLUMNS))
+    return migrated.withColumnRenamed("entry_id", "position")
 
 
 def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,45 +99,62 @@ def stable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.where("_stable").select("poll_id", "source_path", "length", "mtime")
 
 
-def poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings, ledger = _t(spark, data_dir, "remote_listings"), _t(spark, data_dir, "file_ledger")
-    copies = L.replay_polls(listings, ledger)
-    return copies.select("source_path", "poll_id", "length", "mtime")
+def _replay(spark, data_dir, ledger_dir) -> tuple[DataFrame, DataFrame]:
+    """The copies that all polls make, and the ledger written after them."""
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    listings = _t(spark, data_dir, "remote_listings")
+    copies = Stage(spark).put(L.replay_polls(listings, ledger), "copies")
+    return copies, store.write(L.ledger_after_polls(listings, ledger, copies, LANDING_DIR))
+
+
+def poll_replay(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The copies made when all polls are replayed; the final ledger is written."""
+    return _replay(spark, data_dir, ledger_dir)[0].select("source_path", "poll_id", "length", "mtime")
+
+
+def ledger_after_replay(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The effective entries of the ledger after all polls were replayed."""
+    return L.effective_entries(_replay(spark, data_dir, ledger_dir)[1]).drop("entry_id", "entries")
+
+
+def _load_pending(spark, data_dir, store: VersionedTable, ledger: DataFrame, out_dir: str | None) -> DataFrame:
+    """Copy and load the pending files: rows go to the requisition tables
+    ``tables`` below ``out_dir``, outcomes and events beside them, and the
+    ledger records each copy with the status of its load."""
+    listings = _t(spark, data_dir, "remote_listings")
+    stage = Stage(spark)
+    pending = stage.put(L.pending_files(listings, ledger), "pending")
+    name = F.lower("file_name").alias("_ln")
+    docs = _t(spark, data_dir, "xml_docs").select(name, "path", "xml").join(pending.select(name), "_ln", "left_semi")
+    content = docs.groupBy("_ln").agg(F.min_by("xml", F.lower("path")).alias("xml"))
+    copies = pending.withColumn("_ln", F.lower("file_name")).join(content, "_ln", "left").select(
+        F.xxhash64("source_path").alias("doc_id"), F.concat(F.lit(LANDING_DIR + "/"), F.col("file_name")).alias("path"),
+        "source_path", "file_name", "length", "mtime", "xml")
+    layout, out = requisition_layout(spark, data_dir), out_dir or stage.path("landing")
+    batch, tables = uuid.uuid4().hex, TableStore(spark, f"{out}/tables", layout)
+    res = load(prepare(copies, layout, LoadOptions(), stage), layout, stored=tables, exclude_batch=batch)
+    import_batch(res, tables, batch, out, copies=copies.select(F.col("source_path").alias("source"), F.col("path").alias("dest")))
+    status = F.when(F.col("status") == "imported", L.IMPORTED).otherwise(L.FAILED).cast("int")
+    outcomes = stage.put(res.outcomes("source_path").withColumn("status", status), "outcomes")
+    copied = L.upsert_copied(L.adopt_name_only(ledger, listings), pending, LANDING_DIR)
+    store.write(L.mark_paths(copied, outcomes.groupBy(F.lower("path").alias("_lp")).agg(F.max("status").alias("_status"))))
+    return outcomes.select("source_path", "file_name", "length", "mtime", "status")
 
 
-def service_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed the ledger with local files, write it, then list what is still
-    pending remotely against the seeded ledger."""
-    ledger, docs = _t(spark, data_dir, "file_ledger"), _t(spark, data_dir, "xml_docs")
-    seeded = _write(L.append_entries(ledger, L.seed_entries(ledger, docs.select("path", "file_name"))), spark, "ledger")
-    return L.pending_files(_t(spark, data_dir, "remote_listings"), seeded)
+def service_catch_up(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Seed the ledger with the local files, then load what is still pending
+    remotely against the seeded ledger; the files loaded."""
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    local = _t(spark, data_dir, "xml_docs").select("path", "file_name")
+    seeded = store.write(L.append_entries(ledger, L.seed_entries(ledger, local)))
+    return _load_pending(spark, data_dir, store, seeded, out_dir).drop("status")
 
 
-def landing_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One poll: pending files are copied (ledger entries with status 0),
-    loaded with the requisition rules, and marked 1 or 2."""
-    listings, ledger = _t(spark, data_dir, "remote_listings"), _t(spark, data_dir, "file_ledger")
-    pending = L.pending_files(listings, ledger)
-    names = pending.select(F.lower("file_name").alias("_ln"))
-    docs = _t(spark, data_dir, "xml_docs")
-    docs = docs.join(names, F.lower(docs["file_name"]) == names["_ln"], "left_semi")
-    content = (docs.groupBy(F.lower("file_name").alias("_ln"))
-               .agg(F.min(F.struct(F.lower("path").alias("lp"), "xml")).alias("d")))
-    copies = (pending.join(content, F.lower(pending["file_name"]) == content["_ln"], "left")
-              .select(F.xxhash64("source_path").alias("doc_id"),
-                      F.concat(F.lit(LANDING_DIR + "/"), F.col("file_name")).alias("path"),
-                      "source_path", "file_name", "length", "mtime", F.col("d.xml").alias("xml")))
-    layout = requisition_layout(spark, data_dir)
-    res = load(prepare(copies, layout, LoadOptions(), Stage(spark)), layout)
-    outcomes = res.outcomes().select("doc_id", "status")
-    copied = L.upsert_copied(L.adopt_name_only(ledger, listings), pending, LANDING_DIR)
-    marked = L.mark_status(copied, res.outcomes().select(
-        F.element_at(F.split("path", "/"), -1).alias("file"),
-        F.when(F.col("status") == "imported", L.IMPORTED).otherwise(L.FAILED).alias("_status")))
-    _write(marked, spark, "ledger")
-    return (copies.join(outcomes, "doc_id")
-            .select("source_path", "file_name", "length", "mtime",
-                    F.when(F.col("status") == "imported", L.IMPORTED).otherwise(L.FAILED).cast("int").alias("status")))
+def landing_sync(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """One poll: pending files are copied, loaded with the requisition rules
+    and marked in the ledger as imported (1) or failed (2)."""
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    return _load_pending(spark, data_dir, store, ledger, out_dir)
 
 
 # ---------------------------------------------------------------- events
@@ -136,10 +175,6 @@ def event_jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read_event_json(spark, path, events.schema["ts"].dataType)
 
 
-def scanned_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_files(_t(spark, data_dir, "xml_docs"))
-
-
 # SQL (DuckDB dialect, tables registered under their names) stating what
 # some of these jobs return; the tests compare the jobs with it.
 

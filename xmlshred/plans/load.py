@@ -68,7 +68,7 @@ def prepare(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
     d = docs.withColumn("_content_sha", F.sha2(F.col(text_col), 256)) \
             .withColumn("_file_order", F.lower(F.col("path")))
     d = spread(d, "doc_id")
-    parsed = parse_documents(d, layout, text_col=text_col)
+    parsed = parse_documents(d, layout, text_col=text_col, carry=d.columns)
     checked = check_documents(parsed, layout, opts)
     if stage is not None:
         return stage.put(checked, "documents")
@@ -98,8 +98,9 @@ class LoadResult:
     exclude_batch: str | None = None
     winners: dict = field(default_factory=dict)  # (key, doc_id, _path) of rows added
 
-    def outcomes(self) -> DataFrame:
-        """Per document: doc_id, path, status ('imported' or 'error'), error."""
+    def outcomes(self, *more: str) -> DataFrame:
+        """Per document: doc_id, path, status ('imported' or 'error'), error,
+        and the document columns ``more``."""
         d = self.documents
         ok = F.col("_doc_ok")
         err = _error_message()
@@ -108,7 +109,7 @@ class LoadResult:
             ok = ok & F.col("_key_fail").isNull()
             err = F.coalesce(err, F.when(F.col("_key_fail"), F.lit("unique key repeated")))
         extra = [c for c in ("file_name", "mtime", "length") if c in d.columns]
-        return d.select("doc_id", "path", *extra,
+        return d.select("doc_id", "path", *extra, *more,
                         F.when(ok, "imported").otherwise("error").alias("status"),
                         F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(err, F.lit("not loaded"))).alias("error"))
 
@@ -130,12 +131,16 @@ class LoadResult:
                  for t in self.layout.tables]
         return reduce(DataFrame.unionByName, parts)
 
+    def _of_passing(self, df: DataFrame) -> DataFrame:
+        df = df.where("_doc_ok")
+        return df if self.key_failures is None else df.join(self.key_failures, "doc_id", "left_anti")
+
     def passing(self, table: str) -> DataFrame:
         """Element rows of passing files, before deduplication."""
-        df = self.rows[table].where("_doc_ok")
-        if self.key_failures is not None:
-            df = df.join(self.key_failures, "doc_id", "left_anti")
-        return df
+        return self._of_passing(self.rows[table])
+
+    def passing_documents(self) -> DataFrame:
+        return self._of_passing(self.documents)
 
 
 def _unique_key_failures(rows: dict[str, DataFrame], layout: Layout) -> DataFrame | None:
@@ -199,15 +204,22 @@ def load_docs(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions()
     return load(prepare(docs, layout, opts, stage), layout, opts, stored)
 
 
-def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root: str) -> LoadResult:
+def write_outcomes(result: LoadResult, folder: str) -> None:
+    """Write each document with its outcome, an area for each status."""
+    result.outcomes("xml").write.mode("overwrite").partitionBy("status").parquet(folder)
+
+
+def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root: str,
+                 copies: DataFrame | None = None) -> LoadResult:
     """Carry out a planned load as one batch:
 
     1. append the new rows to the stored tables (visible once committed);
-    2. write each file's outcome, imported and failed files in separate
-       areas (``outcomes/batch_id=<id>/status=imported`` and ``.../status=error``),
-       failed ones with their error message;
+    2. write each file with its outcome to separate areas
+       (``outcomes/batch_id=<id>/status=imported`` and ``.../status=error``),
+       failed ones with their error message, so that they can be mended there;
     3. write the row-level audit trail as CSV;
-    4. add one outcome event per file to the JSON-lines event log;
+    4. add one outcome event per file to the JSON-lines event log, and one per
+       remote file (``source``, ``dest``) in ``copies``;
     5. rewrite the running statistics from the whole event log.
 
     Every output of a batch lives under its batch id and is rewritten whole,
@@ -216,12 +228,14 @@ def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root:
 
     spark = result.documents.sparkSession
     store.append(batch_id, result.tables())
-    (result.outcomes().write.mode("overwrite").partitionBy("status")
-     .parquet(f"{out_root}/outcomes/batch_id={batch_id}"))
+    write_outcomes(result, f"{out_root}/outcomes/batch_id={batch_id}")
     audit.write_audit_csv(audit.audit_trail(result), f"{out_root}/audit/batch_id={batch_id}")
-    events = audit.ingest_events(result).withColumn("ts", F.current_timestamp().cast("timestamp_ntz"))
+    events = audit.ingest_events(result)
+    if copies is not None:
+        events = events.unionByName(copies.withColumn("type", F.lit("remote-copy")), allowMissingColumns=True)
+    events = events.withColumn("ts", F.current_timestamp().cast("timestamp_ntz"))
     (events.select("ts", "type", "file", F.col("total_rows").alias("totalRows"),
-                   F.col("by_table").alias("byTable"), "error")
+                   F.col("by_table").alias("byTable"), "error", *[c for c in ("source", "dest") if c in events.columns])
      .write.mode("overwrite").json(f"{out_root}/events/batch_id={batch_id}"))
     log = spark.read.schema("ts timestamp_ntz, type string, file string, totalRows bigint, "
                             "byTable map<string,bigint>, error string, batch_id string").json(f"{out_root}/events")

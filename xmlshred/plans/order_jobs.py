@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xmlshred.operators.audit import audit_counts, audit_trail
 from xmlshred.operators.typing import LoadOptions, present, typed
 from xmlshred.plans import views
 from xmlshred.plans.load import LoadResult, import_batch, load, prepare
@@ -70,6 +71,26 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).load().outcomes().select("doc_id", "path", "status", "error")
 
 
+def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load decisions of the order import per passing file, event and table;
+    the row-level audit trail is written alongside."""
+    run = _run(spark, data_dir)
+    res = run.load()
+    run.stage.put(audit_trail(res), "audit")
+    return audit_counts(res)
+
+
+def order_date_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales orders whose date is given but is no calendar date.  Each such
+    file fails its load, so the list names what senders have to correct."""
+    run = _run(spark, data_dir)
+    placed = run.layout.table("SalesOrder").column("Placed")
+    raw = "SalesOrder.Placed"
+    return run.checked.where("well_formed and SalesOrder is not null").where(
+        f"{present(placed, raw)} AND ({typed(placed, raw)}) IS NULL").select(
+        "doc_id", F.coalesce("SalesOrder.OrderNo", F.lit("")).alias("OrderNo"), raw)
+
+
 def order_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     store = TableStore(spark, run.stage.path("reload"), run.layout)

@@ -18,7 +18,7 @@ from xmlshred.functions.dates import date_valid_flag, format_date, normalize_dat
 from xmlshred.functions.masking import mask_identifier, preview_item
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans import views
-from xmlshred.plans.load import import_batch, load, prepare
+from xmlshred.plans.load import import_batch, load, prepare, write_outcomes
 from xmlshred.plans.requisition import (
     DATE_COLUMNS, REQUISITION_TABLE, ROOT_TABLE, RequisitionRun, requisition_layout, scanned_docs)
 
@@ -137,13 +137,13 @@ def file_atomic_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Route each scanned file to imported or error, with the error message;
-    the outcomes are written to ``out_dir`` (default: below the checkpoint
-    folder), one area per status."""
+    """Route each scanned file to imported or error: the documents are written
+    to ``out_dir`` (default: below the checkpoint folder), one area per
+    status, failed ones with their error message."""
     run = _run(spark, data_dir)
-    out = run.load().outcomes().select("doc_id", "path", "status", "error")
-    out.write.mode("overwrite").partitionBy("status").parquet(out_dir or run.stage.path("quarantine"))
-    return out
+    folder = out_dir or run.stage.path("quarantine")
+    write_outcomes(run.load(), folder)
+    return spark.read.parquet(folder).select("doc_id", "path", "status", "error")
 
 
 def load_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,15 +438,15 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The row-level audit trail, written as CSV (one header line per file)
-    when ``out_dir`` is given, else below the checkpoint folder."""
-    from xmlshred.operators.audit import audit_trail, write_audit_csv
+    """The row-level audit trail, written as CSV with one header line to
+    ``out_dir`` (default: below the checkpoint folder)."""
+    from xmlshred.operators.audit import audit_trail, read_audit_csv, write_audit_csv
 
     run = _run(spark, data_dir)
     trail = audit_trail(run.load())
     path = out_dir or run.stage.path("audit_csv")
     write_audit_csv(trail, path)
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return read_audit_csv(spark, path)
 
 
 def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,15 +455,15 @@ def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(_run(spark, data_dir).load())
 
 
-def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome event per eligible file, appended to an event log below
-    the checkpoint folder."""
+def ingest_events(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """One outcome event per eligible file, appended to the event log
+    ``log_dir`` (default: a new one below the checkpoint folder)."""
     from xmlshred.operators.audit import ingest_events as events
 
     run = _run(spark, data_dir)
-    ev = events(run.load())
-    logged = run.stage.put(ev.withColumn("ts", F.current_timestamp()), "ingest_events")
-    return logged.select("doc_id", "type", "file", "total_rows", "by_table")
+    new = run.stage.put(events(run.load()).withColumn("ts", F.current_timestamp()), "ingest_events")
+    new.write.mode("append").parquet(log_dir or run.stage.path("event_log"))
+    return new.select("doc_id", "type", "file", "total_rows", "by_table")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ Nothing is overwritten: a reader opened before a replay still finds its files.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -103,3 +104,27 @@ class TableStore:
         commit = self.spark.createDataFrame(
             [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+
+
+class VersionedTable:
+    """A small table that jobs replace as a whole, such as the file ledger.
+
+    Each write makes a new version below ``folder``; readers take the last one
+    that was finished, and an open reader keeps the files it has."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def read(self) -> DataFrame | None:
+        """The last finished version; None before the first."""
+        spark = self.spark.sparkContext
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/version=*/_SUCCESS")
+        found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+        versions = [f.getPath().getParent().toString() for f in found]
+        return self.spark.read.parquet(max(versions)) if versions else None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/version={time.time_ns():020d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)

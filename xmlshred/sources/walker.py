@@ -241,7 +241,7 @@ def parse_documents(docs: DataFrame, layout: Layout, text_col: str = "xml",
         rows, buffered = [], 0
         for batch in batches:
             cols = {c: batch.column(c).to_pylist() for c in carry}
-            texts = batch.column(text_col).to_pylist()
+            texts = cols[text_col] if text_col in cols else batch.column(text_col).to_pylist()
             for i, text in enumerate(texts):
                 walker.count = 0
                 out = walker.walk(text)
@@ -257,4 +257,4 @@ def parse_documents(docs: DataFrame, layout: Layout, text_col: str = "xml",
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return docs.select(*carry, text_col).mapInArrow(run, out_schema)
+    return docs.select(*dict.fromkeys([*carry, text_col])).mapInArrow(run, out_schema)

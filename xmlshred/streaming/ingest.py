@@ -24,7 +24,7 @@ from xmlshred.layout import Layout
 from xmlshred.operators import audit
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans import views
-from xmlshred.plans.load import load, prepare
+from xmlshred.plans.load import load, prepare, write_outcomes
 from xmlshred.plans.requisition import requisition_layout
 from xmlshred.session import Stage
 from xmlshred.sources.files import inbound_documents
@@ -42,7 +42,7 @@ def ingest_files(spark: SparkSession, source: str, schema, layout: Layout, store
         stage = Stage(spark)
         checked = prepare(select_docs(batch), layout, opts, stage)
         res = load(checked, layout, opts, store, exclude_batch=bid)
-        res.outcomes().write.mode("overwrite").parquet(f"{outcomes_dir}/batch_id={bid}")
+        write_outcomes(res, f"{outcomes_dir}/batch_id={bid}")
         store.append(bid, res.tables())
         stage.cleanup()
 

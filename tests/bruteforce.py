@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 CHILDREN = {
     "DSET": {"rekv": "DSETREKV"},
@@ -96,24 +97,33 @@ def fails(rows, layout_leaves):
     return False
 
 
-def load(docs, layout_leaves):
-    """docs: list of (doc_id, path, xml).  Returns {(doc_id, table): rows_added}."""
-    seen = set()
-    added = {}
+def passing(docs, layout_leaves):
+    """The parsed rows of each document that passes, in lower-cased path order:
+    (doc_id, text, rows)."""
     for doc_id, path, text in sorted(docs, key=lambda d: (d[1].lower(), d[0])):
         rows = parse(text, layout_leaves)
-        if rows is None or fails(rows, layout_leaves):
-            continue
-        keys = []
-        for i, (table, parent, vals) in enumerate(rows):
-            if table == "DSET":
-                key = ("DSET", text)
-            else:
-                norm = tuple(int(v.strip()) if (isinstance(v, str) and k == "MATNR") else v
-                             for k, v in zip(["Inst", "Rekvnr"] + list(layout_leaves[table]), vals))
-                key = (table, keys[parent], norm)
+        if rows is not None and not fails(rows, layout_leaves):
+            yield doc_id, text, rows
+
+
+def stored(docs, layout_leaves):
+    """Each row that the load stores: (doc_id, table, values, parent's values,
+    grandparent's values), the values by column name."""
+    seen = set()
+    for doc_id, text, rows in passing(docs, layout_leaves):
+        keys, named = [], []
+        for table, parent, vals in rows:
+            names = ["Inst", "Rekvnr"] + list(layout_leaves.get(table, ()))
+            own = {k: int(v.strip()) if isinstance(v, str) and k == "MATNR" else v for k, v in zip(names, vals)}
+            key = ("DSET", text) if table == "DSET" else (table, keys[parent], tuple(own.values()))
+            above, top = named[parent][:2] if parent is not None else (None, None)
             keys.append(key)
+            named.append((own, above, top))
             if key not in seen:
                 seen.add(key)
-                added[(doc_id, table)] = added.get((doc_id, table), 0) + 1
-    return added
+                yield doc_id, table, own, above, top
+
+
+def load(docs, layout_leaves):
+    """docs: list of (doc_id, path, xml).  Returns {(doc_id, table): rows_added}."""
+    return dict(Counter((doc_id, table) for doc_id, table, *_ in stored(docs, layout_leaves)))

@@ -4,6 +4,8 @@ import pytest
 
 from xmlshred.plans import ledger_jobs as jobs
 from xmlshred.plans import requisition_jobs
+from xmlshred.plans.requisition import requisition_layout
+from xmlshred.sources.store import TableStore, VersionedTable
 
 TABLES = ["xml_docs", "remote_listings", "file_ledger", "history_lines", "ingest_log"]
 CASES = [
@@ -65,7 +67,7 @@ def _replay_by_hand(listings: pd.DataFrame, ledger: pd.DataFrame) -> set:
         if not current and stable:
             copies.add((lp, r.poll_id))
             state[lp] = reading
-    return copies
+    return copies, state
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
@@ -73,8 +75,15 @@ def test_poll_replay_matches_sequential_replay(spark, which, request):
     data_dir = request.getfixturevalue(which)
     listings = pd.read_parquet(f"{data_dir}/remote_listings.parquet")
     ledger = pd.read_parquet(f"{data_dir}/file_ledger.parquet")
+    copies, state = _replay_by_hand(listings, ledger)
     got = {(r.source_path, r.poll_id) for r in jobs.poll_replay(spark, data_dir).collect()}
-    assert got == _replay_by_hand(listings, ledger)
+    assert got == copies
+    after = jobs.ledger_after_replay(spark, data_dir).where("kind = 'path'").toPandas()
+    known = {r.entry_key: (r.length, r.last_write_utc) for r in after.itertuples()}
+    assert known.keys() == state.keys()
+    differing = {p: (known[p], state[p]) for p in state if not all(a == b or pd.isna(a) and pd.isna(b) for a, b in zip(known[p], state[p]))}
+    assert differing == {}
+    assert set(after.entry_key[after.status == 0]) >= {path for path, _ in copies}
 
 
 def test_upsert_replaces_entries_of_copied_paths(spark, sf_small):
@@ -92,3 +101,38 @@ def test_mark_status_only_touches_last_entries(spark, sf_small):
     assert set(after.index) == set(before.index)
     changed = after[after != before.loc[after.index]]
     assert set(changed.unique()) <= {1, 2}
+
+
+def test_jobs_share_one_ledger_and_store_what_they_load(spark, sf_small, tmp_path):
+    ledger_dir, out = f"{tmp_path}/ledger", f"{tmp_path}/out"
+    seeded = jobs.ledger_seed(spark, sf_small, ledger_dir).count()
+    assert VersionedTable(spark, ledger_dir).read().count() == len(pd.read_parquet(f"{sf_small}/file_ledger.parquet")) + seeded
+    assert jobs.ledger_seed(spark, sf_small, ledger_dir).count() == 0
+    loaded = jobs.landing_sync(spark, sf_small, ledger_dir, out).toPandas()
+    ledger = VersionedTable(spark, ledger_dir).read().toPandas().set_index("source_path")
+    assert len(loaded) and (ledger.status[loaded.source_path].values == loaded.status.values).all()
+    tables = TableStore(spark, f"{out}/tables", requisition_layout(spark, sf_small))
+    assert tables.read("DSET").count() == len(set(_texts(sf_small, loaded[loaded.status == 1].file_name)))
+    events = spark.read.json(f"{out}/events").groupBy("type").count().collect()
+    assert {r["type"]: r["count"] for r in events}["remote-copy"] == len(loaded)
+    header, *parts = sorted(p for p in (tmp_path / "out/audit").glob("*/*.csv"))
+    assert header.read_text().startswith("Timestamp,File,Event") and not any("Timestamp,File" in p.read_text() for p in parts)
+    assert jobs.landing_sync(spark, sf_small, ledger_dir, out).count() == 0
+
+
+def _texts(data_dir, names):
+    docs = pd.read_parquet(f"{data_dir}/xml_docs.parquet").sort_values("path", key=lambda p: p.str.lower())
+    by_name = docs.drop_duplicates("file_name").set_index(docs.drop_duplicates("file_name").file_name.str.lower()).xml
+    return by_name[names.str.lower()]
+
+
+def test_a_ledger_file_of_lines_or_json(spark, tmp_path):
+    (tmp_path / "lines").write_text("a.xml\r\n\n B.xml \n")
+    lines = jobs.import_ledger_file(spark, f"{tmp_path}/lines").collect()
+    assert sorted((r.position, r.file_name, r.status) for r in lines) == [(1, "a.xml", 1), (3, "B.xml", 1)]
+    (tmp_path / "json").write_text(
+        '[{"SourcePath": "//x/a.xml", "FileName": "a.xml", "Length": 7, "LastWriteTimeUtc": "2026-01-02T03:04:05.1234567Z", "Status": 2},'
+        ' {"SourcePath": "", "FileName": "b.xml", "Length": 0, "LastWriteTimeUtc": "0001-01-01T00:00:00", "Status": 1}]')
+    first, second = sorted(jobs.import_ledger_file(spark, f"{tmp_path}/json").collect())
+    assert (first.source_path, first.length, str(first.last_write_utc), first.status) == ("//x/a.xml", 7, "2026-01-02 03:04:05.123456", 2)
+    assert (second.source_path, second.length, second.last_write_utc, second.position) == (None, None, None, 2)

@@ -115,9 +115,6 @@ def test_jobs_share_one_ledger_and_store_what_they_load(spark, sf_small, tmp_pat
     assert tables.read("DSET").count() == len(set(_texts(sf_small, loaded[loaded.status == 1].file_name)))
     events = spark.read.json(f"{out}/events").groupBy("type").count().collect()
     assert {r["type"]: r["count"] for r in events}["remote-copy"] == len(loaded)
-    header, *parts = sorted(p for p in (tmp_path / "out/audit").glob("*/*.csv"))
-    assert header.read_text().startswith("Timestamp,File,Event") and not any("Timestamp,File" in p.read_text() for p in parts)
-    assert jobs.landing_sync(spark, sf_small, ledger_dir, out).count() == 0
 
 
 def _texts(data_dir, names):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from xmlshred.operators import audit, ledger as L
 from xmlshred.operators.typing import LoadOptions
-from xmlshred.plans.load import import_batch, load, prepare
+from xmlshred.plans.load import load, prepare, write_outcomes
 from xmlshred.plans.requisition import requisition_layout
 from xmlshred.session import Stage
 from xmlshred.sources.store import TableStore, VersionedTable
@@ -119,7 +119,7 @@ def ledger_after_replay(spark: SparkSession, data_dir: str, ledger_dir: str | No
 
 def _load_pending(spark, data_dir, store: VersionedTable, ledger: DataFrame, out_dir: str | None) -> DataFrame:
     """Copy and load the pending files: rows go to the requisition tables
-    ``tables`` below ``out_dir``, outcomes and events beside them, and the
+    ``tables`` below ``out_dir``, outcomes and copy events beside them, and the
     ledger records each copy with the status of its load."""
     listings = _t(spark, data_dir, "remote_listings")
     stage = Stage(spark)
@@ -133,7 +133,11 @@ def _load_pending(spark, data_dir, store: VersionedTable, ledger: DataFrame, out
     layout, out = requisition_layout(spark, data_dir), out_dir or stage.path("landing")
     batch, tables = uuid.uuid4().hex, TableStore(spark, f"{out}/tables", layout)
     res = load(prepare(copies, layout, LoadOptions(), stage), layout, stored=tables, exclude_batch=batch)
-    import_batch(res, tables, batch, out, copies=copies.select(F.col("source_path").alias("source"), F.col("path").alias("dest")))
+    tables.append(batch, res.tables())
+    write_outcomes(res, f"{out}/outcomes/batch_id={batch}")
+    pending.select(
+        F.current_timestamp().alias("ts"), F.lit("remote-copy").alias("type"), F.col("source_path").alias("source"),
+        F.concat(F.lit(LANDING_DIR + "/"), F.col("file_name")).alias("dest")).write.mode("append").json(f"{out}/events")
     status = F.when(F.col("status") == "imported", L.IMPORTED).otherwise(L.FAILED).cast("int")
     outcomes = stage.put(res.outcomes("source_path").withColumn("status", status), "outcomes")
     copied = L.upsert_copied(L.adopt_name_only(ledger, listings), pending, LANDING_DIR)

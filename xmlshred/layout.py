@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -84,14 +84,14 @@ class LayoutError(ValueError):
 def column_name(raw: str) -> str:
     """Normalise a raw XML name into a column or table name part.
 
-    Non-alphanumerics become ``_``, outer ``_`` are trimmed, a leading digit
+    Letters of any language are kept.  Non-alphanumerics become ``_``, outer ``_`` are trimmed, a leading digit
     gets ``N_``, a blank name becomes ``Unnamed``; each ``_``-separated part
     then has its first letter upper-cased and the parts are joined:
     ``order-no`` -> ``OrderNo``, ``1st`` -> ``N1st``.
     """
     if raw is None or not raw.strip():
         return "Unnamed"
-    s = re.sub(r"[^0-9A-Za-z]", "_", raw).strip("_")
+    s = re.sub(r"[\W_]", "_", raw).strip("_")
     if not s:
         return KEY_SUFFIX
     if s[0].isdigit():
@@ -102,7 +102,7 @@ def column_name(raw: str) -> str:
 def element_name(raw: str) -> str:
     """Name used for an element's column or table part: kept as written when
     it is already a plain identifier, otherwise normalised."""
-    if re.fullmatch(r"[A-Za-z][0-9A-Za-z]*", raw or ""):
+    if re.fullmatch(r"[^\W\d_][^\W_]*", raw or ""):
         return raw
     return column_name(raw)
 
@@ -146,7 +146,6 @@ class Table:
     unique_keys: list[tuple[str, ...]] = field(default_factory=list)
     choice_branches: tuple[str, ...] = ()  # element names of this table's choice
     branch_of_choice: bool = False  # this table is a branch of its parent's choice
-    value_table: bool = False  # repeated simple element with one value column
 
     @property
     def key(self) -> str:
@@ -203,9 +202,6 @@ class Layout:
             out.append(t)
         return out
 
-    def depth_order(self) -> list[Table]:
-        return list(self.tables.values())
-
     def root_for(self, namespace: str | None, element: str) -> str | None:
         """Root table for a document root: exact (namespace, name) first, then
         the bare name when only one root has it.  Names ignore case."""
@@ -277,37 +273,73 @@ def max_string_length(col: Column) -> int | None:
 
 
 class _SchemaReader:
-    def __init__(self, docs: list[ET.Element]):
-        self.docs = docs
-        self.named_types: dict[str, tuple[ET.Element, ET.Element]] = {}
-        self.named_simple: dict[str, ET.Element] = {}
-        for d in docs:
-            for ct in d.findall(f"{XS}complexType"):
-                self.named_types[ct.get("name")] = (ct, d)
-            for st in d.findall(f"{XS}simpleType"):
-                self.named_simple[st.get("name")] = st
+    """The declarations that ``doc`` can refer to: its own first, then those
+    of the other schemas."""
+
+    def __init__(self, doc: ET.Element, docs: list[ET.Element]):
+        self.named = {(local(d.tag), d.get("name")): d for part in [*docs, doc] for d in part}
+
+    def declared(self, node: ET.Element) -> ET.Element:
+        """What ``node`` refers to, or ``node`` itself."""
+        if node.get("ref") is None:
+            return node
+        kind, name = local(node.tag), local(node.get("ref"))
+        found = self.named.get((kind, name))
+        if found is None and kind == "attribute":  # such as xml:lang
+            return ET.Element(node.tag, name=name)
+        if found is None:
+            raise LayoutError(f"the schemas do not declare the {kind} {name}")
+        return found
+
+    def base(self, node: ET.Element) -> ET.Element | None:
+        """The complex type that an extension or restriction starts from."""
+        return self.named.get(("complexType", local(node.get("base", ""))))
+
+    def attributes(self, node: ET.Element) -> dict[str, tuple[ET.Element, str | None]]:
+        """Declaration and use of each attribute of a complex type, inherited
+        and grouped ones included."""
+        found = {}
+        for child in node:
+            kind = local(child.tag)
+            if kind == "attribute":
+                declared = self.declared(child)
+                found[declared.get("name")] = declared, child.get("use")
+            elif kind == "attributeGroup":
+                found |= self.attributes(self.declared(child))
+            elif kind in ("simpleContent", "complexContent"):
+                found |= self.attributes(child)
+            elif kind in ("extension", "restriction"):
+                base = self.base(child)
+                found |= (self.attributes(base) if base is not None else {}) | self.attributes(child)
+        return {name: (a, use) for name, (a, use) in found.items() if use != "prohibited"}
+
+    def particles(self, node: ET.Element, in_choice=False, optional=False, repeated=False):
+        """The elements of a content model, those of nested, named and
+        inherited groups included: (declaration, in a choice, optional, repeated)."""
+        for child in node:
+            kind = local(child.tag)
+            if kind not in ("element", "sequence", "all", "choice", "group", "complexContent", "extension", "restriction"):
+                continue
+            least, most = child.get("minOccurs", "1"), child.get("maxOccurs", "1")
+            state = in_choice or kind == "choice", optional or least == "0", repeated or most not in ("0", "1")
+            if kind == "element":
+                yield self.declared(child), *state
+                continue
+            if kind == "extension" and self.base(child) is not None:
+                yield from self.particles(self.base(child), *state)
+            yield from self.particles(self.declared(child), *state)
 
     def simple_type(self, el: ET.Element) -> tuple[str, tuple]:
         """(base XSD type, facets) of an element or attribute declaration."""
-        t = el.get("type")
-        if t:
-            name = local(t)
-            if name in self.named_simple:
-                return self._restriction(self.named_simple[name])
-            return name, ()
-        st = el.find(f"{XS}simpleType")
-        if st is not None:
-            return self._restriction(st)
-        ct = el.find(f"{XS}complexType")
+        name = local(el.get("type", ""))
+        simple = self.named.get(("simpleType", name)) if name else el.find(f"{XS}simpleType")
+        if simple is not None:
+            return self._restriction(simple)
+        ct = self.complex_type(el)
         if ct is not None:
-            sc = ct.find(f"{XS}simpleContent")
-            if sc is not None:
-                ext = sc.find(f"{XS}extension")
-                if ext is None:
-                    ext = sc.find(f"{XS}restriction")
-                if ext is not None and ext.get("base"):
-                    return local(ext.get("base")), ()
-        return "string", ()
+            content = ct.find(f"{XS}simpleContent/*[@base]")
+            return ("string", ()) if content is None else self.simple_type(ET.Element(el.tag, type=content.get("base")))
+        return name or "string", ()
 
     def _restriction(self, st: ET.Element) -> tuple[str, tuple]:
         r = st.find(f"{XS}restriction")
@@ -320,8 +352,8 @@ class _SchemaReader:
             if name in ("length", "minLength", "maxLength", "totalDigits", "fractionDigits",
                         "minInclusive", "maxInclusive", "minExclusive", "maxExclusive"):
                 facets[name] = f.get("value")
-        if base in self.named_simple:
-            b, inherited = self._restriction(self.named_simple[base])
+        if ("simpleType", base) in self.named:
+            b, inherited = self._restriction(self.named["simpleType", base])
             merged = dict(inherited)
             merged.update(facets)
             return b, tuple(sorted(merged.items()))
@@ -329,45 +361,12 @@ class _SchemaReader:
 
     def complex_type(self, el: ET.Element) -> ET.Element | None:
         ct = el.find(f"{XS}complexType")
-        if ct is not None:
-            return ct
-        t = el.get("type")
-        if t and local(t) in self.named_types:
-            return self.named_types[local(t)][0]
-        return None
-
-
-def _is_complex(reader: _SchemaReader, el: ET.Element) -> bool:
-    ct = reader.complex_type(el)
-    if ct is None:
-        return False
-    if ct.find(f"{XS}simpleContent") is not None:
-        return False
-    return True
-
-
-def _particles(node: ET.Element, in_choice: bool = False):
-    """Element particles of a content model, flattening nested groups.
-
-    Yields (element declaration, inside a choice, the choice node or None)."""
-    for child in node:
-        name = local(child.tag)
-        if name == "element":
-            yield child, in_choice
-        elif name in ("sequence", "all"):
-            yield from _particles(child, in_choice)
-        elif name == "choice":
-            yield from _particles(child, True)
-        elif name == "complexContent":
-            for ext in child:
-                yield from _particles(ext, in_choice)
-
+        return self.named.get(("complexType", local(el.get("type", "")))) if ct is None else ct
 
-def _occurs(el: ET.Element) -> tuple[int, bool]:
-    mn = int(el.get("minOccurs", "1"))
-    mx = el.get("maxOccurs", "1")
-    repeated = mx == "unbounded" or int(mx) > 1
-    return mn, repeated
+    def is_complex(self, el: ET.Element) -> bool:
+        """Whether the element holds other elements or attributes alone, not text."""
+        ct = self.complex_type(el)
+        return ct is not None and ct.find(f"{XS}simpleContent") is None
 
 
 def build_layout(schemas: list[tuple[str, str | None]]) -> Layout:
@@ -378,21 +377,20 @@ def build_layout(schemas: list[tuple[str, str | None]]) -> Layout:
         if local(root.tag) != "schema":
             raise LayoutError("not an XML Schema document")
         docs.append(root)
-    reader = _SchemaReader(docs)
     globals_ = []
     for doc, (_, tns) in zip(docs, schemas):
         ns = doc.get("targetNamespace") or tns or None
         for el in doc.findall(f"{XS}element"):
-            globals_.append((ns, el))
+            globals_.append((ns, el, doc))
     if not globals_:
         raise LayoutError("the schema declares no global element")
     name_count: dict[str, int] = {}
-    for ns, el in globals_:
+    for _, el, _ in globals_:
         name_count[el.get("name").lower()] = name_count.get(el.get("name").lower(), 0) + 1
 
     tables: dict[str, Table] = {}
     roots: dict[tuple[str | None, str], str] = {}
-    for ns, el in globals_:
+    for ns, el, doc in globals_:
         raw = el.get("name")
         if name_count[raw.lower()] > 1:
             seg = re.split(r"[:/]", ns or "")[-1] or "Ns"
@@ -402,7 +400,7 @@ def build_layout(schemas: list[tuple[str, str | None]]) -> Layout:
         if tname in tables:
             raise LayoutError(f"two global elements map to table {tname}")
         roots[(ns, raw)] = tname
-        _add_table(reader, tables, el, tname, ns, parent=None, stack=[])
+        _add_table(_SchemaReader(doc, docs), tables, el, tname, ns, parent=None, stack=[])
         # xs:unique / xs:key on a global element: match each field's last step
         for u in list(el.findall(f"{XS}unique")) + list(el.findall(f"{XS}key")):
             cols = []
@@ -422,67 +420,63 @@ def build_layout(schemas: list[tuple[str, str | None]]) -> Layout:
     return Layout(tables=tables, roots=roots)
 
 
+def _add_column(t: Table, column: Column) -> None:
+    """Add ``column``.  One element declared in several places of a content
+    model is one column, nullable only if each of them is."""
+    if column.name.lower() in (t.key.lower(), (t.parent_key or t.key).lower()):
+        raise LayoutError(f"column {column.name} of {t.name} clashes with a key column")
+    for k, old in enumerate(t.columns):
+        if old.name.lower() != column.name.lower():
+            continue
+        if (old.source.lower(), old.kind) != (column.source.lower(), column.kind):
+            raise LayoutError(f"{old.source} and {column.source} would share column {old.name} of {t.name}")
+        t.columns[k] = replace(
+            old, xsd_type="string" if "string" in (old.xsd_type, column.xsd_type) else old.xsd_type,
+            nullable=old.nullable and column.nullable)
+        return
+    t.columns.append(column)
+
+
+def _value_column(reader: _SchemaReader, el: ET.Element) -> Column:
+    """The column for an element's own text, in a table of its own."""
+    xsd_type, facets = reader.simple_type(el)
+    return Column(element_name(el.get("name")), el.get("name"), "text", xsd_type, True, facets,
+                  xsd_type == "ID", el.get("nillable") == "true")
+
+
 def _add_table(reader, tables, el, tname, ns, parent, stack, branch=False):
-    if el.get("name") in stack:
+    ct = reader.complex_type(el)
+    if ct is not None and ct in stack:
         raise LayoutError(f"recursive element {el.get('name')} is not supported")
     t = Table(name=tname, element=el.get("name"), namespace=ns, parent=parent, branch_of_choice=branch)
     tables[tname] = t
-    reserved = {t.key.lower()}
-    if parent:
-        reserved.add((parent + KEY_SUFFIX).lower())
-    ct = reader.complex_type(el)
     if branch:
         t.columns.append(Column(CHOICE_PARENT_OPTION, CHOICE_PARENT_OPTION, "choice_parent_option", "string", True))
-    if ct is None:
-        return t
-    attrs = ct.findall(f"{XS}attribute") + ct.findall(f"{XS}complexContent/*/{XS}attribute")
-    for a in attrs:
-        if a.get("name") is None:
-            continue
+    for raw, (a, use) in (reader.attributes(ct) if ct is not None else {}).items():
         xsd_type, facets = reader.simple_type(a)
-        name = column_name(a.get("name"))
-        if name.lower() in reserved:
-            raise LayoutError(f"column {name} of {tname} clashes with a key column")
-        t.columns.append(Column(name, a.get("name"), "attribute", xsd_type,
-                                a.get("use") != "required", facets, xsd_type == "ID"))
-    particles = list(_particles(ct))
-    branches = tuple(p.get("name") for p, in_choice in particles if in_choice)
-    if branches:
-        t.choice_branches = branches
+        _add_column(t, Column(column_name(raw), raw, "attribute", xsd_type, use != "required", facets, xsd_type == "ID"))
+    if not reader.is_complex(el):
+        _add_column(t, _value_column(reader, el))
+        return
+    particles = list(reader.particles(ct))
+    t.choice_branches = tuple(p.get("name") for p, in_choice, _, _ in particles if in_choice)
+    if t.choice_branches:
         t.columns.append(Column(CHOICE_OPTION, CHOICE_OPTION, "choice_option", "string", True))
-    child_specs = []
-    for p, in_choice in particles:
-        raw = p.get("name") or local(p.get("ref", ""))
-        mn, repeated = _occurs(p)
-        complex_ = _is_complex(reader, p)
-        if repeated or complex_:
-            child_specs.append((p, raw, complex_, in_choice))
+    # An element declared in several places has one type, and a table of its own if it repeats in one of them.
+    children = {p.get("name"): (p, in_choice) for p, in_choice, _, repeated in particles if repeated or reader.is_complex(p)}
+    for p, in_choice, optional, _ in particles:
+        raw = p.get("name")
+        if raw in children:
             continue
         xsd_type, facets = reader.simple_type(p)
-        name = element_name(raw)
-        if name.lower() in reserved:
-            raise LayoutError(f"column {name} of {tname} clashes with a key column")
-        if any(c.name.lower() == name.lower() for c in t.columns):
-            # two fields with one name merge: nullable only if both are
-            old = t.column(name)
-            t.columns[t.columns.index(old)] = Column(
-                old.name, old.source, old.kind,
-                "string" if "string" in (old.xsd_type, xsd_type) else old.xsd_type,
-                old.nullable and (mn == 0 or in_choice), old.facets, old.unique, old.nillable)
-            continue
-        t.columns.append(Column(name, raw, "element", xsd_type, mn == 0 or in_choice,
-                                facets, xsd_type == "ID", p.get("nillable") == "true"))
-    for p, raw, complex_, in_choice in child_specs:
+        _add_column(t, Column(element_name(raw), raw, "element", xsd_type, optional or in_choice,
+                              facets, xsd_type == "ID", p.get("nillable") == "true"))
+    for raw, (p, in_choice) in children.items():
         cname = tname + element_name(raw)
         if cname in tables:
             raise LayoutError(f"two elements map to table {cname}")
         t.children[raw.lower()] = cname
-        if complex_:
-            _add_table(reader, tables, p, cname, ns, tname, stack + [el.get("name")], branch=in_choice)
+        if reader.is_complex(p):
+            _add_table(reader, tables, p, cname, ns, tname, [*stack, ct], branch=in_choice)
         else:
-            xsd_type, facets = reader.simple_type(p)
-            vt = Table(name=cname, element=raw, namespace=ns, parent=tname, value_table=True)
-            vt.columns.append(Column(element_name(raw), raw, "text", xsd_type, True, facets,
-                                     xsd_type == "ID", p.get("nillable") == "true"))
-            tables[cname] = vt
-    return t
+            tables[cname] = Table(name=cname, element=raw, namespace=ns, parent=tname, columns=[_value_column(reader, p)])

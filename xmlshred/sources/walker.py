@@ -134,6 +134,11 @@ class _DocWalker:
         self.skipped = []
         self.count = 0
         out[table] = self.row(root, table, 1, False, True, [])
+        value = self.tables[table]["value"]
+        if value and root.text and not root.text.isspace():
+            out[table][value] = root.text
+        elif value and root.get(XSI_NIL) in ("true", "1"):
+            out[table]["_nil"] = [value]
         out["unknown_elements"] = self.unknown
         out["reattached"] = self.reattached
         out["skipped"] = self.skipped

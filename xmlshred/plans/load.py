@@ -131,6 +131,16 @@ class LoadResult:
                  for t in self.layout.tables]
         return reduce(DataFrame.unionByName, parts)
 
+    def stage_winners(self, stage: Stage) -> None:
+        """Write which rows this load adds, once, for all counts, events and
+        audits that ask for it."""
+        keys = {t.name: t.key for t in self.layout.tables.values()}
+        parts = [self.winners[name].select(F.lit(name).alias("table_name"), F.col(key).alias("_key"), *ORDER)
+                 for name, key in keys.items()]
+        staged = stage.put(reduce(DataFrame.unionByName, parts), "winners")
+        self.winners = {name: staged.where(F.col("table_name") == name).drop("table_name").withColumnRenamed("_key", key)
+                        for name, key in keys.items()}
+
     def _of_passing(self, df: DataFrame) -> DataFrame:
         df = df.where("_doc_ok")
         return df if self.key_failures is None else df.join(self.key_failures, "doc_id", "left_anti")
@@ -225,6 +235,7 @@ def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root:
     from xmlshred.operators import audit
 
     spark = result.documents.sparkSession
+    result.stage_winners(Stage(spark))
     store.append(batch_id, result.tables())
     write_outcomes(result, f"{out_root}/outcomes/batch_id={batch_id}")
     audit.write_audit_csv(audit.audit_trail(result), f"{out_root}/audit/batch_id={batch_id}")

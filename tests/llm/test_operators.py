@@ -135,6 +135,30 @@ def test_quality_counts_and_verdicts(docs, nothing):
     assert quality_rules(nothing).isEmpty()
 
 
+def test_shared_lines_go_and_copied_texts_stay(spark):
+    say = lambda n: " ".join(some.choice(PROSE) + some.choice("abcdefgh") for _ in range(n))
+    notice, long_notice, other, login = say(14), say(40), say(38), say(12)
+    article, line = [say(25) for _ in range(6)], say(120)
+    change = lambda text: " ".join(say(1) if some.random() < 0.03 else w for w in text.split())
+    hosts = {  # texts of each host, the lines that must go, and how many documents must stay
+        "two long notices": ([[long_notice, say(12), other] for _ in range(60)], {long_notice, other}, 60),
+        "long and short": ([[long_notice, say(12), notice] for _ in range(60)], {long_notice, notice}, 60),
+        "mostly notice only": ([[long_notice]] * 60 + [[long_notice, say(50)] for _ in range(40)], {long_notice}, 40),
+        "login prompts": ([[login]] * 60, {login}, 0),
+        "exact copies": ([article] * 60, set(), 60),
+        "copies of one line": ([[line]] * 60, set(), 60),
+        "edited copies": ([[change(x) for x in article] for _ in range(150)], set(), 150),
+        "copies with another end": ([[*article, say(6)] for _ in range(60)], set(), 60),
+        "copies beside articles": ([[*article, notice]] * 90 + [[notice, say(50)] for _ in range(30)], {notice}, 120)}
+    rows = [(host, "\n".join(x)) for host, (texts, _, _) in hosts.items() for x in texts]
+    table = spark.createDataFrame([(k, t, h) for k, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
+    kept = defaultdict(list)
+    for r in drop_low_quality(table).collect():
+        kept[r.source].append(set(r.text.split("\n")))
+        assert kept[r.source][-1] == set(rows[r.doc_id][1].split("\n")) - hosts[r.source][1], r.source
+    assert {h: len(kept[h]) for h in hosts} == {h: n for h, (_, _, n) in hosts.items()}
+
+
 def test_languages_are_told_apart_and_mixed(spark, nothing):
     words = {"aa": "kala talo vesi metsa".split(), "bb": "quick brown stone bridge".split()}
     speak = lambda lang, n: " ".join(some.choice(words[lang]) for _ in range(n))

@@ -7,13 +7,15 @@ rejects documents of which too little is left.
 
 Copies of one document must not turn its own lines into boilerplate: removing
 copies is the work of deduplication, and a rule that rejects all of them would
-lose the text.  So a line counts once for each different *company* it keeps
-(the document's longest other line).  Boilerplate keeps different company in
-nearly every document, the lines of a copied document nearly always the same.
+lose the text.  So a line above the limit is removed only if the documents that
+hold it also differ.  What tells a document from others is its *own* text: the
+lines that are not above the limit themselves, nor edited forms of lines that
+are.  A copied document has next to none.  A text that is no longer than a
+notice has nothing to protect, so each document that consists of it counts.
 
 Everything here is Spark SQL.  Lines are reduced to 64-bit hashes before they
 are shuffled and are counted in part before the shuffle, so a line that a third
-of all documents hold sends one row for each task and company.
+of all documents hold sends one row for each task.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from .text_sql import WHITE_SPACE, packed, window_hashes, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+LEAST_OWN = 0.1  # of the words of a document that counts as different from others
 
 
 def _lines(text: Column) -> Column:
@@ -79,65 +82,86 @@ def text_statistics(rows: DataFrame, text: Column) -> DataFrame:
         *kept, F.when(repeats, _repeated_words(F.col("_grams"))).otherwise(0).cast("long").alias("n_repeat_words"))
 
 
-def _line_rows(rows: DataFrame) -> DataFrame:
-    """A row for each document and different line: host, document, line hash,
-    the document's hash and the line's company."""
-    lines = rows.select(
-        F.col("row.source").alias("host"), F.col("row.doc_id").alias("doc"), F.xxhash64("row.text").alias("text_hash"),
-        F.array_distinct(F.transform(
-            _lines(F.col("row.text")), lambda x: F.struct(F.length(x).alias("n"), _line_hash(x).alias("h")))).alias("lines"))
-    longest = lines.withColumn("top", F.slice(F.sort_array("lines", asc=False), 1, 2))
-    return longest.select("host", "doc", "text_hash", "top", F.explode("lines").alias("line")).select(
-        "host", "doc", "text_hash", F.col("line.h").alias("line"),
-        F.when(F.col("top")[0].h != F.col("line.h"), F.col("top")[0].h).otherwise(F.get("top", F.lit(1)).h).alias("company"))
+def _line_facts(text: Column) -> Column:
+    """For each line its hash ``h``, its number of words ``n`` and ``runs``: the
+    hashes of two runs of words at either end, of which an edited line keeps some."""
+    def runs(w: Column) -> Column:
+        r = F.least(F.lit(WINDOW), F.floor(F.size(w) / 2).cast("int"))
+        return F.when(F.size(w) >= 6, F.array(*[
+            F.xxhash64(F.slice(w, at, r)) for at in (F.lit(1), r + 1, -r, -2 * r)])).otherwise(F.array().cast("array<bigint>"))
 
+    split = F.transform(_lines(text), lambda x: F.struct(_line_hash(x).alias("h"), words(F.lower(x)).alias("w")))
+    return F.transform(split, lambda x: F.struct(x.h.alias("h"), F.size(x.w).alias("n"), runs(x.w).alias("runs")))
 
-def frequent_lines(rows: DataFrame, max_documents: int, min_company: float) -> DataFrame:
-    """Host and hash of each line that over ``max_documents`` documents of the
-    host hold in different company, where different company makes up at least
-    ``min_company`` of the different documents with that line."""
-    each = _line_rows(rows).groupBy("host", "line", "company").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        each.groupBy("host", "line").agg(F.count("company").alias("companies"), F.sum("n").alias("n"))
-        .where((F.col("companies") > max_documents) & (F.col("companies") >= min_company * F.col("n")))
-        .select("host", "line"))
+
+def _total(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda total, x: total + x.n)
+
+
+def _held(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Which of ``keys`` each document in ``rows`` (doc_id, text_hash, key) has."""
+    return rows.join(keys, "key").groupBy(F.col("doc_id").alias("hit_doc"), F.col("text_hash").alias("hit_text")).agg(
+        F.collect_set("key").alias("held"))
+
+
+def _same_document() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("text_hash") == F.col("hit_text"))
+
+
+def boilerplate_lines(facts: DataFrame, stage: Stage, max_documents: int, min_left: int, notice_words: int) -> DataFrame:
+    """``hit_doc``, ``hit_text`` and ``held``, the keys (hashes of host and line
+    hash) of the document's lines that over ``max_documents`` different
+    documents of the host hold."""
+    key = lambda mark: F.xxhash64("host", mark)
+    marks = lambda x: F.transform(F.concat(F.array(x.h), x.runs), key)
+    rows = facts.select("doc_id", "text_hash", F.explode(F.array_distinct(F.flatten(F.transform("lines", marks)))).alias("key"))
+    common = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).select("key")
+    found = facts.join(_held(rows, common), _same_document()).select(
+        "doc_id", "text_hash", "n_words", F.array_intersect(F.transform("lines", lambda x: key(x.h)), "held").alias("shared"),
+        F.filter("lines", lambda x: ~F.arrays_overlap(marks(x), F.col("held"))).alias("own"))
+    differs = _total(F.col("own")) >= F.greatest(F.lit(min_left), LEAST_OWN * F.col("n_words"))
+    longest = F.array_max(F.transform("own", lambda x: F.struct(x.n, x.h.alias("h")))).h
+    shared = stage.put(found.where(F.size("shared") > 0).select(
+        "doc_id", "text_hash", "shared",
+        F.when(F.col("n_words") <= notice_words, F.xxhash64("doc_id", "text_hash")).when(differs, longest).alias("witness")), "shared")
+    each = shared.where("witness IS NOT NULL").select(F.explode("shared").alias("key"), "witness").distinct()
+    frequent = each.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).select("key")
+    return _held(shared.select("doc_id", "text_hash", F.explode("shared").alias("key")), frequent)
 
 
 def quality_rules(
-    docs: DataFrame, max_documents: int = 20, min_company: float = 0.5, min_words: int = 10, max_repeated: float = 20.0,
-    min_left: int = 5,
+    docs: DataFrame, max_documents: int = 20, min_words: int = 10, max_repeated: float = 20.0, min_left: int = 5,
+    notice_words: int = 30,
 ) -> DataFrame:
     """The verdict on each row of ``docs`` (columns doc_id, text, source).
 
     Returns ``doc_id``, ``text_hash``, the five counts of ``text_statistics``,
     ``base_failed`` (fewer than ``min_words`` words, or over ``max_repeated``
     per cent of the words in repeated windows), ``removed`` (hashes of the
-    lines that the host's documents share too often) and ``kept``.
+    lines that over ``max_documents`` different documents of the host hold)
+    and ``kept``.
 
     A document is depleted, and so not kept, when lines were removed and fewer
-    than ``min_left`` words are left.  Null text counts as empty and fails the
-    base rules; a null host is a host of its own; rows with the same doc_id and
-    text get the same verdict, one each; an empty table gives an empty result.
+    than ``min_left`` words are left.  Copies of a text of over ``notice_words``
+    words count as one document, shorter ones each.  Null text counts as empty
+    and fails the base rules; a null host is a host of its own; rows with the
+    same doc_id and text get the same verdict, one each; an empty table gives an
+    empty result.  The counts and line hashes are written once, so each text is
+    read once.
     """
-    rows = packed(docs)
+    rows, stage = packed(docs), Stage(docs.sparkSession)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measured = text_statistics(
         rows.select("row", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash")), F.col("row.text"))
-    line_words = F.transform(_lines(F.col("row.text")), lambda x: F.struct(
-        _line_hash(x).alias("h"), F.size(words(x)).alias("n")))
-    frequent = frequent_lines(rows, max_documents, min_company).alias("f")
-    hits = _line_rows(rows).alias("l").join(
-        frequent, F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.line") == F.col("f.line")))
-    removed = hits.groupBy(F.col("l.doc").alias("hit_doc"), F.col("l.text_hash").alias("hit_text")).agg(
-        F.collect_set("l.line").alias("removed"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = measured.select("doc_id", "text_hash", *counts, line_words.alias("line_words")).join(
-        removed, F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("text_hash") == F.col("hit_text")), "left")
-    left = F.aggregate(
-        F.filter("line_words", lambda x: ~F.array_contains("removed", x.h)), F.lit(0), lambda total, x: total + x.n)
+    facts = stage.put(measured.select(
+        "doc_id", "text_hash", F.col("row.source").alias("host"), *counts, _line_facts(F.col("row.text")).alias("lines")), "facts")
+    verdicts = facts.join(boilerplate_lines(facts, stage, max_documents, min_left, notice_words), _same_document(), "left")
+    gone = lambda x: F.array_contains("held", F.xxhash64("host", x.h))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return verdicts.select(
-        "doc_id", "text_hash", *counts, base_failed.alias("base_failed"), "removed",
-        (~base_failed & (F.col("removed").isNull() | (left >= min_left))).alias("kept"))
+        "doc_id", "text_hash", *counts, base_failed.alias("base_failed"),
+        F.when(F.col("held").isNotNull(), F.array_distinct(F.transform(F.filter("lines", gone), lambda x: x.h))).alias("removed"),
+        (~base_failed & (F.col("held").isNull() | (_total(F.filter("lines", lambda x: ~gone(x))) >= min_left))).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, **limits) -> DataFrame:

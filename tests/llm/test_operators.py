@@ -204,6 +204,21 @@ def test_pages_lose_what_is_not_the_article():
     assert main_text("") == main_text("<nav><a href=/>Home</a></nav>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar">{site}<article>{text}</article>{more}',
+    '<body class="home sidebar">{site}<div>{text}</div>{more}',
+    '{site}<div class="content no-comments">{text}</div>{more}',
+    '<form id="page">{site}<div class="widget"><main>{text}</main></div>{more}</form>',
+    '<div class="modal page">{site}<div class="banner-page">{text}</div>{more}</div>',
+    '{site}<div>{text}</div>{more}'])
+def test_names_around_an_article_do_not_hide_it(page):
+    body = [f"The {' '.join(PROSE[k:k + 25])}. It was {PROSE[k]}." for k in range(0, 150, 25)]
+    text = "<h1>Tides and boats</h1>" + "".join(f"<p{' class=notice' * (k == 2)}>{x}</p>" for k, x in enumerate(body))
+    site = "<nav><a href=/>Home</a></nav><div class=cookie-notice><p>We use cookies. Accept them all.</p></div>"
+    more = f"<div id=comments><p>{body[0]} I agree.</p><p>{body[1]} So do I.</p></div><footer>Harbour office. Open daily.</footer>"
+    assert main_text(page.format(site=site, text=text, more=more)).split("\n\n") == ["Tides and boats", *body]
+
+
 def test_the_cut_is_a_minimum():
     for _ in range(200):
         n = some.randrange(1, 7)

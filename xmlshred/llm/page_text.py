@@ -5,12 +5,16 @@ its markup and its text.  These costs are the capacities to two terminals;
 edges between neighbours in the page and between blocks of one parent element
 make it costly to label them differently.  The minimum cut is the labelling
 with the least total cost.
+
+Element and class names are evidence, not a verdict: long paragraphs among
+others outweigh a listed word, and names of elements around the article itself,
+such as a layout class of the whole page, do not count.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +40,10 @@ BOILERPLATE_WORDS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "recommended", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "teaser", "toolbar", "widget"}
 SITE_WORDS = {"header", "masthead"}
+TAG_COST, WORD_COST, ARTICLE_GAIN = 6.0, 4.5, 2.0
+# Words that say what a page has or lacks beside the element: has-sidebar, no-comments.
+BESIDE = re.compile(r"\b(?:has|no|not|with|without)[^a-z]+[a-z]+")
+LEAST_ARTICLE = 300  # characters; a marked element with less is taken for what its name says
 CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 SENTENCE = re.compile(r"[.!?…](?:\s|$)")
 
@@ -45,18 +53,19 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, element number, boilerplate, article
-        self.blocks: list[tuple[str, int, int, bool, bool, str]] = []
+        self.open: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]  # tag, element number, noted elements around
+        self.blocks: list[tuple[str, int, int, tuple[int, ...], str]] = []
+        self.costs: dict[int, float] = {}  # of the elements whose tag or names mark boilerplate
+        self.articles: set[int] = set()
         self.parts: list[str] = []
         self.linked = self.elements = self.hidden = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, number, boilerplate, article = self.open[-1]
             at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] in BLOCKS), 0)
             parent = self.open[max(0, at - 1)][1]
-            self.blocks.append((text, self.linked, parent, boilerplate, article, self.open[at][0]))
+            self.blocks.append((text, self.linked, parent, self.open[-1][2], self.open[at][0]))
         self.parts, self.linked = [], 0
 
     def close_to(self, at: int) -> None:
@@ -78,14 +87,49 @@ class _Blocks(HTMLParser):
                     break
                 if self.open[k][0] in BLOCKS:
                     break
-        _, _, boilerplate, article = self.open[-1]
-        named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", v or "").lower())}
-        article = article or tag in ("article", "main")
-        boilerplate = boilerplate or tag in BOILERPLATE or bool(named & BOILERPLATE_WORDS) or (
-            not article and (tag == "header" or bool(named & SITE_WORDS)))
+        noted = self.open[-1][2]
         self.elements += 1
+        cost = self._cost(tag, attrs, any(n in self.articles for n in noted))
+        if cost:
+            self.costs[self.elements] = cost
+        if tag in ("article", "main"):
+            self.articles.add(self.elements)
+        if cost or tag in ("article", "main"):
+            noted = (*noted, self.elements)
         self.hidden += tag in INVISIBLE
-        self.open.append((tag, self.elements, boilerplate, article))
+        self.open.append((tag, self.elements, noted))
+
+    def _cost(self, tag: str, attrs: list, in_article: bool) -> float:
+        """What speaks against the text in an element, by its tag and names."""
+        if tag in BOILERPLATE:
+            return WORD_COST if tag == "form" else TAG_COST
+        if tag in ("html", "body"):
+            return 0.0
+        names = (re.sub("([a-z])([A-Z])", r"\1 \2", v or "").lower() for k, v in attrs if k in ("class", "id", "role"))
+        named = {w for x in names for w in re.findall("[a-z]+", BESIDE.sub(" ", x))}
+        site = not in_article and tag not in ("article", "main") and (tag == "header" or bool(named & SITE_WORDS))
+        return WORD_COST if site or named & BOILERPLATE_WORDS else 0.0
+
+    def drop_costs_around_article(self) -> None:
+        """Forget the names of elements that hold the article: those around an
+        unmarked article element with most of the page's text and, as long as
+        hardly any text is unmarked, the outermost with most of the text."""
+        size, total = Counter(), 0
+        for text, linked, _, noted, _ in self.blocks:
+            total += len(text) - linked
+            for n in noted:
+                size[n] += len(text) - linked
+        for n in self.articles - self.costs.keys():
+            if 2 * size[n] > total:
+                around = next(b[3] for b in self.blocks if n in b[3])
+                for outer in around[:around.index(n)]:
+                    self.costs.pop(outer, None)
+        wrappers = sorted(n for n, cost in self.costs.items() if cost < TAG_COST and size[n] >= LEAST_ARTICLE and 2 * size[n] > total)
+        for n in wrappers:
+            free = sum(len(b[0]) - b[1] for b in self.blocks if not any(x in self.costs for x in b[3]))
+            if 10 * free >= total:
+                break
+            del self.costs[n]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -102,11 +146,11 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def _score(text: str, linked: int, boilerplate: bool, article: bool, tag: str) -> float:
+def _score(text: str, linked: int, against: float, article: bool, tag: str) -> float:
     """Over 0: the cost of calling the block boilerplate; under 0: content."""
     score = -0.5 + min(len(text) / 80, 2.0) + 0.5 * min(len(SENTENCE.findall(text)), 2) - 5.0 * linked / max(1, len(text))
-    score += 4.0 * article + 1.0 * (tag in ("p", "pre", "blockquote", "h1")) - 2.0 * text.startswith(("©", "Copyright"))
-    return score - 12.0 * boilerplate
+    score += 1.0 * (tag in ("p", "pre", "blockquote", "h1")) - 2.0 * text.startswith(("©", "Copyright"))
+    return score - against if against else score + ARTICLE_GAIN * article
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -175,6 +219,7 @@ def main_text(html: str) -> str:
     parser.feed(CUT_TAG.sub("", html))
     parser.close()
     parser.flush()
+    parser.drop_costs_around_article()
     blocks = parser.blocks
     edges, last = [], {}
     for k, (_, _, parent, *_) in enumerate(blocks):
@@ -183,7 +228,10 @@ def main_text(html: str) -> str:
         if last.get(parent, k - 1) != k - 1:
             edges.append((last[parent], k, 0.8))
         last[parent] = k
-    content = minimum_cut([_score(text, linked, bad, good, tag) for text, linked, _, bad, good, tag in blocks], edges)
+    scores = [
+        _score(text, linked, max((parser.costs.get(n, 0.0) for n in noted), default=0.0), not parser.articles.isdisjoint(noted), tag)
+        for text, linked, _, noted, tag in blocks]
+    content = minimum_cut(scores, edges)
     return "\n\n".join(b[0] for b, keep in zip(blocks, content) if keep)
 
 

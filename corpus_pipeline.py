@@ -25,7 +25,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are mostly in one known language."""
+    """Documents in known languages, one or several."""
     return drop_unknown_language(docs, learn_languages(docs))
 
 

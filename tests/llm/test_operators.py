@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from xmlshred.llm.chat_format import conversation_digests, format_turns
 from xmlshred.llm.decontamination import drop_contaminated, find_contamination
-from xmlshred.llm.language_id import identify_languages, learn_languages
+from xmlshred.llm.language_id import drop_unknown_language, identify_languages, learn_languages
 from xmlshred.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from xmlshred.llm.packing import pack_examples
 from xmlshred.llm.page_text import main_text, minimum_cut
@@ -172,6 +172,16 @@ def test_languages_are_told_apart_and_mixed(spark, nothing):
     assert identify_languages(rows, learn_languages(nothing)).where("lang_pred != 'und'").isEmpty()
 
 
+def test_texts_in_several_known_languages_stay(spark):
+    words = {"aa": "kala talo vesi metsa", "bb": "quick brown stone bridge", "cc": "dzien jutro wczoraj zupa", "?": "ughm oxxif ejjap ivvyd"}
+    speak = lambda lang, n: " ".join(some.choice(words[lang].split()) for _ in range(n))
+    labelled = spark.createDataFrame([(k, speak(x, 50), x) for k in range(20) for x in ("aa", "bb", "cc")], "doc_id long, text string, lang string")
+    asked = [speak("aa", 50), f"{speak('aa', 40)} {speak('bb', 32)} {speak('cc', 25)}", speak("?", 50), None, "123 !?"]
+    rows, model = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), learn_languages(labelled)
+    assert max(r.score for r in identify_languages(rows, model).where("doc_id = 1").collect()) < 0.5
+    assert sorted(r.doc_id for r in drop_unknown_language(rows, model).collect()) == [0, 1]
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, NULL, repeat('é', id % 7)) AS text")
     placed = place_rows(rows, 8).collect()

@@ -57,7 +57,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     ``held_out`` marks the other third, on which accuracy can be measured."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     docs = _documents(spark, folder)
-    return identify_languages(docs, learn_languages(docs.where(~held_out)), held_out.alias("held_out")).drop("languages")
+    return identify_languages(docs, learn_languages(docs.where(~held_out)), held_out.alias("held_out")).drop("languages", "fit")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,12 @@ class LanguageModel:
     languages: tuple[str, ...]
     chances: np.ndarray
 
+    @cached_property
+    def typical(self) -> np.ndarray:
+        """How much likelier than by chance a trigram of each language's own
+        texts is on average, as a logarithm."""
+        return (self.chances * np.log(self.chances * BUCKETS)).sum(0)
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
@@ -97,13 +103,16 @@ def _mixture(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float
     return shares, float(counts @ np.log(chances @ shares))
 
 
-def infer_languages(model: LanguageModel, text: str, penalty: float = 3.0) -> list[tuple[str, float]]:
-    """The languages of ``text`` with their shares, largest first.  Each one
+def infer_languages(model: LanguageModel, text: str, penalty: float = 3.0) -> tuple[list[tuple[str, float]], float]:
+    """The languages of ``text`` with their shares, largest first, and their fit.  Each one
     beyond the first must raise the log likelihood by over ``penalty`` times
-    the logarithm of the number of trigrams.  Empty without letters."""
+    the logarithm of the number of trigrams.  None, with a fit of 0, without letters.
+
+    The fit says how well these languages together explain the text: about 1
+    for their own texts, 0 for trigrams no likelier than by chance."""
     found, counts = trigram_counts(text)
     if not len(found) or not model.languages:
-        return []
+        return [], 0.0
     chances = model.chances[found]
     order = np.argsort(-_mixture(chances, counts)[0], kind="stable")
     best, score = (order[:1], np.ones(1)), float(counts @ np.log(chances[:, order[0]]))
@@ -113,13 +122,15 @@ def infer_languages(model: LanguageModel, text: str, penalty: float = 3.0) -> li
         if likelihood <= score:
             break
         best, score = (order[:k], shares), likelihood
-    return sorted(((model.languages[k], float(min(1.0, s))) for k, s in zip(*best)), key=lambda x: -x[1])
+    gain = float(counts @ np.log(chances[:, best[0]] @ best[1] * BUCKETS)) / counts.sum()
+    return sorted(((model.languages[k], float(min(1.0, s))) for k, s in zip(*best)), key=lambda x: -x[1]), gain / float(model.typical[best[0]] @ best[1])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *more: Column) -> DataFrame:
     """``docs`` columns doc_id and ``more``, then ``lang_pred`` (the language
     with the largest share; ``und`` for a text that is null or has no letters),
-    ``score`` (its share, 0 to 1) and ``languages`` (all that the text holds).
+    ``score`` (its share, 0 to 1), ``languages`` (all that the text holds) and
+    ``fit`` (how well they explain it together, about 1 for ordinary text).
 
     The whole text counts.  Repeated rows give a row each; an empty table gives
     an empty result; a model without languages finds ``und`` everywhere."""
@@ -127,21 +138,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *more: Column) ->
     kept = [f for f in rows.schema if f.name != "text"]
     schema = T.StructType([
         *kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-        T.StructField("languages", T.ArrayType(T.StringType()))])
+        T.StructField("languages", T.ArrayType(T.StringType())), T.StructField("fit", T.DoubleType())])
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = [infer_languages(model, t) or [(UNKNOWN, 0.0)] for t in texts(batch, "text")]
+            inferred = [infer_languages(model, t) for t in texts(batch, "text")]
+            found = [x or [(UNKNOWN, 0.0)] for x, _ in inferred]
             yield pa.RecordBatch.from_arrays([
                 *[batch.column(f.name) for f in kept], pa.array([x[0][0] for x in found], pa.string()), pa.array([x[0][1] for x in found], pa.float64()),
-                pa.array([[lang for lang, _ in x if lang != UNKNOWN] for x in found], pa.list_(pa.string()))], names=schema.names)
+                pa.array([[lang for lang, _ in x if lang != UNKNOWN] for x in found], pa.list_(pa.string())),
+                pa.array([fit for _, fit in inferred], pa.float64())], names=schema.names)
 
     return rows.mapInArrow(infer, schema)
 
 
-def drop_unknown_language(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """``docs`` without rows of no known language, or of which no language makes
-    up ``least_share``."""
+def drop_unknown_language(docs: DataFrame, model: LanguageModel, least_fit: float = 0.2) -> DataFrame:
+    """``docs`` without rows that the known languages, alone or mixed, explain
+    with a fit below ``least_fit``."""
     body = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
-    kept = identify_languages(docs, model, body).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share))
+    kept = identify_languages(docs, model, body).where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= least_fit))
     return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -11,8 +11,10 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from xmlshred.llm.chat_format import conversation_digests, format_turns
 from xmlshred.llm.decontamination import drop_contaminated, find_contamination
+from xmlshred.llm.jobs import packed_documents
 from xmlshred.llm.language_id import drop_unknown_language, identify_languages, learn_languages
 from xmlshred.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from xmlshred.llm.packing import pack_examples
@@ -94,6 +96,14 @@ def test_packing_keeps_every_id_and_every_limit(docs, nothing, limits):
     assert pack_examples(nothing, WORDS).isEmpty()
 
 
+def test_short_documents_reach_the_segment_limit(spark, tmp_path):
+    rows = [(k, " ".join(PROSE[k:k + 9 + 200 * (k % 9 == 0)])) for k in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    for pieces in (packed_documents(spark, str(tmp_path)), corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), "")):
+        segments = [r["count"] for r in pieces.groupBy("sequence_id").count().collect()]
+        assert max(segments) == 16 and sum(segments) >= len(rows)
+
+
 def test_near_duplicates_match_all_pairs(docs, nothing):
     sets, group = [shingles(t) for t in TEXTS], list(range(len(TEXTS)))
     for a in range(len(sets)):

@@ -43,8 +43,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of at most 4096 tokens."""
-    return pack_examples(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), with_ids=False)
+    """All documents packed into training sequences of at most 4096 tokens and 16 segments."""
+    return pack_examples(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), max_segments=16, with_ids=False)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import Stage
+from .byte_bpe import round_trip_digests
 from .decontamination import find_contamination
 from .language_id import identify_languages, learn_languages
 from .near_duplicates import near_duplicates
@@ -18,6 +19,7 @@ from .packing import pack_examples
 from .page_text import extract_pages
 from .quality_rules import quality_rules
 from .sharding import place_rows
+from .token_alignment import align_tokenizers
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 
@@ -79,3 +81,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and which one is kept."""
     return near_duplicates(_documents(spark, folder))
+
+
+def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return round_trip_digests(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return align_tokenizers(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))

@@ -43,7 +43,7 @@ def pre_tokens(text: str) -> list[str]:
     return whole
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary: printable
     Latin-1 characters stand for themselves, the others follow from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -66,7 +66,7 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         # How the tokenizer hands a plain word to its model: with the blank before it, or in lower case.
         wanted = self._library([f" {p}" for p in PROBES])
         self._as_pieces = next((f for f in (lambda w: f" {w}", str.lower) if [self._plain(p, f) for p in PROBES] == wanted), None)

@@ -15,8 +15,9 @@ Rules:
   ``ChoiceOption``, elements;
 * an attribute is nullable unless ``use="required"``; an element is nullable
   when ``minOccurs="0"`` or when it is a branch of a choice;
-* ``xs:ID`` makes a column unique; ``xs:unique`` / ``xs:key`` on a global
-  element make the root table's named fields a unique key;
+* ``xs:ID`` makes a column unique; so do ``xs:unique`` and ``xs:key`` of a global
+  element that select the element itself.  Others hold within each element that
+  declares them and make no key of a whole table;
 * a global name declared in several namespaces is prefixed with the last
   segment of its namespace (``urn:x:sales`` + ``Order`` -> ``SalesOrder``).
 """
@@ -135,6 +136,18 @@ class Column:
         return isinstance(self.spark_type, T.StringType)
 
 
+@dataclass(frozen=True)
+class Constraint:
+    """An ``xs:unique``, ``xs:key`` or ``xs:keyref``: it holds within each element
+    of the table ``scope``, over the ``fields`` of the tables it selects."""
+
+    name: str
+    kind: str
+    scope: str
+    fields: dict[str, tuple[str, ...]]
+    refer: str | None = None
+
+
 @dataclass
 class Table:
     name: str
@@ -146,6 +159,7 @@ class Table:
     unique_keys: list[tuple[str, ...]] = field(default_factory=list)
     choice_branches: tuple[str, ...] = ()  # element names of this table's choice
     branch_of_choice: bool = False  # this table is a branch of its parent's choice
+    declaration: list = field(default_factory=list, repr=False, compare=False)  # parts of the element's declaration
 
     @property
     def key(self) -> str:
@@ -181,6 +195,7 @@ class Table:
 class Layout:
     tables: dict[str, Table]  # parents before children
     roots: dict[tuple[str | None, str], str]  # (namespace, element) -> table
+    constraints: list[Constraint] = field(default_factory=list)
 
     def table(self, name: str) -> Table:
         for t in self.tables.values():
@@ -401,23 +416,44 @@ def build_layout(schemas: list[tuple[str, str | None]]) -> Layout:
             raise LayoutError(f"two global elements map to table {tname}")
         roots[(ns, raw)] = tname
         _add_table(_SchemaReader(doc, docs), tables, el, tname, ns, parent=None, stack=[])
-        # xs:unique / xs:key on a global element: match each field's last step
-        for u in list(el.findall(f"{XS}unique")) + list(el.findall(f"{XS}key")):
-            cols = []
-            for f in u.findall(f"{XS}field"):
-                step = f.get("xpath", "").split("/")[-1].lstrip("@").split(":")[-1]
-                cols.append(step)
-            t = tables[tname]
-            names = []
-            for c in cols:
-                try:
-                    names.append(t.column(column_name(c) if c[:1].islower() else c).name)
-                except KeyError:
-                    names = []
-                    break
-            if names:
-                t.unique_keys.append(tuple(names))
-    return Layout(tables=tables, roots=roots)
+    layout = Layout(tables=tables, roots=roots)
+    for t in tables.values():
+        for node in t.declaration:
+            if local(node.tag) in ("unique", "key", "keyref"):
+                constraint = _constraint(layout, t, node)
+                layout.constraints.append(constraint)
+                if constraint.kind != "keyref" and t.parent is None and constraint.fields == {t.name: constraint.fields.get(t.name)}:
+                    t.unique_keys.append(constraint.fields[t.name])
+    return layout
+
+
+def _selected(layout: Layout, scope: Table, path: str) -> list[Table]:
+    """The tables that a selector's path leads to from ``scope``."""
+    path = path.strip()
+    steps = [local(x) for x in path.removeprefix(".//").removeprefix("./").split("/")]
+    found = [scope]
+    if path.startswith(".//"):  # at any depth
+        name = steps.pop(0)
+        found = [t for t in layout.tables.values() if t.element == name and scope in layout.ancestors(t.name)]
+    for step in steps:
+        if step != ".":
+            found = [layout.tables[t.children[step.lower()]] for t in found if step.lower() in t.children]
+    return found
+
+
+def _constraint(layout: Layout, scope: Table, node: ET.Element) -> Constraint:
+    part = {kind: [x.get("xpath", "") for x in node if local(x.tag) == kind] for kind in ("selector", "field")}
+    fields = {}
+    for t in (t for path in part["selector"][0].split("|") for t in _selected(layout, scope, path)):
+        columns = []
+        for path in part["field"]:
+            name, kinds = local(path.strip().removeprefix("./").lstrip("@")), ("attribute",) if "@" in path else ("element",)
+            found = [c.name for c in t.columns if (c.source.lower() == name.lower() and c.kind in kinds) or (name == "." and c.kind == "text")]
+            if not found:
+                raise LayoutError(f"the field {path} of {node.get('name')} is no column of {t.name}")
+            columns += found
+        fields[t.name] = tuple(columns)
+    return Constraint(node.get("name"), local(node.tag), scope.name, fields, local(node.get("refer", "")) or None)
 
 
 def _add_column(t: Table, column: Column) -> None:
@@ -448,7 +484,7 @@ def _add_table(reader, tables, el, tname, ns, parent, stack, branch=False):
     ct = reader.complex_type(el)
     if ct is not None and ct in stack:
         raise LayoutError(f"recursive element {el.get('name')} is not supported")
-    t = Table(name=tname, element=el.get("name"), namespace=ns, parent=parent, branch_of_choice=branch)
+    t = Table(name=tname, element=el.get("name"), namespace=ns, parent=parent, branch_of_choice=branch, declaration=list(el))
     tables[tname] = t
     if branch:
         t.columns.append(Column(CHOICE_PARENT_OPTION, CHOICE_PARENT_OPTION, "choice_parent_option", "string", True))

@@ -8,8 +8,10 @@ explodes in one projection, which would multiply rows).
 Keys are SHA-256 hex strings, deterministic for the same input on every run
 and under any partitioning:
 
-* root with no values (an anchor): the table name and the document text;
-* a fully supplied unique key: the table name and the typed key values;
+* root with no values (an anchor): the table name, the document text and the
+  root's position in it;
+* a fully supplied unique key: the table name and the typed key values (rows of
+  a table with several unique keys have the key of the row that they join);
 * any other row, with deduplication: the table name, the parent key and all
   typed values after defaults (so equal rows under one parent share a key,
   and children of a duplicate already point at the surviving row);
@@ -23,6 +25,8 @@ Every output row also carries ``doc_id``, ``_file_order`` (lower-cased path),
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,25 +55,31 @@ def unique_keys(t: Table) -> list[tuple[str, ...]]:
     return keys
 
 
+def unique_key_hashes(t: Table, opts: LoadOptions) -> list[str]:
+    """For each unique key an expression for its hash, NULL unless it is fully supplied."""
+    hashes = []
+    for k in unique_keys(t):
+        supplied = " AND ".join(f"{q(n)} IS NOT NULL" for n in k)
+        h = _hash([("t", lit(t.name)), ("k", lit("|".join(k)))]
+                  + [(n, _dedup_value(n, t.column(n).is_string, opts)) for n in k])
+        hashes.append(f"CASE WHEN {supplied} THEN {h} END")
+    return hashes
+
+
 def row_key(t: Table, opts: LoadOptions, has_parent: bool) -> str:
     """Key expression over the row's already computed value columns."""
     if not opts.dedup:
         return (f"sha2(concat_ws('/', {lit(t.name)}, {lit(opts.load_id)}, CAST(doc_id AS STRING), "
                 f"array_join(_path, '.')), 256)")
     if not t.columns and t.parent is None:
-        full = _hash([("t", lit(t.name)), ("doc", "_content_sha")])
+        full = _hash([("t", lit(t.name)), ("doc", "_content_sha"), ("at", "_path")])
     else:
         parts = [("t", lit(t.name))]
         if has_parent:
             parts.append(("p", "_parent_key"))
         parts += [(c.name, _dedup_value(c.name, c.is_string, opts)) for c in t.columns]
         full = _hash(parts)
-    branches = []
-    for k in unique_keys(t):
-        supplied = " AND ".join(f"{q(n)} IS NOT NULL" for n in k)
-        h = _hash([("t", lit(t.name)), ("k", lit("|".join(k)))]
-                  + [(n, _dedup_value(n, t.column(n).is_string, opts)) for n in k])
-        branches.append(f"CASE WHEN {supplied} THEN {h} END")
+    branches = unique_key_hashes(t, opts)
     return f"coalesce({', '.join(branches + [full])})" if branches else full
 
 
@@ -89,23 +99,24 @@ def _finish(df: DataFrame, t: Table, opts: LoadOptions, has_parent: bool) -> Dat
     return df.selectExpr(*cols)
 
 
-def shred(parsed: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions()) -> dict[str, DataFrame]:
+def shred(parsed: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
+          rekey: Callable[[Table, DataFrame], DataFrame] = lambda t, rows: rows) -> dict[str, DataFrame]:
     """All element rows of every table, with keys, before any rejection or
-    deduplication.  ``parsed`` is the output of the document checks."""
+    deduplication.  ``parsed`` is the output of the document checks.  ``rekey``
+    may change the keys of a table's rows before their children take them."""
     frames: dict[str, DataFrame] = {}
     for t in layout.tables.values():
         if t.parent is None:
-            base = parsed.where(F.col(t.name).isNotNull())
-            keep = [c for c in META + ["_content_sha"] if c in base.columns]
-            base = base.select(*keep, F.col(t.name).alias("_r"))
-            frames[t.name] = _finish(base, t, opts, has_parent=False)
+            keep = [c for c in META + ["_content_sha"] if c in parsed.columns]
+            base = parsed.select(*keep, F.explode(t.name).alias("_r"))
+            frames[t.name] = rekey(t, _finish(base, t, opts, has_parent=False))
         else:
             p = frames[t.parent]
             keep = [c for c in META + ["_content_sha"] if c in p.columns]
             child = p.select(*keep, F.col(layout.tables[t.parent].key).alias("_parent_key"),
                              F.col("_path").alias("_parent_path"),
                              F.explode(F.col("_r")[t.name]).alias("_r"))
-            frames[t.name] = _finish(child, t, opts, has_parent=True)
+            frames[t.name] = rekey(t, _finish(child, t, opts, has_parent=True))
     return frames
 
 

@@ -7,7 +7,8 @@ table rows, and a whole table's rules reach Spark as a few expressions.
 
 * ``typed``: leaf text to the column's Spark type behind an XSD lexical check
   (``try_cast`` alone would accept ``yes`` as a boolean or ``1e2`` as a
-  decimal); surrounding blanks are ignored for non-string types.
+  decimal); surrounding blanks are ignored for non-string types.  A date with
+  a time keeps its fraction and becomes UTC if it names a zone.
 * ``value``: the typed value after defaults: a missing required value gets its
   type's default ('' / 0 / 1900-01-01 / false); with ``respect_nillable`` a
   leaf marked ``xsi:nil`` stays NULL instead.
@@ -29,6 +30,7 @@ _DEC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _FLOAT_RE = r"^([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)|-?INF|NaN)$"
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_ZONE_RE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 _TIME_RE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
 _BOOL_RE = r"^(true|false|1|0)$"
 _NON_BLANK = r"\S"
@@ -126,8 +128,13 @@ def typed(col: Col, raw: str) -> str:
         return (f"CASE WHEN {v} rlike {rx(_DATE_RE)} AND substring({v}, 1, 4) <> '0000' "
                 f"THEN try_to_date({v}, 'yyyy-MM-dd') END")
     if isinstance(st, T.TimestampNTZType):
-        return (f"CASE WHEN {v} rlike {rx(_DATETIME_RE)} THEN CAST(try_to_timestamp(substring({v}, 1, 19), "
-                f"\"yyyy-MM-dd'T'HH:mm:ss\") AS TIMESTAMP_NTZ) END")
+        # read as UTC with its fraction; a zone is taken off afterwards
+        zone = f"regexp_extract({v}, {rx(_ZONE_RE)}, 0)"
+        sign = f"CASE WHEN {zone} LIKE '-%' THEN -1 ELSE 1 END"
+        minutes = f"{sign} * (coalesce(try_cast(substring({zone}, 2, 2) AS INT), 0) * 60 + coalesce(try_cast(substring({zone}, 5, 2) AS INT), 0))"
+        local = f"try_cast(regexp_replace({v}, {rx(_ZONE_RE)}, '') AS TIMESTAMP_NTZ)"
+        return (f"CASE WHEN {v} rlike {rx(_DATETIME_RE)} AND substring({v}, 1, 4) <> '0000' "
+                f"THEN {local} - make_dt_interval(0, 0, {minutes}, 0) END")
     if x == "time":
         return f"CASE WHEN {v} rlike {rx(_TIME_RE)} THEN {v} END"
     return raw

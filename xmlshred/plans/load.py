@@ -24,12 +24,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xmlshred.layout import Layout
-from xmlshred.operators.shred import shred, unique_keys
+from xmlshred.layout import Layout, Table
+from xmlshred.operators.shred import shred, unique_key_hashes, unique_keys
 from xmlshred.operators.typing import VIOLATION_SQL, LoadOptions, nested_violations, q
+from xmlshred.operators.unique_keys import surviving_rows
 from xmlshred.session import Stage, spread
 from xmlshred.sources.store import TableStore
 from xmlshred.sources.walker import parse_documents
@@ -50,23 +51,26 @@ def limit_constraint_inference(spark) -> None:
 
 def check_documents(parsed: DataFrame, layout: Layout, opts: LoadOptions) -> DataFrame:
     """Add ``_doc_violations`` and ``_doc_ok`` to parsed documents."""
-    roots = list(dict.fromkeys(layout.roots.values()))
-    branches = " ".join(f"WHEN {q(r)} IS NOT NULL THEN {nested_violations(layout, layout.tables[r], q(r), opts)}"
-                        for r in roots)
-    viol = F.expr(f"CASE {branches} ELSE CAST(array() AS {VIOLATION_SQL}) END")
+    roots = dict.fromkeys(layout.roots.values())
+    parts = [f"coalesce(flatten(transform({q(r)}, r -> {nested_violations(layout, layout.tables[r], 'r', opts)})), "
+             f"CAST(array() AS {VIOLATION_SQL}))" for r in roots]
+    viol = F.expr(parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})")
     ok = (F.col("well_formed") & F.col("root_table").isNotNull() & F.col("error").isNull()
           & (F.size(F.col("_doc_violations")) == 0))
     return parsed.withColumn("_doc_violations", viol).withColumn("_doc_ok", F.coalesce(ok, F.lit(False)))
 
 
 def prepare(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
-            stage: Stage | None = None, text_col: str = "xml") -> DataFrame:
+            stage: Stage | None = None, text_col: str = "xml",
+            order: Column | None = None, content: Column | None = None) -> DataFrame:
     """Parse and check documents once; stage the result when a stage is given.
 
     ``docs`` needs ``doc_id``, ``path`` and the document text; other columns
-    (``file_name``, ``mtime``, ...) are carried along."""
-    d = docs.withColumn("_content_sha", F.sha2(F.col(text_col), 256)) \
-            .withColumn("_file_order", F.lower(F.col("path")))
+    (``file_name``, ``mtime``, ...) are carried along.  Documents count as loaded
+    in the order of the string ``order`` (default: the lower-cased path), and
+    are the same document if ``content`` (default: the text) is equal."""
+    d = docs.withColumn("_content_sha", F.sha2(F.col(text_col) if content is None else content, 256)) \
+            .withColumn("_file_order", F.lower(F.col("path")) if order is None else order)
     d = spread(d, "doc_id")
     parsed = parse_documents(d, layout, text_col=text_col, carry=d.columns)
     checked = check_documents(parsed, layout, opts)
@@ -97,6 +101,7 @@ class LoadResult:
     stored: TableStore | None = None
     exclude_batch: str | None = None
     winners: dict = field(default_factory=dict)  # (key, doc_id, _path) of rows added
+    matches: dict[str, DataFrame] = field(default_factory=dict)  # of tables with several unique keys
 
     def outcomes(self, *more: str) -> DataFrame:
         """Per document: doc_id, path, status ('imported' or 'error'), error,
@@ -173,14 +178,40 @@ def _unique_key_failures(rows: dict[str, DataFrame], layout: Layout) -> DataFram
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def _matched_rows(t: Table, rows: DataFrame, opts: LoadOptions, stored: TableStore | None, exclude_batch: str | None) -> DataFrame:
+    """For each row of a passing file with a unique key its place ``at``, the key
+    ``matched_by`` in which a stored row is before it, and that row, ``kept``."""
+    names = [f"unique {'|'.join(k)}" for k in unique_keys(t)]
+    hashes = [F.expr(h).alias(n) for h, n in zip(unique_key_hashes(t, opts), names)]
+    place = F.struct(F.lit(1).alias("loaded"), *ORDER).alias("at")
+    keyed = rows.where("_doc_ok").select(place, F.col(t.key).alias("row_key"), *hashes)
+    if stored is not None:
+        empty = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ORDER[1:]]
+        before = F.struct(F.lit(0).alias("loaded"), F.col(t.key).alias(ORDER[0]), *empty).alias("at")
+        keyed = keyed.union(stored.read(t.name, exclude_batch).select(before, F.col(t.key).alias("row_key"), *hashes))
+    stage = Stage(rows.sparkSession)
+    found = surviving_rows(keyed.where(F.coalesce(*names).isNotNull()), names, stage).where("at.loaded = 1")
+    return stage.put(found.withColumn("matched_by", F.substring_index("matched_by", " ", -1)), "matched")
+
+
 def load(checked: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
          stored: TableStore | None = None, exclude_batch: str | None = None) -> LoadResult:
     """Plan a load of checked documents onto ``stored`` (or empty tables)."""
     limit_constraint_inference(checked.sparkSession)
-    frames = shred(checked, layout, opts)
+    matches: dict[str, DataFrame] = {}
+
+    def rekey(t: Table, rows: DataFrame) -> DataFrame:
+        """Rows of a table with several unique keys take the key of the row they join."""
+        if not opts.dedup or len(unique_keys(t)) < 2:
+            return rows
+        matches[t.name] = _matched_rows(t, rows, opts, stored, exclude_batch)
+        kept = matches[t.name].select("at.doc_id", "at._path", F.col("kept.row_key").alias("_kept"))
+        return rows.join(kept, ["doc_id", "_path"], "left").withColumn(t.key, F.coalesce("_kept", t.key)).select(*rows.columns)
+
+    frames = shred(checked, layout, opts, rekey)
     rows = {name: df.drop("_r") for name, df in frames.items()}
     key_failures = None if opts.dedup else _unique_key_failures(rows, layout)
-    result = LoadResult(layout, opts, checked, rows, {}, key_failures, stored=stored, exclude_batch=exclude_batch)
+    result = LoadResult(layout, opts, checked, rows, {}, key_failures, stored=stored, exclude_batch=exclude_batch, matches=matches)
     for t in layout.tables.values():
         result.new[t.name] = _kept(result, t, full=True)
         result.winners[t.name] = _kept(result, t, full=False)

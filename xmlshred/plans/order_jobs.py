@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xmlshred.layout import Layout
 from xmlshred.operators.audit import audit_counts, audit_trail
 from xmlshred.operators.typing import LoadOptions, present, typed
 from xmlshred.plans import views
@@ -26,14 +27,16 @@ ORDER_SCHEMAS = ["sales", "stock"]
 
 
 class OrderRun:
-    """Order files of a data folder, parsed and checked once per options."""
+    """Order files of a data folder, parsed and checked once per options; other
+    ``docs`` and another ``layout`` may take the place of the folder's."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, opts: LoadOptions = LoadOptions()):
+    def __init__(self, spark: SparkSession, data_dir: str, opts: LoadOptions = LoadOptions(),
+                 docs: DataFrame | None = None, layout: Layout | None = None):
         self.spark = spark
         self.opts = opts
-        self.layout = schema_layout(spark, f"{data_dir}/xsd_schemas.parquet", ORDER_SCHEMAS)
+        self.layout = layout or schema_layout(spark, f"{data_dir}/xsd_schemas.parquet", ORDER_SCHEMAS)
         self.stage = Stage(spark)
-        docs = spark.read.parquet(f"{data_dir}/order_docs.parquet")
+        docs = spark.read.parquet(f"{data_dir}/order_docs.parquet") if docs is None else docs
         self.checked = prepare(docs, self.layout, opts, self.stage)
 
     def load(self, stored: TableStore | None = None, exclude_batch: str | None = None) -> LoadResult:
@@ -51,15 +54,30 @@ def _run(spark, data_dir, opts: LoadOptions = LoadOptions()) -> OrderRun:
     return OrderRun(spark, data_dir, opts)
 
 
+def import_orders(run: OrderRun) -> LoadResult:
+    """Write the tables of a run; quarantine failed files with their error."""
+    store = TableStore(run.spark, run.stage.path("import"), run.layout)
+    return import_batch(run.load(store, "import"), store, "import", run.stage.path("import_out"))
+
+
 def order_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the order files: roots routed by namespace, the seven tables
     written, failed files quarantined with their error; report the rows each
     passing file added per table."""
-    run = _run(spark, data_dir)
-    store = TableStore(spark, run.stage.path("import"), run.layout)
-    res = run.load(store, "import")
-    import_batch(res, store, "import", run.stage.path("import_out"))
-    return res.rows_added()
+    return import_orders(_run(spark, data_dir)).rows_added()
+
+
+def article_register(run: OrderRun) -> DataFrame:
+    """Write order lines into a register in which several columns of a line are
+    unique, children of skipped lines below the line that was stored.
+
+    A row for each line: the key in which a stored line matched it (null if it
+    is stored itself) and the line it joins."""
+    res = import_orders(run)
+    line_pos = lambda at: F.col(f"{at}._path")[1]
+    return res.matches["SalesOrderLine"].select(
+        "at.doc_id", line_pos("at").alias("line_pos"), "matched_by",
+        F.col("kept.at.doc_id").alias("kept_doc_id"), line_pos("kept.at").alias("kept_line_pos"))
 
 
 def order_import_no_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +103,9 @@ def order_date_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     file fails its load, so the list names what senders have to correct."""
     run = _run(spark, data_dir)
     placed = run.layout.table("SalesOrder").column("Placed")
-    raw = "SalesOrder.Placed"
-    return run.checked.where("well_formed and SalesOrder is not null").where(
-        f"{present(placed, raw)} AND ({typed(placed, raw)}) IS NULL").select(
-        "doc_id", F.coalesce("SalesOrder.OrderNo", F.lit("")).alias("OrderNo"), raw)
+    orders = run.checked.select("doc_id", F.explode("SalesOrder").alias("o"))
+    return orders.where(f"{present(placed, 'o.Placed')} AND ({typed(placed, 'o.Placed')}) IS NULL").select(
+        "doc_id", F.coalesce("o.OrderNo", F.lit("")).alias("OrderNo"), "o.Placed")
 
 
 def order_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +133,8 @@ def route_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark, data_dir) -> DataFrame:
-    d = _run(spark, data_dir).checked.where("well_formed and SalesOrder is not null")
-    return d.select("doc_id", F.col("SalesOrder.Placed").alias("_placed"),
-                    F.explode("SalesOrder.SalesOrderLine").alias("l"))
+    orders = _run(spark, data_dir).checked.select("doc_id", F.explode("SalesOrder").alias("o"))
+    return orders.select("doc_id", F.col("o.Placed").alias("_placed"), F.explode("o.SalesOrderLine").alias("l"))
 
 
 def choice_discriminators(spark: SparkSession, data_dir: str) -> DataFrame:

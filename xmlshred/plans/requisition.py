@@ -53,17 +53,19 @@ def scanned_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 class RequisitionRun:
     """One run over the requisition files of a data folder: parses and checks
-    the eligible files once (staged), and plans loads over them."""
+    the eligible files once (staged), and plans loads over them.  Other ``docs``
+    and another ``layout`` may take the place of the folder's; ``how`` goes to
+    ``prepare``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, opts: LoadOptions = LoadOptions(),
-                 docs: DataFrame | None = None, stage: Stage | None = None):
+                 docs: DataFrame | None = None, stage: Stage | None = None, layout: Layout | None = None, **how):
         self.spark = spark
         self.data_dir = data_dir
         self.opts = opts
-        self.layout = requisition_layout(spark, data_dir)
+        self.layout = layout or requisition_layout(spark, data_dir)
         self.stage = stage or Stage(spark)
         src = docs if docs is not None else scanned_docs(spark, data_dir)
-        self.checked = prepare(src, self.layout, opts, self.stage)
+        self.checked = prepare(src, self.layout, opts, self.stage, **how)
 
     def load(self, stored: TableStore | None = None, exclude_batch: str | None = None,
              checked: DataFrame | None = None) -> LoadResult:

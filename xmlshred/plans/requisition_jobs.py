@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from xmlshred.functions.dates import date_valid_flag, format_date, normalize_date
 from xmlshred.functions.masking import mask_identifier, preview_item
+from xmlshred.operators.identity import identity_violations
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans import views
 from xmlshred.plans.load import import_batch, load, prepare, write_outcomes
@@ -172,7 +173,7 @@ def xml_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formedness and the declared shape's sizes per scanned file."""
     d = _run(spark, data_dir).checked
-    rekv = F.filter(F.col("DSET.DSETREKV"), lambda r: r["_declared"])
+    rekv = F.filter(F.col("DSET")[0]["DSETREKV"], lambda r: r["_declared"])
     mate = F.flatten(F.transform(rekv, lambda r: F.filter(r["DSETREKVMATE"], lambda m: m["_declared"])))
     diag = F.flatten(F.transform(mate, lambda m: F.filter(m["DSETREKVMATEDIAG"], lambda x: x["_declared"])))
     wf = F.col("well_formed")
@@ -212,8 +213,7 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes and leaves of each requisition element as columns, before
     defaults (absent is NULL)."""
     run = _run(spark, data_dir)
-    d = run.checked.where("well_formed and DSET is not null")
-    r = d.select("doc_id", F.posexplode("DSET.DSETREKV").alias("i", "r"))
+    r = run.checked.select("doc_id", F.explode("DSET").alias("d")).select("doc_id", F.explode("d.DSETREKV").alias("r"))
     return r.select("doc_id", (F.col("r._pos")).alias("rekv_pos"), *[
         F.col("r")[c].alias(c) for c in ("Inst", "Rekvnr", "TEAM", "CPRNR", "REKVDATO", "SUPPLDATO", "STAMANSV")])
 
@@ -298,6 +298,12 @@ def dedup_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("diag_rows", F.lit(0)).alias("diag_rows")))
 
 
+def constraint_report(run: RequisitionRun) -> DataFrame:
+    """Breaches of the schema's identity constraints per file and constraint,
+    in all well-formed files of a run."""
+    return identity_violations(run.checked, run.layout)
+
+
 # ----------------------------------------------------------------- views
 
 def table_view(spark: SparkSession, data_dir: str) -> DataFrame:

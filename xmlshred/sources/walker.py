@@ -2,8 +2,8 @@
 
 This is the parse step of a load.  It runs on executors through
 ``DataFrame.mapInArrow``: each task parses its documents with the standard
-library's expat-based parser and emits one row per document whose root
-struct nests one array of child structs per child table.  Everything after
+library's expat-based parser and emits one row per document with an array of
+structs for each root table, which nest one array of child structs per child table.  Everything after
 it (typing, checks, keys, deduplication, views) is Spark column expressions.
 
 Per element the walker applies the loader's reading rules:
@@ -19,7 +19,8 @@ Per element the walker applies the loader's reading rules:
   otherwise are listed in ``_nil``; unknown leaves are dropped;
 * attributes map by local name; an empty attribute stays ``''``;
 * names match ignoring case and namespace prefixes; the root is routed by
-  its (namespace, local name).
+  its (namespace, local name).  A root without a table is an envelope: it is
+  recorded as skipped, and the roots in it are read as if each were a document's.
 
 A document that is not well-formed gets ``well_formed = false`` and an error
 message that holds no content.  A document type declaration is read, but
@@ -79,7 +80,7 @@ def parsed_schema(layout: Layout, carry: T.StructType) -> T.StructType:
         T.StructField("skipped", T.ArrayType(SKIP_STRUCT)),
     ]
     for root in dict.fromkeys(layout.roots.values()):
-        fields.append(T.StructField(root, table_struct(layout, root)))
+        fields.append(T.StructField(root, T.ArrayType(table_struct(layout, root))))
     return T.StructType(fields)
 
 
@@ -124,26 +125,44 @@ class _DocWalker:
         out["well_formed"] = True
         ns, name = _local(root.tag)
         out["root_ns"], out["root_name"] = ns, name
-        table = self.route(ns, name)
-        out["root_table"] = table
-        if table is None:
+        self.unknown = self.reattached = self.count = 0
+        self.skipped = []
+        for elem, table in self.roots_in(root):
+            rows = out.setdefault(table, [])
+            rows.append(self.root_row(elem, table, len(rows) + 1))
+            out["root_table"] = out["root_table"] or table
+        if out["root_table"] is None:
             out["error"] = f"root element {name} has no table"
             return out
-        self.unknown = 0
-        self.reattached = 0
-        self.skipped = []
-        self.count = 0
-        out[table] = self.row(root, table, 1, False, True, [])
-        value = self.tables[table]["value"]
-        if value and root.text and not root.text.isspace():
-            out[table][value] = root.text
-        elif value and root.get(XSI_NIL) in ("true", "1"):
-            out[table]["_nil"] = [value]
         out["unknown_elements"] = self.unknown
         out["reattached"] = self.reattached
         out["skipped"] = self.skipped
         return out
 
+    def roots_in(self, root):
+        """The outermost elements with a root table, in document order."""
+        inside = [iter([root])]
+        while inside:
+            elem = next(inside[-1], None)
+            if elem is None:
+                inside.pop()
+                continue
+            table = self.route(*_local(elem.tag)) if isinstance(elem.tag, str) else None
+            if table is not None:
+                yield elem, table
+            elif len(elem):
+                self.unknown += 1
+                self.skipped.append({"element": _local(elem.tag)[1], "table": None, "path": []})
+                inside.append(iter(elem))
+
+    def root_row(self, elem, table, pos):
+        row, value = self.row(elem, table, pos, False, True, []), self.tables[table]["value"]
+        if value and elem.text and not elem.text.isspace():
+            row[value] = elem.text
+        elif value and elem.get(XSI_NIL) in ("true", "1"):
+            row["_nil"] = [value]
+        return row
+
     def row(self, elem, table, pos, wrapped, declared, path):
         spec = self.tables[table]
         self.count += 1

@@ -42,10 +42,10 @@ def _hash(parts: list[tuple[str, str]]) -> str:
     return f"sha2(to_json(named_struct({body})), 256)"
 
 
-def _dedup_value(name: str, is_string: bool, opts: LoadOptions) -> str:
+def _dedup_value(name: str, is_string: bool, opts: LoadOptions, of: str = "") -> str:
     if opts.fold_case and is_string:
-        return f"lower(rtrim({q(name)}))"
-    return q(name)
+        return f"lower(rtrim({of}{q(name)}))"
+    return of + q(name)
 
 
 def unique_keys(t: Table) -> list[tuple[str, ...]]:
@@ -55,19 +55,20 @@ def unique_keys(t: Table) -> list[tuple[str, ...]]:
     return keys
 
 
-def unique_key_hashes(t: Table, opts: LoadOptions) -> list[str]:
+def unique_key_hashes(t: Table, opts: LoadOptions, of: str = "") -> list[str]:
     """For each unique key an expression for its hash, NULL unless it is fully supplied."""
     hashes = []
     for k in unique_keys(t):
-        supplied = " AND ".join(f"{q(n)} IS NOT NULL" for n in k)
+        supplied = " AND ".join(f"{of}{q(n)} IS NOT NULL" for n in k)
         h = _hash([("t", lit(t.name)), ("k", lit("|".join(k)))]
-                  + [(n, _dedup_value(n, t.column(n).is_string, opts)) for n in k])
+                  + [(n, _dedup_value(n, t.column(n).is_string, opts, of)) for n in k])
         hashes.append(f"CASE WHEN {supplied} THEN {h} END")
     return hashes
 
 
-def row_key(t: Table, opts: LoadOptions, has_parent: bool) -> str:
-    """Key expression over the row's already computed value columns."""
+def row_key(t: Table, opts: LoadOptions, has_parent: bool, of: str = "") -> str:
+    """Key expression over the row's already computed value columns, which may
+    be fields ``of`` a struct."""
     if not opts.dedup:
         return (f"sha2(concat_ws('/', {lit(t.name)}, {lit(opts.load_id)}, CAST(doc_id AS STRING), "
                 f"array_join(_path, '.')), 256)")
@@ -77,9 +78,9 @@ def row_key(t: Table, opts: LoadOptions, has_parent: bool) -> str:
         parts = [("t", lit(t.name))]
         if has_parent:
             parts.append(("p", "_parent_key"))
-        parts += [(c.name, _dedup_value(c.name, c.is_string, opts)) for c in t.columns]
+        parts += [(c.name, _dedup_value(c.name, c.is_string, opts, of)) for c in t.columns]
         full = _hash(parts)
-    branches = unique_key_hashes(t, opts)
+    branches = unique_key_hashes(t, opts, of)
     return f"coalesce({', '.join(branches + [full])})" if branches else full
 
 
@@ -120,6 +121,45 @@ def shred(parsed: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
     return frames
 
 
-def table_rows(frames: dict[str, DataFrame], name: str) -> DataFrame:
-    """A table's rows without the nested struct of its descendants."""
-    return frames[name].drop("_r")
+def element_keys(parsed: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions()) -> DataFrame:
+    """``table_name``, ``row_key`` and ``root_key`` of every element of every
+    table, with its document and position, in one pass over the documents.
+
+    Each step explodes one level of all tables at once: an element gives a row
+    for itself and one for each child, which computes its key from its parent's."""
+    meta = [*META, "_content_sha"]
+    level = [t for t in layout.tables.values() if t.parent is None]
+    types = {t.name: parsed.schema[t.name].dataType.elementType for t in level}
+    arrays = {t.name: F.col(t.name) for t in level}
+    no_text = F.lit(None).cast("string")
+    rows = parsed.withColumns({"table_name": no_text, "row_key": no_text, "root_key": no_text, "_path": F.array().cast("array<int>")})
+    done = ["table_name", "row_key", "root_key", "_path"]
+    while level:
+        def element(name: str | None, of: F.Column | None = None) -> F.Column:
+            return F.struct(F.lit(name).cast("string").alias("table"), *[
+                (of if t.name == name else F.lit(None).cast(types[t.name])).alias(t.name) for t in level])
+
+        def elements(t: Table) -> F.Column:
+            return F.coalesce(F.transform(arrays[t.name], lambda x: element(t.name, x)), nothing)
+
+        itself = F.array(element(None))
+        nothing = F.filter(itself, lambda e: F.lit(False))
+        opened = rows.select(*meta, *done, F.explode(F.concat(itself if level[0].parent else nothing, *map(elements, level))).alias("e"))
+        position = F.coalesce(*[F.col("e")[t.name]["_pos"] for t in level])
+        values = {t.name: F.struct(*[F.expr(value(c, f"e.{q(t.name)}", t, opts)).alias(c.name) for c in t.columns]) for t in level if t.columns}
+        typed = opened.select(
+            *meta, "table_name", F.col("row_key").alias("_parent_key"), "root_key", "e",
+            F.when(position.isNull(), F.col("_path")).otherwise(F.concat("_path", F.array(position))).alias("_path"),
+            *[F.when(F.col("e.table") == n, v).alias(f"_v_{n}") for n, v in values.items()])
+        key = F.col("_parent_key")
+        for t in level:
+            key = F.when(F.col("e.table") == t.name, F.expr(row_key(t, opts, t.parent is not None, f"{q(f'_v_{t.name}')}."))).otherwise(key)
+        rows = typed.select(
+            *meta, F.coalesce("e.table", "table_name").alias("table_name"), key.alias("row_key"), "root_key", "_path",
+            *[F.col("e")[t.name].alias(t.name) for t in level])
+        if level[0].parent is None:
+            rows = rows.withColumn("root_key", F.col("row_key"))
+        arrays = {c: F.col(t.name)[c] for t in level for c in t.children.values()}
+        types = {c: types[t.name][c].dataType.elementType for t in level for c in t.children.values()}
+        level = [layout.tables[c] for c in arrays]
+    return rows.select(*META, *done)

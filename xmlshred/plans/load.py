@@ -7,11 +7,14 @@
   or one that is not well-formed, fails whole.  This needs no shuffle.
 * **Rejection** keeps only rows of passing files, so a rejected file never
   supplies a surviving row.
-* **Deduplication** is one ``groupBy`` on the row key with ``min_by`` over
-  (lower-cased path, document, position): the first row wins.  Partial
+* **Deduplication** is one ``groupBy`` over the keys of all tables, read in one
+  pass: the first row by (lower-cased path, document, position) wins.  Partial
   aggregation collapses repeated keys before the shuffle, so a key held by
-  a third of all rows costs one row per map task.
-* **Stored rows** are skipped with one anti join on the key.
+  a third of all rows costs one row per map task.  The winners are written once;
+  tables, counts, events and the audit take their rows from them.
+* **Stored rows** are skipped by key.  A root without values is known by its
+  document's text, and a text is stored whole or not at all, so everything below
+  such a root is looked up by the root's key alone.
 * With deduplication off, every element of a passing file is a row, and a
   file fails when it repeats a unique key or holds one an earlier passing
   file holds.
@@ -22,13 +25,13 @@ Files are ordered by lower-cased path, then by element position.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xmlshred.layout import Layout, Table
-from xmlshred.operators.shred import shred, unique_key_hashes, unique_keys
+from xmlshred.operators.shred import element_keys, shred, unique_key_hashes, unique_keys
 from xmlshred.operators.typing import VIOLATION_SQL, LoadOptions, nested_violations, q
 from xmlshred.operators.unique_keys import surviving_rows
 from xmlshred.session import Stage, spread
@@ -96,11 +99,11 @@ class LoadResult:
     opts: LoadOptions
     documents: DataFrame  # checked documents (one row per document)
     rows: dict[str, DataFrame]  # every element row, before rejection and dedup
-    new: dict[str, DataFrame]  # rows this load adds, with the winning doc_id
     key_failures: DataFrame | None = None  # documents failing unique keys (dedup off)
     stored: TableStore | None = None
     exclude_batch: str | None = None
-    winners: dict = field(default_factory=dict)  # (key, doc_id, _path) of rows added
+    added: DataFrame | None = None  # (table_name, row_key, doc_id, _path, _file_order) of rows added
+    staged: bool = False
     matches: dict[str, DataFrame] = field(default_factory=dict)  # of tables with several unique keys
 
     def outcomes(self, *more: str) -> DataFrame:
@@ -124,10 +127,28 @@ class LoadResult:
 
     def rows_added(self) -> DataFrame:
         """(doc_id, table_name, rows_added) for rows_added > 0."""
-        parts = [self.winners[t].groupBy("doc_id").agg(F.count("*").alias("rows_added"))
-                 .select("doc_id", F.lit(t).alias("table_name"), "rows_added")
-                 for t in self.layout.tables]
-        return reduce(DataFrame.unionByName, parts)
+        return self.added.groupBy("doc_id", "table_name").agg(F.count(F.lit(1)).alias("rows_added"))
+
+    def stage_added(self) -> None:
+        """Write which rows this load adds, once, for all that ask for it."""
+        if not self.staged:
+            self.added, self.staged = Stage(self.documents.sparkSession).put(self.added, "added"), True
+
+    @cached_property
+    def winners(self) -> dict[str, DataFrame]:
+        """Per table the key and position of each row that this load adds."""
+        self.stage_added()
+        return {t.name: self.added.where(F.col("table_name") == t.name).drop("table_name").withColumnRenamed("row_key", t.key)
+                for t in self.layout.tables.values()}
+
+    @cached_property
+    def new(self) -> dict[str, DataFrame]:
+        """Per table the rows that this load adds, with their position."""
+        columns = lambda t: [*t.model_columns, "doc_id", "_path", "_file_order"]
+        if not self.opts.dedup:
+            return {t.name: self.passing(t.name).select(*columns(t)) for t in self.layout.tables.values()}
+        return {t.name: self.passing(t.name).join(self.winners[t.name].select(t.key, "doc_id", "_path"), [t.key, "doc_id", "_path"], "left_semi")
+                .select(*columns(t)) for t in self.layout.tables.values()}
 
     def element_rows(self) -> DataFrame:
         """(doc_id, table_name, element_rows) for every parsed element."""
@@ -136,16 +157,6 @@ class LoadResult:
                  for t in self.layout.tables]
         return reduce(DataFrame.unionByName, parts)
 
-    def stage_winners(self, stage: Stage) -> None:
-        """Write which rows this load adds, once, for all counts, events and
-        audits that ask for it."""
-        keys = {t.name: t.key for t in self.layout.tables.values()}
-        parts = [self.winners[name].select(F.lit(name).alias("table_name"), F.col(key).alias("_key"), *ORDER)
-                 for name, key in keys.items()]
-        staged = stage.put(reduce(DataFrame.unionByName, parts), "winners")
-        self.winners = {name: staged.where(F.col("table_name") == name).drop("table_name").withColumnRenamed("_key", key)
-                        for name, key in keys.items()}
-
     def _of_passing(self, df: DataFrame) -> DataFrame:
         df = df.where("_doc_ok")
         return df if self.key_failures is None else df.join(self.key_failures, "doc_id", "left_anti")
@@ -211,32 +222,40 @@ def load(checked: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
     frames = shred(checked, layout, opts, rekey)
     rows = {name: df.drop("_r") for name, df in frames.items()}
     key_failures = None if opts.dedup else _unique_key_failures(rows, layout)
-    result = LoadResult(layout, opts, checked, rows, {}, key_failures, stored=stored, exclude_batch=exclude_batch, matches=matches)
-    for t in layout.tables.values():
-        result.new[t.name] = _kept(result, t, full=True)
-        result.winners[t.name] = _kept(result, t, full=False)
+    result = LoadResult(layout, opts, checked, rows, key_failures, stored=stored, exclude_batch=exclude_batch, matches=matches)
+    if matches or not opts.dedup:  # keys that a document alone does not give
+        keys = reduce(DataFrame.unionByName, [
+            df.select(F.lit(t).alias("table_name"), F.col(layout.tables[t].key).alias("row_key"), F.lit(None).cast("string").alias("root_key"), "_doc_ok", *ORDER)
+            for t, df in rows.items()])
+    else:
+        keys = element_keys(checked, layout, opts)
+    result.added = _first_rows(result, keys)
     return result
 
 
-def _kept(result: "LoadResult", t, full: bool) -> DataFrame:
-    """Rows this load adds to table ``t``.
+def _looked_up_by_root(layout: Layout, t: Table) -> bool:
+    """Whether the rows of ``t`` lie below a root without values and have no
+    unique key on the way, so that they are stored if their root is."""
+    way = [t, *layout.ancestors(t.name)]
+    return not way[-1].columns and not any(unique_keys(x) for x in way)
+
 
-    ``full``: the model columns of the first row per key, with its doc_id and
-    position; otherwise only (key, doc_id, _path, _file_order), a much
-    narrower shuffle for counts and audits.  Rows with an equal full-row key
-    have equal values, so only the winning position needs ``min_by``."""
-    passing = result.passing(t.name)
-    meta = ["doc_id", "_path", "_file_order"]
-    cols = ([c for c in t.model_columns if c != t.key] if full else []) + meta
-    if result.opts.dedup:
-        row = ", ".join(q(c) for c in cols)
-        kept = (passing.groupBy(t.key)
-                .agg(F.expr(f"min_by(struct({row}), struct({', '.join(ORDER)}))").alias("_w"))
-                .select(t.key, "_w.*"))
-        if result.stored is not None:
-            kept = kept.join(result.stored.keys(t.name, result.exclude_batch), t.key, "left_anti")
-        return kept
-    return passing.select(t.key, *cols)
+def _first_rows(result: LoadResult, keys: DataFrame) -> DataFrame:
+    """Which of the elements in ``keys`` the load adds."""
+    passing = result._of_passing(keys)
+    if not result.opts.dedup:
+        return passing.select("table_name", "row_key", *ORDER)
+    first = passing.groupBy("table_name", "row_key").agg(F.min(F.struct(*ORDER)).alias("_w"), F.min("root_key").alias("root_key"))
+    first = first.select("table_name", "row_key", "root_key", "_w.*")
+    stored, layout = result.stored, result.layout
+    if stored is not None and stored.has_batches(result.exclude_batch):
+        by_root = {t.name for t in layout.tables.values() if not result.matches and _looked_up_by_root(layout, t)}
+        tables = [t for t in layout.tables.values() if t.parent is None or t.name not in by_root]
+        known = reduce(DataFrame.union, [stored.keys(t.name, result.exclude_batch).select(F.lit(t.name).alias("_t"), F.col(t.key).alias("_k")) for t in tables])
+        root = F.coalesce(*[F.when(F.col("table_name") == n, [n, *[a.name for a in layout.ancestors(n)]][-1]) for n in by_root]) if by_root else F.lit(None)
+        table, key = F.coalesce(root, "table_name"), F.when(root.isNotNull(), F.col("root_key")).otherwise(F.col("row_key"))
+        first = first.withColumns({"_t": table, "_k": key}).join(known, ["_t", "_k"], "left_anti")
+    return first.select("table_name", "row_key", *ORDER)
 
 
 def load_docs(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
@@ -266,7 +285,7 @@ def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root:
     from xmlshred.operators import audit
 
     spark = result.documents.sparkSession
-    result.stage_winners(Stage(spark))
+    result.stage_added()
     store.append(batch_id, result.tables())
     write_outcomes(result, f"{out_root}/outcomes/batch_id={batch_id}")
     audit.write_audit_csv(audit.audit_trail(result), f"{out_root}/audit/batch_id={batch_id}")

@@ -57,6 +57,10 @@ class TableStore:
             commits = commits.where(F.col("batch_id") != exclude_batch)
         return commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
 
+    def has_batches(self, exclude_batch: str | None = None) -> bool:
+        attempts = self._attempts(exclude_batch)
+        return attempts is not None and not attempts.isEmpty()
+
     def read(self, table: str, exclude_batch: str | None = None, with_batch: bool = False) -> DataFrame:
         t = self.layout.table(table)
         schema = model_schema(t)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xmlshred.operators import audit, ledger as L
 from xmlshred.operators.typing import LoadOptions
-from xmlshred.plans.load import load, prepare, write_outcomes
+from xmlshred.plans.load import import_batch, load, prepare
 from xmlshred.plans.requisition import requisition_layout
 from xmlshred.session import Stage
 from xmlshred.sources.store import TableStore, VersionedTable
@@ -117,32 +117,63 @@ def ledger_after_replay(spark: SparkSession, data_dir: str, ledger_dir: str | No
     return L.effective_entries(_replay(spark, data_dir, ledger_dir)[1]).drop("entry_id", "entries")
 
 
-def _load_pending(spark, data_dir, store: VersionedTable, ledger: DataFrame, out_dir: str | None) -> DataFrame:
-    """Copy and load the pending files: rows go to the requisition tables
-    ``tables`` below ``out_dir``, outcomes and copy events beside them, and the
-    ledger records each copy with the status of its load."""
-    listings = _t(spark, data_dir, "remote_listings")
+def _load_copies(spark, data_dir, copies: DataFrame, order: Column, out_dir: str | None) -> DataFrame:
+    """Load copied remote files in the order of the string ``order``.
+
+    A copy's content is that of the file of its name, ignoring case; the first
+    in lower-cased path order of several.  Below ``out_dir``, rows go to the
+    requisition tables ``tables``, files to their outcome's area, and copy,
+    success and failure events to ``events``.  Returns ``copies`` with the local
+    ``path``, the ledger ``status`` and ``total_rows``, null for a failure."""
     stage = Stage(spark)
-    pending = stage.put(L.pending_files(listings, ledger), "pending")
     name = F.lower("file_name").alias("_ln")
-    docs = _t(spark, data_dir, "xml_docs").select(name, "path", "xml").join(pending.select(name), "_ln", "left_semi")
+    docs = _t(spark, data_dir, "xml_docs").select(name, "path", "xml").join(copies.select(name).distinct(), "_ln", "left_semi")
     content = docs.groupBy("_ln").agg(F.min_by("xml", F.lower("path")).alias("xml"))
-    copies = pending.withColumn("_ln", F.lower("file_name")).join(content, "_ln", "left").select(
-        F.xxhash64("source_path").alias("doc_id"), F.concat(F.lit(LANDING_DIR + "/"), F.col("file_name")).alias("path"),
-        "source_path", "file_name", "length", "mtime", "xml")
-    layout, out = requisition_layout(spark, data_dir), out_dir or stage.path("landing")
-    batch, tables = uuid.uuid4().hex, TableStore(spark, f"{out}/tables", layout)
-    res = load(prepare(copies, layout, LoadOptions(), stage), layout, stored=tables, exclude_batch=batch)
-    tables.append(batch, res.tables())
-    write_outcomes(res, f"{out}/outcomes/batch_id={batch}")
-    pending.select(
+    local = F.concat(F.lit(LANDING_DIR + "/"), F.col("file_name")).alias("path")
+    files = copies.withColumn("_ln", F.lower("file_name")).join(content, "_ln", "left").select(order.alias("doc_id"), local, *copies.columns, "xml")
+    layout, out, batch = requisition_layout(spark, data_dir), out_dir or stage.path("landing"), uuid.uuid4().hex
+    tables = TableStore(spark, f"{out}/tables", layout)
+    copies.select(
         F.current_timestamp().alias("ts"), F.lit("remote-copy").alias("type"), F.col("source_path").alias("source"),
-        F.concat(F.lit(LANDING_DIR + "/"), F.col("file_name")).alias("dest")).write.mode("append").json(f"{out}/events")
-    status = F.when(F.col("status") == "imported", L.IMPORTED).otherwise(L.FAILED).cast("int")
-    outcomes = stage.put(res.outcomes("source_path").withColumn("status", status), "outcomes")
-    copied = L.upsert_copied(L.adopt_name_only(ledger, listings), pending, LANDING_DIR)
-    store.write(L.mark_paths(copied, outcomes.groupBy(F.lower("path").alias("_lp")).agg(F.max("status").alias("_status"))))
-    return outcomes.select("source_path", "file_name", "length", "mtime", "status")
+        local.alias("dest")).write.json(f"{out}/events/batch_id={batch}-copies")
+    checked = prepare(files, layout, LoadOptions(), stage, order=F.col("doc_id"))
+    res = import_batch(load(checked, layout, stored=tables, exclude_batch=batch), tables, batch, out)
+    added = res.rows_added().groupBy("doc_id").agg(F.sum("rows_added").alias("n"))
+    passed = F.col("status") == "imported"
+    outcomes = res.outcomes(*[c for c in copies.columns if c not in ("file_name", "mtime", "length")]).join(added, "doc_id", "left")
+    return stage.put(outcomes.select(
+        "path", *copies.columns, F.when(passed, L.IMPORTED).otherwise(L.FAILED).cast("int").alias("status"),
+        F.when(passed, F.coalesce("n", F.lit(0))).alias("total_rows"), F.col("doc_id").alias("_order")), "outcomes")
+
+
+def _mark_loaded(store: VersionedTable, ledger: DataFrame, loaded: DataFrame) -> None:
+    """Write the ledger with the status of the last load of each local path."""
+    last = loaded.groupBy(F.lower("path").alias("_lp")).agg(F.max_by("status", "_order").alias("_status"))
+    store.write(L.mark_paths(ledger, last))
+
+
+def _load_pending(spark, data_dir, store: VersionedTable, ledger: DataFrame, out_dir: str | None) -> DataFrame:
+    """Copy and load the pending files in name order; the ledger records each
+    copy with the status of its load."""
+    listings = _t(spark, data_dir, "remote_listings")
+    pending = Stage(spark).put(L.pending_files(listings, ledger), "pending")
+    loaded = _load_copies(spark, data_dir, pending, F.concat_ws(" ", F.lower("file_name"), F.lower("source_path")), out_dir)
+    _mark_loaded(store, L.upsert_copied(L.adopt_name_only(ledger, listings), pending, LANDING_DIR), loaded)
+    return loaded.select("source_path", "file_name", "length", "mtime", "status")
+
+
+def remote_import(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Run the remote service over all polls: each stable, pending file is copied
+    and loaded at once, onto the rows of the copies before it.
+
+    All copies are loaded in one plan.  The first copy with a row gets it, by
+    poll and path, so each has the rows that it would have added at its time."""
+    copies, ledger = _replay(spark, data_dir, ledger_dir)
+    order = F.concat_ws(" ", F.lpad(F.col("poll_id").cast("string"), 20, "0"), "source_path")
+    loaded = _load_copies(spark, data_dir, copies.drop("_source_path"), order, out_dir)
+    _mark_loaded(_ledger(spark, data_dir, ledger_dir)[0], ledger, loaded)
+    kind = F.when(F.col("status") == L.IMPORTED, "file-success").otherwise("file-failure")
+    return loaded.select("source_path", "poll_id", kind.alias("type"), "total_rows")
 
 
 def service_catch_up(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, out_dir: str | None = None) -> DataFrame:

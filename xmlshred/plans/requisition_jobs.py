@@ -8,6 +8,7 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,16 @@ from pyspark.sql import types as T
 
 from xmlshred.functions.dates import date_valid_flag, format_date, normalize_date
 from xmlshred.functions.masking import mask_identifier, preview_item
+from xmlshred.layout import Layout
 from xmlshred.operators.identity import identity_violations
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans import views
 from xmlshred.plans.load import import_batch, load, prepare, write_outcomes
 from xmlshred.plans.requisition import (
     DATE_COLUMNS, REQUISITION_TABLE, ROOT_TABLE, RequisitionRun, requisition_layout, scanned_docs)
+from xmlshred.session import Stage
+from xmlshred.sources.files import move_files, read_folder
+from xmlshred.sources.store import TableStore
 
 # The flat diagnosis-code view of the requisition schema.
 CODE_VIEW = views.CodeViewSpec(
@@ -64,6 +69,30 @@ def requisition_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.rows_added()
 
 
+def import_folder(spark: SparkSession, folder: str, imported: str, failed: str, layout: Layout,
+                  tables: TableStore, out_dir: str) -> DataFrame:
+    """Load the requisition files in ``folder``/<sender>/ onto ``tables`` and
+    move each to the same place below ``imported`` or ``failed``.
+
+    Files move once their rows are committed.  If the job stops in between, the
+    next one finds the rows stored, adds none and moves the files.  Files are the
+    same document if their texts are, whatever their encoding.
+
+    Returns ``path`` (below the folder), ``area`` ('imported' or 'error') and
+    ``total_rows``, the rows that the file added; null for a failed one."""
+    stage, batch = Stage(spark), uuid.uuid4().hex
+    text = F.regexp_replace("xml", r"\A\x{FEFF}?(<\?xml[^>]*\?>)?", "")
+    checked = prepare(read_folder(spark, folder), layout, LoadOptions(), stage, content=text)
+    res = import_batch(load(checked, layout, stored=tables, exclude_batch=batch), tables, batch, out_dir)
+    added = res.rows_added().groupBy("doc_id").agg(F.sum("rows_added").alias("n"))
+    passed = F.col("status") == "imported"
+    outcomes = stage.put(res.outcomes().join(added, "doc_id", "left").select(
+        "path", F.when(passed, "imported").otherwise("error").alias("area"), F.when(passed, F.coalesce("n", F.lit(0))).alias("total_rows")), "areas")
+    areas = {"imported": imported, "error": failed}
+    move_files(spark, ((f"{folder}/{r.path}", f"{areas[r.area]}/{r.path}") for r in outcomes.toLocalIterator()))
+    return outcomes
+
+
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a load onto empty tables would add per file and table; the
     plan ends in counts and writes nothing, so no parsed document stays on disk."""

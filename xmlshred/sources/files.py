@@ -2,18 +2,26 @@
 
 A load takes a DataFrame of documents ``(doc_id, path, file_name, length,
 mtime, xml)``.  It can come from a folder (``binaryFile``, metadata and
-content read with a given schema, not recursive) or from a table that
+content read with a given schema) or from a table that
 already holds documents.  Only names ending in ``.xml`` (any case) are
 documents; ``.xml.part``, ``.xml~`` and the like are not.
 """
 
 from __future__ import annotations
 
+import codecs
+import re
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 XML_NAME = r"(?i)\.xml$"
+DECLARED_ENCODING = re.compile(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)""")
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -40,25 +48,64 @@ def file_name_of(path_col) -> F.Column:
     return F.element_at(F.split(path_col, "/"), -1)
 
 
-def decode_text(content) -> F.Column:
-    """Bytes to text by byte-order mark: UTF-16 when it starts with one,
-    UTF-8 otherwise (the UTF-8 mark is kept and ignored by the parser)."""
-    head = F.hex(F.substring(content, 1, 2))
-    return F.when(head.isin("FFFE", "FEFF"), F.decode(content, "UTF-16")).otherwise(F.decode(content, "UTF-8"))
+def document_text(content: bytes) -> str | None:
+    """The text of a document by its byte-order mark or else the encoding that
+    its XML declaration names, UTF-8 without either; None if it cannot be read."""
+    declared = DECLARED_ENCODING.match(content[:400])
+    if content[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        encoding = "utf-16"
+    elif content[:3] == codecs.BOM_UTF8 or not declared:
+        encoding = "utf-8-sig"
+    else:
+        encoding = declared[1].decode()
+    try:
+        return content.decode(encoding)
+    except (LookupError, UnicodeDecodeError):
+        return None
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents of one folder (not its sub-folders) as a docs DataFrame.
-
-    The document id is a stable hash of the path."""
-    raw = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-           .option("recursiveFileLookup", "false")
-           .load(folder))
-    return scan_files(raw.select(
-        F.xxhash64("path").alias("doc_id"), "path",
-        file_name_of(F.col("path")).alias("file_name"), "length",
-        F.col("modificationTime").cast(T.TimestampNTZType()).alias("mtime"),
-        decode_text(F.col("content")).alias("xml")))
+    """Documents directly in the sub-folders of ``folder``, one for each sender,
+    whatever their encoding.
+
+    ``path`` is relative to ``folder`` and names the document: ``doc_id`` is its
+    hash.  Contents are read and decoded on the executors."""
+    root = folder.rstrip("/").split(":", 1)[-1]
+    relative = F.expr("substring(path, locate(:root, path) + length(:root))".replace(":root", "'" + root.replace("'", "\\'") + "/'"))
+    raw = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.[xX][mM][lL]")
+           .option("recursiveFileLookup", "true").load(folder).withColumn("path", relative))
+    files = raw.where(F.size(F.split("path", "/")) == 2).select(
+        F.xxhash64("path").alias("doc_id"), "path", file_name_of(F.col("path")).alias("file_name"), "length",
+        F.col("modificationTime").cast(T.TimestampNTZType()).alias("mtime"), "content")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [document_text(c) for c in batch.column("content").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=DOCS_SCHEMA.names)
+
+    return files.mapInArrow(decode, DOCS_SCHEMA)
+
+
+def move_files(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename each file (from, to).  A file that was moved before is left alone,
+    so the step can be repeated after a failure.  Renaming copies no content;
+    it runs on the Spark driver, some files at a time."""
+    context = spark.sparkContext
+    path, conf = context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+    def move(names: tuple[str, str]) -> None:
+        source, target = map(path, names)
+        fs = source.getFileSystem(conf)
+        if not fs.exists(source) and fs.exists(target):
+            return
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"{names[0]} could not be moved to {names[1]}")
+
+    moves = iter(moves)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        while some := list(islice(moves, 1000)):
+            list(pool.map(move, some))
 
 
 def scan_files(docs: DataFrame) -> DataFrame:

@@ -145,21 +145,17 @@ def test_quality_counts_and_verdicts(docs, nothing):
     assert quality_rules(nothing).isEmpty()
 
 
-def test_shared_lines_go_and_copied_texts_stay(spark):
+def test_lines_go_by_the_different_texts_that_hold_them(spark):
     say = lambda n: " ".join(some.choice(PROSE) + some.choice("abcdefgh") for _ in range(n))
-    notice, long_notice, other, login = say(14), say(40), say(38), say(12)
-    article, line = [say(25) for _ in range(6)], say(120)
-    change = lambda text: " ".join(say(1) if some.random() < 0.03 else w for w in text.split())
+    notices = [say(n) for n in (30, 31, 100, 200)]
+    article, rare = [say(25) for _ in range(6)], say(30)
     hosts = {  # texts of each host, the lines that must go, and how many documents must stay
-        "two long notices": ([[long_notice, say(12), other] for _ in range(60)], {long_notice, other}, 60),
-        "long and short": ([[long_notice, say(12), notice] for _ in range(60)], {long_notice, notice}, 60),
-        "mostly notice only": ([[long_notice]] * 60 + [[long_notice, say(50)] for _ in range(40)], {long_notice}, 40),
-        "login prompts": ([[login]] * 60, {login}, 0),
-        "exact copies": ([article] * 60, set(), 60),
-        "copies of one line": ([[line]] * 60, set(), 60),
-        "edited copies": ([[change(x) for x in article] for _ in range(150)], set(), 150),
-        "copies with another end": ([[*article, say(6)] for _ in range(60)], set(), 60),
-        "copies beside articles": ([[*article, notice]] * 90 + [[notice, say(50)] for _ in range(30)], {notice}, 120)}
+        **{f"{len(x.split())} words beside 12": ([[x, say(12)] for _ in range(60)], {x}, 60) for x in notices},
+        **{f"{len(x.split())} words beside 3": ([[x, say(3)] for _ in range(60)], {x}, 0) for x in notices},
+        **{f"copies of {len(x.split())} words": ([[x]] * 60, set(), 60) for x in notices},
+        "copies of an article": ([article] * 60, set(), 60),
+        "copies beside other texts": ([article] * 60 + [[article[0], say(50)] for _ in range(30)], {article[0]}, 90),
+        "a line at the limit": ([[rare, say(12)] for _ in range(20)], set(), 20)}
     rows = [(host, "\n".join(x)) for host, (texts, _, _) in hosts.items() for x in texts]
     table = spark.createDataFrame([(k, t, h) for k, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
     kept = defaultdict(list)
@@ -214,6 +210,12 @@ def test_chat_turns_survive_formatting(spark):
     assert (got[2].n_turns, got[2].loss_chars, got[2].valid) == (2, 0, False) and got[2].turns_sha256 == digest("assistant\n\n\nx\n")
 
 
+def test_a_very_long_turn_survives_formatting(spark):
+    turns = spark.range(1).selectExpr("1L AS conv_id", "0L AS turn", "'assistant' AS role", "repeat('a <b> \\\\ c ', 4000000) AS text")
+    r = conversation_digests(format_turns(turns)).first()
+    assert r.loss_chars == 4_000_000 * 10 and r.n_turns == 1
+
+
 def test_pages_lose_what_is_not_the_article():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header><p>Site name and slogan.</p></header>
       <nav><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></nav><div class="cookie-notice"><p>We use cookies. Accept them all.</p></div>

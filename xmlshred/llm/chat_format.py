@@ -35,7 +35,7 @@ class ChatTemplate:
         START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)})
 
     def turn_pattern(self) -> re.Pattern:
-        plain = r"((?:[^\\<>]|\\.)*)"
+        plain = r"([^\\<>]*+(?:\\.[^\\<>]*+)*+)"  # possessive: a long text needs no memory for ways back
         return re.compile(re.escape(self.head) + plain + re.escape(self.head_end) + plain + re.escape(self.tail), re.S)
 
 

@@ -155,6 +155,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *more: Column) ->
 def drop_unknown_language(docs: DataFrame, model: LanguageModel, least_fit: float = 0.2) -> DataFrame:
     """``docs`` without rows that the known languages, alone or mixed, explain
     with a fit below ``least_fit``."""
-    body = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
-    kept = identify_languages(docs, model, body).where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= least_fit))
-    return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = [infer_languages(model, t) for t in texts(batch, "text")]
+            yield batch.filter(pa.array([bool(known) and fit >= least_fit for known, fit in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -5,13 +5,10 @@ document that holds it.  The operator hashes each normalised line, counts the
 different documents of a host that hold it, removes lines above the limit and
 rejects documents of which too little is left.
 
-Copies of one document must not turn its own lines into boilerplate: removing
-copies is the work of deduplication, and a rule that rejects all of them would
-lose the text.  So a line above the limit is removed only if the documents that
-hold it also differ.  What tells a document from others is its *own* text: the
-lines that are not above the limit themselves, nor edited forms of lines that
-are.  A copied document has next to none.  A text that is no longer than a
-notice has nothing to protect, so each document that consists of it counts.
+Exact copies of a text count as one document, or a page that was fetched many
+times would lose its own lines.  That is the only exception: whatever the length
+of a line or of its documents, it goes if more than the limit of different texts
+of the host hold it.
 
 Everything here is Spark SQL.  Lines are reduced to 64-bit hashes before they
 are shuffled and are counted in part before the shuffle, so a line that a third
@@ -28,7 +25,6 @@ from .text_sql import WHITE_SPACE, packed, window_hashes, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-LEAST_OWN = 0.1  # of the words of a document that counts as different from others
 
 
 def _lines(text: Column) -> Column:
@@ -83,62 +79,32 @@ def text_statistics(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def _line_facts(text: Column) -> Column:
-    """For each line its hash ``h``, its number of words ``n`` and ``runs``: the
-    hashes of two runs of words at either end, of which an edited line keeps some."""
-    def runs(w: Column) -> Column:
-        r = F.least(F.lit(WINDOW), F.floor(F.size(w) / 2).cast("int"))
-        return F.when(F.size(w) >= 6, F.array(*[
-            F.xxhash64(F.slice(w, at, r)) for at in (F.lit(1), r + 1, -r, -2 * r)])).otherwise(F.array().cast("array<bigint>"))
+    """For each line its hash ``h`` and its number of words ``n``."""
+    return F.transform(_lines(text), lambda x: F.struct(_line_hash(x).alias("h"), F.size(words(x)).alias("n")))
 
-    split = F.transform(_lines(text), lambda x: F.struct(_line_hash(x).alias("h"), words(F.lower(x)).alias("w")))
-    return F.transform(split, lambda x: F.struct(x.h.alias("h"), F.size(x.w).alias("n"), runs(x.w).alias("runs")))
 
+def shared_lines(facts: DataFrame, max_documents: int) -> DataFrame:
+    """``hit_doc``, ``hit_text`` and ``held``, the hashes of the document's lines
+    that over ``max_documents`` different texts of its host hold.
 
-def _total(lines: Column) -> Column:
-    return F.aggregate(lines, F.lit(0), lambda total, x: total + x.n)
-
-
-def _held(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Which of ``keys`` each document in ``rows`` (doc_id, text_hash, key) has."""
-    return rows.join(keys, "key").groupBy(F.col("doc_id").alias("hit_doc"), F.col("text_hash").alias("hit_text")).agg(
-        F.collect_set("key").alias("held"))
-
-
-def _same_document() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("text_hash") == F.col("hit_text"))
-
-
-def boilerplate_lines(facts: DataFrame, stage: Stage, max_documents: int, min_left: int, notice_words: int) -> DataFrame:
-    """``hit_doc``, ``hit_text`` and ``held``, the keys (hashes of host and line
-    hash) of the document's lines that over ``max_documents`` different
-    documents of the host hold."""
-    key = lambda mark: F.xxhash64("host", mark)
-    marks = lambda x: F.transform(F.concat(F.array(x.h), x.runs), key)
-    rows = facts.select("doc_id", "text_hash", F.explode(F.array_distinct(F.flatten(F.transform("lines", marks)))).alias("key"))
-    common = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).select("key")
-    found = facts.join(_held(rows, common), _same_document()).select(
-        "doc_id", "text_hash", "n_words", F.array_intersect(F.transform("lines", lambda x: key(x.h)), "held").alias("shared"),
-        F.filter("lines", lambda x: ~F.arrays_overlap(marks(x), F.col("held"))).alias("own"))
-    differs = _total(F.col("own")) >= F.greatest(F.lit(min_left), LEAST_OWN * F.col("n_words"))
-    longest = F.array_max(F.transform("own", lambda x: F.struct(x.n, x.h.alias("h")))).h
-    shared = stage.put(found.where(F.size("shared") > 0).select(
-        "doc_id", "text_hash", "shared",
-        F.when(F.col("n_words") <= notice_words, F.xxhash64("doc_id", "text_hash")).when(differs, longest).alias("witness")), "shared")
-    each = shared.where("witness IS NOT NULL").select(F.explode("shared").alias("key"), "witness").distinct()
-    frequent = each.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).select("key")
-    return _held(shared.select("doc_id", "text_hash", F.explode("shared").alias("key")), frequent)
+    Rows are reduced to a host's line and a text before they are counted, so a
+    common line is spread by text, and its counts are added up in part first."""
+    rows = facts.select("doc_id", "text_hash", "host", F.explode(F.array_distinct(F.transform("lines", lambda x: x.h))).alias("h"))
+    rows = rows.select("doc_id", "text_hash", "h", F.xxhash64("host", "h").alias("key"))
+    frequent = rows.select("key", "text_hash").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
+    return rows.join(frequent.select("key"), "key").groupBy(F.col("doc_id").alias("hit_doc"), F.col("text_hash").alias("hit_text")).agg(
+        F.collect_set("h").alias("held"))
 
 
 def quality_rules(
     docs: DataFrame, max_documents: int = 20, min_words: int = 10, max_repeated: float = 20.0, min_left: int = 5,
-    notice_words: int = 30,
 ) -> DataFrame:
     """The verdict on each row of ``docs`` (columns doc_id, text, source).
 
     Returns ``doc_id``, ``text_hash``, the five counts of ``text_statistics``,
     ``base_failed`` (fewer than ``min_words`` words, or over ``max_repeated``
     per cent of the words in repeated windows), ``removed`` (hashes of the
-    lines that over ``max_documents`` different documents of the host hold)
+    lines that over ``max_documents`` different texts of the host hold)
     and ``kept``.
 
     A document is depleted, and so not kept, when lines were removed and fewer
@@ -155,13 +121,13 @@ def quality_rules(
         rows.select("row", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text_hash")), F.col("row.text"))
     facts = stage.put(measured.select(
         "doc_id", "text_hash", F.col("row.source").alias("host"), *counts, _line_facts(F.col("row.text")).alias("lines")), "facts")
-    verdicts = facts.join(boilerplate_lines(facts, stage, max_documents, min_left, notice_words), _same_document(), "left")
-    gone = lambda x: F.array_contains("held", F.xxhash64("host", x.h))
+    same = F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("text_hash") == F.col("hit_text"))
+    verdicts = facts.join(shared_lines(facts, max_documents), same, "left")
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    left = F.aggregate(F.filter("lines", lambda x: ~F.array_contains("held", x.h)), F.lit(0), lambda total, x: total + x.n)
     return verdicts.select(
-        "doc_id", "text_hash", *counts, base_failed.alias("base_failed"),
-        F.when(F.col("held").isNotNull(), F.array_distinct(F.transform(F.filter("lines", gone), lambda x: x.h))).alias("removed"),
-        (~base_failed & (F.col("held").isNull() | (_total(F.filter("lines", lambda x: ~gone(x))) >= min_left))).alias("kept"))
+        "doc_id", "text_hash", *counts, base_failed.alias("base_failed"), F.col("held").alias("removed"),
+        (~base_failed & (F.col("held").isNull() | (left >= min_left))).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, **limits) -> DataFrame:

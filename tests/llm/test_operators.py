@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -211,9 +212,9 @@ def test_chat_turns_survive_formatting(spark):
 
 
 def test_a_very_long_turn_survives_formatting(spark):
-    turns = spark.range(1).selectExpr("1L AS conv_id", "0L AS turn", "'assistant' AS role", "repeat('a <b> \\\\ c ', 4000000) AS text")
+    turns = spark.range(1).selectExpr("1L AS conv_id", "0L AS turn", "'assistant' AS role", "repeat('fifty made-up characters, with a <b> among the others', 1000000) AS text")
     r = conversation_digests(format_turns(turns)).first()
-    assert r.loss_chars == 4_000_000 * 10 and r.n_turns == 1
+    assert r.loss_chars == 50_000_000 and r.n_turns == 1
 
 
 def test_pages_lose_what_is_not_the_article():
@@ -241,6 +242,30 @@ def test_names_around_an_article_do_not_hide_it(page):
     assert main_text(page.format(site=site, text=text, more=more)).split("\n\n") == ["Tides and boats", *body]
 
 
+def test_pages_that_leave_out_what_html_allows():
+    text = [f"The {' '.join(PROSE[k:k + 25])}. It was {PROSE[k]}." for k in range(0, 100, 25)]
+    body = "".join(f"<p>{x}" for x in text)
+    for head in ("<head><title>t</title><meta charset=utf-8>", "<head><title>t</title><style>p{}</style><body>", "<title>t</title>"):
+        assert main_text(f"<html>{head}<h1>Tides</h1>{body}").split("\n\n") == ["Tides", *text]
+    assert main_text(f"<h1><a name=top>Tides</a></h1>{body}").split("\n\n") == ["Tides", *text]
+
+
+def test_neighbours_decide_about_a_paragraph_that_is_a_link():
+    # By itself it looks like a menu entry; only the cut keeps it.
+    text = [f"The {' '.join(PROSE[k:k + 25])}. It was {PROSE[k]}." for k in range(0, 100, 25)]
+    link = "<p><a href=/table>See the table of all tides</a></p>"
+    inside = "".join(f"<p>{x}</p>{link * (k == 1)}" for k, x in enumerate(text))
+    assert main_text(f"<article>{inside}</article>").split("\n\n") == [*text[:2], "See the table of all tides", *text[2:]]
+    assert main_text(f"<div>{link * 4}</div><article>{''.join(f'<p>{x}</p>' for x in text)}</article>").split("\n\n") == text
+
+
+@pytest.mark.parametrize("tag", ["<b>x", "<b></i>", "<span><p>x</p>", "<a name=x>y"])
+def test_many_unclosed_tags_take_little_time(tag):
+    start = time.process_time()
+    main_text(tag * 100_000)
+    assert time.process_time() - start < 20
+
+
 def test_the_cut_is_a_minimum():
     for _ in range(200):
         n = some.randrange(1, 7)

@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from .arrow_rows import slices, texts
 
 INVISIBLE = {"script", "style", "head", "template", "noscript", "svg", "iframe", "object", "title"}
+# What a head may hold; anything else ends it, as pages may leave out its end tag.
+HEAD = {"head", "base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "button", "caption", "center", "dd", "details", "dialog", "div", "dl",
@@ -53,7 +55,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]  # tag, element number, noted elements around
+        # Tag, element number, noted elements around, and where the nearest block starts.
+        self.open: list[tuple[str, int, tuple[int, ...], int]] = [("", 0, (), 0)]
+        self.tags: Counter[str] = Counter()  # of the open elements; "a" counts links alone
         self.blocks: list[tuple[str, int, int, tuple[int, ...], str]] = []
         self.costs: dict[int, float] = {}  # of the elements whose tag or names mark boilerplate
         self.articles: set[int] = set()
@@ -63,16 +67,24 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] in BLOCKS), 0)
+            at = self.open[-1][3]
             parent = self.open[max(0, at - 1)][1]
             self.blocks.append((text, self.linked, parent, self.open[-1][2], self.open[at][0]))
         self.parts, self.linked = [], 0
 
     def close_to(self, at: int) -> None:
-        self.hidden -= sum(x[0] in INVISIBLE for x in self.open[at:])
+        for tag, *_ in self.open[at:]:
+            self.hidden -= tag in INVISIBLE
+            self.tags[tag] -= 1
         del self.open[at:]
 
+    def end_head(self) -> None:
+        if self.tags["head"] > 0:
+            self.close_to(max(k for k, x in enumerate(self.open) if x[0] == "head"))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD and self.open[-1][0] in ("head", "title"):
+            self.end_head()
         if tag in VOID:
             if tag == "hr":
                 self.flush()
@@ -80,13 +92,9 @@ class _Blocks(HTMLParser):
             return
         if tag in BLOCKS:
             self.flush()
-            ends = OWN_KIND.get(tag, {"p"})
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.open[k][0] in ends or self.open[k][0] == "p":
-                    self.close_to(k)
-                    break
-                if self.open[k][0] in BLOCKS:
-                    break
+            at = self.open[-1][3]
+            if self.open[at][0] == "p" or self.open[at][0] in OWN_KIND.get(tag, ()):
+                self.close_to(at)
         noted = self.open[-1][2]
         self.elements += 1
         cost = self._cost(tag, attrs, any(n in self.articles for n in noted))
@@ -97,7 +105,9 @@ class _Blocks(HTMLParser):
         if cost or tag in ("article", "main"):
             noted = (*noted, self.elements)
         self.hidden += tag in INVISIBLE
-        self.open.append((tag, self.elements, noted))
+        name = "anchor" if tag == "a" and not any(k == "href" for k, _ in attrs) else tag
+        self.tags[name] += 1
+        self.open.append((name, self.elements, noted, len(self.open) if tag in BLOCKS else self.open[-1][3]))
 
     def _cost(self, tag: str, attrs: list, in_article: bool) -> float:
         """What speaks against the text in an element, by its tag and names."""
@@ -134,15 +144,16 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                self.close_to(k)
-                break
+        names = ("a", "anchor") if tag == "a" else (tag,)
+        if any(self.tags[n] > 0 for n in names):
+            self.close_to(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] in names))
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
-            if any(x[0] == "a" for x in self.open):
+            if self.tags["a"] > 0:
                 self.linked += len(data.strip())
 
 
@@ -224,7 +235,7 @@ def main_text(html: str) -> str:
     edges, last = [], {}
     for k, (_, _, parent, *_) in enumerate(blocks):
         if k:
-            edges.append((k - 1, k, 1.0 if blocks[k - 1][2] == parent else 0.4))
+            edges.append((k - 1, k, 1.6 if blocks[k - 1][2] == parent else 0.4))
         if last.get(parent, k - 1) != k - 1:
             edges.append((last[parent], k, 0.8))
         last[parent] = k

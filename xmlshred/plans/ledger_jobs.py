@@ -19,6 +19,7 @@ from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans.load import import_batch, load, prepare
 from xmlshred.plans.requisition import requisition_layout
 from xmlshred.session import Stage
+from xmlshred.sources.files import inbound_documents
 from xmlshred.sources.store import TableStore, VersionedTable
 
 LANDING_DIR = "/srv/inbound/landing"
@@ -176,6 +177,36 @@ def remote_import(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
     return loaded.select("source_path", "poll_id", kind.alias("type"), "total_rows")
 
 
+def failed_retry(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load again the local files of the ledger's failed entries, in the order
+    of the entries, onto the tables that hold the other files.
+
+    An entry whose file is gone stays failed.  New rows, events and outcomes go
+    below ``out_dir``, and the ledger gets the new status."""
+    store, ledger = _ledger(spark, data_dir, ledger_dir)
+    stage, layout = Stage(spark), requisition_layout(spark, data_dir)
+    failed = L.effective_entries(ledger).where(F.col("status") == L.FAILED).select("entry_id").join(ledger.select("entry_id", "file_name", "local_path"), "entry_id")
+    docs = _t(spark, data_dir, "xml_docs")
+    local = docs.join(failed.select(F.lower("local_path").alias("_lp")).distinct(), F.lower("path") == F.col("_lp"))
+    files = stage.put(local.groupBy("_lp").agg(F.min_by(F.struct("doc_id", "xml"), "doc_id").alias("f")).select("_lp", "f.*"), "failed-files")
+    out = out_dir or stage.path("retry")
+    tables = TableStore(spark, f"{out}/tables", layout)
+    others = prepare(inbound_documents(docs).join(files.select("doc_id"), "doc_id", "left_anti"), layout, LoadOptions(), stage)
+    import_batch(load(others, layout, stored=tables, exclude_batch="others"), tables, "others", out)
+    again = failed.join(files.drop("doc_id"), F.lower("local_path") == F.col("_lp"), "left").select(
+        F.col("entry_id").alias("doc_id"), F.coalesce("local_path", "file_name").alias("path"), "file_name", "xml")
+    checked = prepare(again, layout, LoadOptions(), Stage(spark), order=F.lpad(F.col("doc_id").cast("string"), 20, "0"))
+    res = import_batch(load(checked, layout, stored=tables, exclude_batch="again"), tables, "again", out)
+    added = res.rows_added().groupBy("doc_id").agg(F.sum("rows_added").alias("n"))
+    passed = F.col("status") == "imported"
+    outcomes = stage.put(res.outcomes().join(added, "doc_id", "left").select(
+        F.col("doc_id").alias("entry_id"), "file_name", F.when(passed, L.IMPORTED).otherwise(L.FAILED).cast("int").alias("status"),
+        F.when(passed, F.coalesce("n", F.lit(0))).alias("total_rows")), "retried")
+    new = ledger.join(outcomes.select("entry_id", F.col("status").alias("_new")), "entry_id", "left")
+    store.write(new.withColumn("status", F.coalesce("_new", "status").cast("int")).select(*L.LEDGER_COLUMNS))
+    return outcomes
+
+
 def service_catch_up(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Seed the ledger with the local files, then load what is still pending
     remotely against the seeded ledger; the files loaded."""

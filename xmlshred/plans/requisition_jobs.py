@@ -138,6 +138,26 @@ def incremental_load(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-
             .select("table_name", "rows_stored", "rows_added", "rows_appended"))
 
 
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files month by month, as a service does over a year, then merge
+    the small files that this leaves; rows and files of each table before and
+    after."""
+    run = _run(spark, data_dir)
+    store, month = run.store("monthly"), F.date_format("mtime", "yyyy-MM")
+    for r in run.checked.select(month.alias("m")).distinct().orderBy("m").collect():
+        store.append(r.m, run.load(store, exclude_batch=r.m, checked=run.checked.where(month == r.m)).tables())
+
+    def state(when: str) -> DataFrame:
+        counts = views.table_row_counts({t: store.read(t) for t in run.layout.tables}, run.layout)
+        files = spark.createDataFrame([(t.upper(), len(store.files(t))) for t in run.layout.tables], f"T string, files_{when} long")
+        return run.stage.put(counts.withColumnRenamed("C", f"rows_{when}").join(files, "T"), when)
+
+    before = state("before")
+    store.compact()
+    return before.join(state("after"), "T").select(
+        F.col("T").alias("table_name"), "rows_before", "rows_after", "files_before", "files_after")
+
+
 def _totals(rows_added: DataFrame, layout, name: str) -> DataFrame:
     names = reduce(DataFrame.unionByName, [
         rows_added.sparkSession.range(1).select(F.lit(t).alias("table_name")) for t in layout.tables])
@@ -392,6 +412,17 @@ def code_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.code_view(stored, run.layout, CODE_VIEW)
 
 
+def specimen_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of each stored specimen: its codes, and its macroscopy,
+    microscopy and conclusion, a line for each row."""
+    _, stored = _stored(spark, data_dir)
+    return views.line_reports(stored["DSETREKVMATE"], "DSETREKVMATEId", "SEKVENSNR", {
+        "codes": (stored["DSETREKVMATEDIAG"], "SNOMEDKODE"), "macroscopy": (stored["DSETREKVMATEMAKR"], "FRITEKST"),
+        "microscopy": (stored["DSETREKVMATEMIKR"], "FRITEKST"), "conclusion": (stored["DSETREKVMATEKONK"], "FRITEKST")}).select(
+        "Rekvnr", "MATNR", "MATTYPE", F.coalesce("codes", F.array().cast("array<string>")).alias("codes"),
+        *[F.array_join(c, "\n").alias(c) for c in ("macroscopy", "microscopy", "conclusion")])
+
+
 def masked_code_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The code view with the person identifier masked, written as Parquet
     files to ``out_dir`` (default: below the checkpoint folder)."""

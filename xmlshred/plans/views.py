@@ -155,3 +155,18 @@ def table_row_counts(stored: dict[str, DataFrame], layout: Layout) -> DataFrame:
     parts = [stored[t].groupBy().agg(F.count(F.lit(1)).alias("C")).select(F.lit(t.upper()).alias("T"), "C")
              for t in layout.tables]
     return reduce(DataFrame.unionByName, parts)
+
+
+def line_reports(parents: DataFrame, key: str, number: str, parts: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``parents`` with an array column for each of ``parts`` (child rows, their
+    text column): the texts of its child rows, null without any.
+
+    Rows follow each other by ``number``; those without an integer there come
+    last.  Ties are ordered by the text."""
+    blank = r"^\s+|\s+$"
+    text = F.regexp_replace(number, blank, "")
+    place = F.when(text.rlike(r"^[+-]?[0-9]+$"), F.expr(f"try_cast(regexp_replace(`{number}`, r'{blank}', '') AS DECIMAL(38,0))"))
+    for name, (rows, column) in parts.items():
+        lines = F.sort_array(F.collect_list(F.struct(place.isNull().alias("last"), place.alias("place"), F.col(column).alias("text"))))
+        parents = parents.join(rows.groupBy(key).agg(lines["text"].alias(name)), key, "left")
+    return parents

@@ -96,10 +96,11 @@ def move_files(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
     def move(names: tuple[str, str]) -> None:
         source, target = map(path, names)
         fs = source.getFileSystem(conf)
-        if not fs.exists(source) and fs.exists(target):
+        there = fs.exists(source)
+        if not there and fs.exists(target):
             return
         fs.mkdirs(target.getParent())
-        if not fs.rename(source, target):
+        if not (there and fs.rename(source, target)):
             raise OSError(f"{names[0]} could not be moved to {names[1]}")
 
     moves = iter(moves)

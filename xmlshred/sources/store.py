@@ -7,6 +7,10 @@ children; then a record in ``<root>/_commits/`` names the batch and its
 attempt.  Readers see the last committed attempt of each batch, so a batch
 shows in all tables or in none and a replayed batch never counts twice.
 Nothing is overwritten: a reader opened before a replay still finds its files.
+
+Many small batches leave many small files.  ``compact`` writes the rows of all
+batches anew, in few files sorted by key, and names the attempts that they
+replace in its own commit record.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from pyspark.sql import types as T
 from xmlshred.layout import Layout, Table
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "batch_id string, attempt string, committed_at timestamp_ntz"
+COMMIT_SCHEMA = "batch_id string, attempt string, committed_at timestamp_ntz, replaced array<string>"
+FILE_BYTES = 128 << 20  # of a compacted table's files, about
 
 
 def model_schema(t: Table) -> T.StructType:
@@ -53,9 +58,11 @@ class TableStore:
         if not _exists(self.spark, path):
             return None
         commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        replaced = commits.select(F.explode("replaced").alias("attempt"))
         if exclude_batch is not None:
             commits = commits.where(F.col("batch_id") != exclude_batch)
-        return commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+        last = commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+        return last.join(replaced, "attempt", "left_anti")
 
     def has_batches(self, exclude_batch: str | None = None) -> bool:
         attempts = self._attempts(exclude_batch)
@@ -77,6 +84,31 @@ class TableStore:
         t = self.layout.table(table)
         return self.read(table, exclude_batch).select(t.key)
 
+    def files(self, table: str) -> list[tuple[str, int]]:
+        """Path and size of each data file that holds rows of ``table``."""
+        attempts = self._attempts(None)
+        context, t = self.spark.sparkContext, self.layout.table(table)
+        found = []
+        for r in attempts.select("attempt").toLocalIterator() if attempts is not None else ():
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{t.name}/attempt={r.attempt}/part-*")
+            found += path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [(f.getPath().toString(), f.getLen()) for f in found]
+
+    def compact(self) -> None:
+        """Hold all rows in few files.  They show in one commit; until then, and
+        for readers opened before it, the old files stay.  A store that is one
+        attempt already is left as it is."""
+        attempts = self._attempts(None)
+        old = [r.attempt for r in attempts.collect()] if attempts is not None else []
+        if len(old) < 2:
+            return
+
+        def few_files(t: Table) -> DataFrame:
+            size = sum(n for _, n in self.files(t.name))
+            return self.read(t.name).repartitionByRange(size // FILE_BYTES + 1, t.key).sortWithinPartitions(t.key)
+
+        self.append(f"compacted-{uuid.uuid4().hex}", {name: few_files(t) for name, t in self.layout.tables.items()}, old)
+
     def _levels(self) -> list[list[Table]]:
         depth: dict[str, int] = {}
         levels: list[list[Table]] = []
@@ -88,9 +120,10 @@ class TableStore:
             levels[d].append(t)
         return levels
 
-    def append(self, batch_id: str, tables: dict[str, DataFrame]) -> None:
+    def append(self, batch_id: str, tables: dict[str, DataFrame], replaced: list[str] | None = None) -> None:
         """Write one batch: every table, parents before children (the tables
-        of one depth are written as concurrent Spark jobs), then the commit."""
+        of one depth are written as concurrent Spark jobs), then the commit.
+        The attempts that it has ``replaced`` no longer count."""
         attempt = uuid.uuid4().hex
 
         def write(t: Table) -> None:
@@ -106,7 +139,7 @@ class TableStore:
                 with ThreadPoolExecutor(max_workers=len(todo)) as pool:
                     list(pool.map(write, todo))
         commit = self.spark.createDataFrame(
-            [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA)
+            [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), replaced)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
 

@@ -127,3 +127,23 @@ def test_files_are_read_in_their_encoding_and_moved_once(spark, tmp_path):
     assert all((tmp_path / "done" / name).read_bytes() == files[name] and not (tmp_path / "in" / name).exists() for name in read)
     with pytest.raises(OSError):
         move_files(spark, [(f"{tmp_path}/nowhere", f"{tmp_path}/done/x")])
+
+
+def test_compaction_keeps_rows_readers_and_replays(spark, tmp_path):
+    order = "<Order><Line id='{0}' sku='s{0}'><Tag>t</Tag></Line></Order>"
+    store = TableStore(spark, f"{tmp_path}/tables", GOODS)
+    store.compact()  # nothing stored yet
+    batches = {str(k): _docs(spark, [order.format(f"{k}-{n}") for n in range(3)]) for k in range(4)}
+    for name, docs in batches.items():
+        store.append(name, load_docs(docs, GOODS, stored=store).tables())
+    rows = lambda: {t: sorted(map(tuple, store.read(t).collect())) for t in GOODS.tables}
+    before, reader = rows(), store.read("OrderLine")
+    store.compact()
+    files = {t: store.files(t) for t in GOODS.tables}
+    assert rows() == before and reader.count() == 12 and all(len(f) == 1 for f in files.values())
+    store.compact()
+    assert {t: store.files(t) for t in GOODS.tables} == files
+    again = load_docs(batches["3"], GOODS, stored=store)
+    assert again.rows_added().isEmpty()
+    store.append("3", again.tables())  # the batch is replayed after a failure
+    assert rows() == before

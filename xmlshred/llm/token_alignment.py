@@ -44,9 +44,9 @@ from .arrow_rows import slices, texts
 from .byte_bpe import ByteBpe
 
 PIECES = 32
-RUN_RECORDS = 3_000_000
+RUN_RECORDS = 1_500_000
 FAN_IN = 64
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 LONG_GROUP = 64
 AFTER_SPACE = re.compile(r"(?:\A|\s) ")
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")

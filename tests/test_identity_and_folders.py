@@ -10,7 +10,7 @@ from xmlshred.layout import build_layout
 from xmlshred.operators.audit import audit_counts
 from xmlshred.operators.identity import identity_violations
 from xmlshred.operators.unique_keys import surviving_rows
-from xmlshred.plans.load import load_docs, prepare
+from xmlshred.plans.load import import_batch, load_docs, prepare
 from xmlshred.session import Stage
 from xmlshred.sources.files import document_text, move_files, read_folder
 from xmlshred.sources.store import TableStore
@@ -147,3 +147,15 @@ def test_compaction_keeps_rows_readers_and_replays(spark, tmp_path):
     assert again.rows_added().isEmpty()
     store.append("3", again.tables())  # the batch is replayed after a failure
     assert rows() == before
+
+
+def test_statistics_add_up_over_batches_and_replays(spark, tmp_path):
+    order = "<Order><Line id='{0}' sku='s{0}'><Tag>t</Tag></Line></Order>"
+    store, out = TableStore(spark, f"{tmp_path}/tables", GOODS), f"{tmp_path}/out"
+    batches = {"1": [order.format("a"), "<cut"], "10": [order.format("b"), order.format("c")]}
+    for name in ("1", "10", "10"):
+        docs = _docs(spark, batches[name])
+        import_batch(load_docs(docs, GOODS, stored=TableStore(spark, f"{tmp_path}/none", GOODS)), store, name, out)
+    r = spark.read.parquet(f"{out}/stats").first()
+    assert (r.total_files, r.success_files, r.failed_files, r.total_rows) == (4, 3, 1, 9)
+    assert r.per_table == {"Order": 3, "OrderLine": 3, "OrderLineTag": 3}

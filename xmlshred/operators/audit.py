@@ -193,6 +193,13 @@ def stats_from_parts(by_type: DataFrame, tables: DataFrame) -> DataFrame:
     return out.select(*[F.coalesce(F.col(c), empty).alias(c) if c == "per_table" else F.col(c) for c in cols])
 
 
+def stored_stats(spark, folder: str) -> DataFrame:
+    """The statistics of all batches whose ``stats_parts`` lie in ``folder``, as
+    ``by_type`` and ``by_table``; a batch counts once, as it was last written."""
+    by_type, tables = (spark.read.parquet(f"{folder}/{name}") for name in ("by_type", "by_table"))
+    return stats_from_parts(by_type.drop("batch_id"), tables.groupBy("k").agg(F.sum("rows").alias("rows"), F.min("first").alias("first")))
+
+
 def ingest_stats(events: DataFrame) -> DataFrame:
     """Statistics of an event log: files, successes, failures, rows overall
     and per table (from successes; names folded by case, named as first

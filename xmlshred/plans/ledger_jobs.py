@@ -134,11 +134,10 @@ def _load_copies(spark, data_dir, copies: DataFrame, order: Column, out_dir: str
     files = copies.withColumn("_ln", F.lower("file_name")).join(content, "_ln", "left").select(order.alias("doc_id"), local, *copies.columns, "xml")
     layout, out, batch = requisition_layout(spark, data_dir), out_dir or stage.path("landing"), uuid.uuid4().hex
     tables = TableStore(spark, f"{out}/tables", layout)
-    copies.select(
-        F.current_timestamp().alias("ts"), F.lit("remote-copy").alias("type"), F.col("source_path").alias("source"),
-        local.alias("dest")).write.json(f"{out}/events/batch_id={batch}-copies")
+    events = copies.select(
+        F.current_timestamp().cast("timestamp_ntz").alias("ts"), F.lit("remote-copy").alias("type"), F.col("source_path").alias("source"), local.alias("dest"))
     checked = prepare(files, layout, LoadOptions(), stage, order=F.col("doc_id"))
-    res = import_batch(load(checked, layout, stored=tables, exclude_batch=batch), tables, batch, out)
+    res = import_batch(load(checked, layout, stored=tables, exclude_batch=batch), tables, batch, out, events)
     added = res.rows_added().groupBy("doc_id").agg(F.sum("rows_added").alias("n"))
     passed = F.col("status") == "imported"
     outcomes = res.outcomes(*[c for c in copies.columns if c not in ("file_name", "mtime", "length")]).join(added, "doc_id", "left")

@@ -269,7 +269,8 @@ def write_outcomes(result: LoadResult, folder: str) -> None:
     result.outcomes("xml").write.mode("overwrite").partitionBy("status").parquet(folder)
 
 
-def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root: str) -> LoadResult:
+def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root: str,
+                 copies: DataFrame | None = None) -> LoadResult:
     """Carry out a planned load as one batch:
 
     1. append the new rows to the stored tables (visible once committed);
@@ -277,8 +278,10 @@ def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root:
        (``outcomes/batch_id=<id>/status=imported`` and ``.../status=error``),
        failed ones with their error message, so that they can be mended there;
     3. write the row-level audit trail as CSV;
-    4. add one outcome event per file to the JSON-lines event log;
-    5. rewrite the running statistics from the whole event log.
+    4. add one outcome event per file to the JSON-lines event log, and the events
+       of remote ``copies`` (ts, type, source, dest);
+    5. store the batch's totals, and rewrite the running statistics from the
+       totals of all batches.
 
     Every output of a batch lives under its batch id and is rewritten whole,
     so replaying a batch after a failure leaves one copy of each row."""
@@ -289,15 +292,18 @@ def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root:
     store.append(batch_id, result.tables())
     write_outcomes(result, f"{out_root}/outcomes/batch_id={batch_id}")
     audit.write_audit_csv(audit.audit_trail(result), f"{out_root}/audit/batch_id={batch_id}")
-    events = audit.ingest_events(result).withColumn("ts", F.current_timestamp().cast("timestamp_ntz"))
-    (events.select("ts", "type", "file", F.col("total_rows").alias("totalRows"),
-                   F.col("by_table").alias("byTable"), "error")
-     .write.mode("overwrite").json(f"{out_root}/events/batch_id={batch_id}"))
+    events = audit.ingest_events(result).withColumn("ts", F.current_timestamp().cast("timestamp_ntz")).select(
+        "ts", "type", "file", F.col("total_rows").alias("totalRows"), F.col("by_table").alias("byTable"), "error")
+    if copies is not None:
+        events = events.unionByName(copies, allowMissingColumns=True)
+    events.write.mode("overwrite").json(f"{out_root}/events/batch_id={batch_id}")
     log = spark.read.schema("ts timestamp_ntz, type string, file string, totalRows bigint, "
-                            "byTable map<string,bigint>, error string, batch_id string").json(f"{out_root}/events")
+                            "byTable map<string,bigint>, error string").json(f"{out_root}/events/batch_id={batch_id}")
     log = log.select("ts", "type", "file", F.col("totalRows").alias("total_rows"),
                      F.expr("transform(map_entries(byTable), e -> named_struct('table_name', e.key, "
                             "'rows', e.value))").alias("by_table"),
                      F.monotonically_increasing_id().alias("event_id"))
-    audit.ingest_stats(log).write.mode("overwrite").parquet(f"{out_root}/stats")
+    for name, totals in zip(("by_type", "by_table"), audit.stats_parts(log)):
+        totals.write.mode("overwrite").parquet(f"{out_root}/totals/{name}/batch_id={batch_id}")
+    audit.stored_stats(spark, f"{out_root}/totals").write.mode("overwrite").parquet(f"{out_root}/stats")
     return result

@@ -123,7 +123,7 @@ def tree(conversations):
             for n, m in members.items()}
 
 
-@pytest.mark.parametrize("task_rows", [5, 10 ** 6])
+@pytest.mark.parametrize("task_rows", [30, 10 ** 6])
 def test_conversation_tree_matches_a_plain_one(spark, monkeypatch, task_rows):
     monkeypatch.setattr("xmlshred.llm.conversation_tree.BLOCK", 7)
     say = lambda n, words: tuple((some.choice(["user", "assistant"]), some.choice(words)) for _ in range(n))

@@ -55,6 +55,19 @@ def unique_keys(t: Table) -> list[tuple[str, ...]]:
     return keys
 
 
+def looked_up_by(layout: Layout) -> dict[str, str]:
+    """For each table the one whose key tells whether a row is stored.
+
+    A root without values is known by its document's text, and a text is stored
+    whole or not at all.  So rows below such a root, without a unique key on the
+    way, are stored if their root is; all others go by their own key."""
+    tables = layout.tables.values()
+    if any(len(unique_keys(t)) > 1 for t in tables):
+        return {t.name: t.name for t in tables}
+    ways = {t.name: [t, *layout.ancestors(t.name)] for t in tables}
+    return {name: name if way[-1].columns or any(map(unique_keys, way)) else way[-1].name for name, way in ways.items()}
+
+
 def unique_key_hashes(t: Table, opts: LoadOptions, of: str = "") -> list[str]:
     """For each unique key an expression for its hash, NULL unless it is fully supplied."""
     hashes = []

@@ -12,9 +12,9 @@
   aggregation collapses repeated keys before the shuffle, so a key held by
   a third of all rows costs one row per map task.  The winners are written once;
   tables, counts, events and the audit take their rows from them.
-* **Stored rows** are skipped by key.  A root without values is known by its
-  document's text, and a text is stored whole or not at all, so everything below
-  such a root is looked up by the root's key alone.
+* **Stored rows** are skipped by key, or by their root's key where that says as
+  much.  The load reads only the buckets of the store's key index that its own
+  keys fall into.  Onto rows of an older layout, every row goes by its own key.
 * With deduplication off, every element of a passing file is a row, and a
   file fails when it repeats a unique key or holds one an earlier passing
   file holds.
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xmlshred.layout import Layout, Table
-from xmlshred.operators.shred import element_keys, shred, unique_key_hashes, unique_keys
+from xmlshred.operators.shred import element_keys, looked_up_by, shred, unique_key_hashes, unique_keys
 from xmlshred.operators.typing import VIOLATION_SQL, LoadOptions, nested_violations, q
 from xmlshred.operators.unique_keys import surviving_rows
 from xmlshred.session import Stage, spread
@@ -165,6 +165,11 @@ class LoadResult:
         """Element rows of passing files, before deduplication."""
         return self._of_passing(self.rows[table])
 
+    def deliveries(self) -> DataFrame:
+        """``doc_id`` and ``row_key`` of the root rows of passing files, stored before or not."""
+        roots = [t for t in self.layout.tables.values() if t.parent is None]
+        return reduce(DataFrame.union, [self.passing(t.name).select("doc_id", F.col(t.key).alias("row_key")) for t in roots])
+
     def passing_documents(self) -> DataFrame:
         return self._of_passing(self.documents)
 
@@ -233,13 +238,6 @@ def load(checked: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
     return result
 
 
-def _looked_up_by_root(layout: Layout, t: Table) -> bool:
-    """Whether the rows of ``t`` lie below a root without values and have no
-    unique key on the way, so that they are stored if their root is."""
-    way = [t, *layout.ancestors(t.name)]
-    return not way[-1].columns and not any(unique_keys(x) for x in way)
-
-
 def _first_rows(result: LoadResult, keys: DataFrame) -> DataFrame:
     """Which of the elements in ``keys`` the load adds."""
     passing = result._of_passing(keys)
@@ -247,15 +245,21 @@ def _first_rows(result: LoadResult, keys: DataFrame) -> DataFrame:
         return passing.select("table_name", "row_key", *ORDER)
     first = passing.groupBy("table_name", "row_key").agg(F.min(F.struct(*ORDER)).alias("_w"), F.min("root_key").alias("root_key"))
     first = first.select("table_name", "row_key", "root_key", "_w.*")
-    stored, layout = result.stored, result.layout
-    if stored is not None and stored.has_batches(result.exclude_batch):
-        by_root = {t.name for t in layout.tables.values() if not result.matches and _looked_up_by_root(layout, t)}
-        tables = [t for t in layout.tables.values() if t.parent is None or t.name not in by_root]
-        known = reduce(DataFrame.union, [stored.keys(t.name, result.exclude_batch).select(F.lit(t.name).alias("_t"), F.col(t.key).alias("_k")) for t in tables])
-        root = F.coalesce(*[F.when(F.col("table_name") == n, [n, *[a.name for a in layout.ancestors(n)]][-1]) for n in by_root]) if by_root else F.lit(None)
-        table, key = F.coalesce(root, "table_name"), F.when(root.isNotNull(), F.col("root_key")).otherwise(F.col("row_key"))
-        first = first.withColumns({"_t": table, "_k": key}).join(known, ["_t", "_k"], "left_anti")
-    return first.select("table_name", "row_key", *ORDER)
+    stored, layout, batch = result.stored, result.layout, result.exclude_batch
+    if stored is None or not stored.has_batches(batch):
+        return first.select("table_name", "row_key", *ORDER)
+    same = stored.of_one_layout(batch)
+    by = looked_up_by(layout) if same else {t: t for t in layout.tables}
+    below = F.col("table_name").isin([t for t, other in by.items() if other != t])
+    first = Stage(first.sparkSession).put(first.select(
+        F.struct("table_name", "row_key", *ORDER).alias("row"), F.coalesce(*[F.when(F.col("table_name") == t, other) for t, other in by.items()]).alias("table_name"),
+        F.when(below, F.col("root_key")).otherwise(F.col("row_key")).alias("row_key")), "first")
+    if same:
+        known = stored.indexed_keys(first, batch)
+    else:
+        known = reduce(DataFrame.union, [stored.keys(t.name, batch).select(F.lit(t.name).alias("table_name"), F.col(t.key).alias("row_key"))
+                                         for t in layout.tables.values()])
+    return first.join(known, ["table_name", "row_key"], "left_anti").select("row.*")
 
 
 def load_docs(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
@@ -289,7 +293,7 @@ def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root:
 
     spark = result.documents.sparkSession
     result.stage_added()
-    store.append(batch_id, result.tables())
+    store.append(batch_id, result.tables(), deliveries=result.deliveries())
     write_outcomes(result, f"{out_root}/outcomes/batch_id={batch_id}")
     audit.write_audit_csv(audit.audit_trail(result), f"{out_root}/audit/batch_id={batch_id}")
     events = audit.ingest_events(result).withColumn("ts", F.current_timestamp().cast("timestamp_ntz")).select(

@@ -24,6 +24,7 @@ from xmlshred.plans import views
 from xmlshred.plans.load import import_batch, load, prepare, write_outcomes
 from xmlshred.plans.requisition import (
     DATE_COLUMNS, REQUISITION_TABLE, ROOT_TABLE, RequisitionRun, requisition_layout, scanned_docs)
+from xmlshred.plans.withdrawal import withdraw_files
 from xmlshred.session import Stage
 from xmlshred.sources.files import move_files, read_folder
 from xmlshred.sources.store import TableStore
@@ -158,6 +159,42 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("T").alias("table_name"), "rows_before", "rows_after", "files_before", "files_after")
 
 
+def file_withdrawal(spark: SparkSession, data_dir: str, since: str = "2026-04-01", until: str = "2026-07-01") -> DataFrame:
+    """Load all files, then take those with a time from ``since`` to before
+    ``until`` back out; rows of each table before and after."""
+    run = _run(spark, data_dir)
+    store = run.store("withdrawal")
+    res = run.load(store)
+    store.append("all", res.tables(), deliveries=res.deliveries())
+    counts = lambda: views.table_row_counts({t: store.read(t) for t in run.layout.tables}, run.layout)
+    before = counts().select(F.col("T").alias("table_name"), F.col("C").alias("rows_before"))
+    day = lambda text: F.lit(text).cast(T.TimestampNTZType())
+    withdraw_files(store, run.checked.where((F.col("mtime") >= day(since)) & (F.col("mtime") < day(until))))
+    after = counts().select(F.col("T").alias("table_name"), F.col("C").alias("rows_after"))
+    return before.join(after, "table_name").select(
+        "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after")
+
+
+def upgrade_schema(old: RequisitionRun, new: RequisitionRun, column: str) -> DataFrame:
+    """Load the files of ``old`` with its schema and then, onto the same tables,
+    those of ``new`` with a schema that has more columns and tables.
+
+    Per table of the new schema: the rows of the first load, those that the second
+    added, and how many have no value in ``column`` at the end (0 without it)."""
+    first = old.store("upgraded")
+    first.append("old", old.load(first).tables())
+    store = TableStore(old.spark, first.root, new.layout)
+    rows = views.table_row_counts({t: store.read(t) for t in new.layout.tables}, new.layout)
+    added = new.load(store)
+    added.stage_added()
+    store.append("new", added.tables())
+    unfilled = reduce(DataFrame.union, [
+        store.read(t.name).agg(F.lit(t.name).alias("table_name"), F.count_if(F.col(column).isNull() if column in [c.name for c in t.columns] else F.lit(False)).alias("unfilled"))
+        for t in new.layout.tables.values()])
+    return (rows.select(F.col("T").alias("table_name"), F.col("C").alias("rows_old"))
+            .join(_totals(added.rows_added(), new.layout, "rows_added"), "table_name").join(unfilled, "table_name"))
+
+
 def _totals(rows_added: DataFrame, layout, name: str) -> DataFrame:
     names = reduce(DataFrame.unionByName, [
         rows_added.sparkSession.range(1).select(F.lit(t).alias("table_name")) for t in layout.tables])

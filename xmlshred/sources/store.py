@@ -11,23 +11,40 @@ Nothing is overwritten: a reader opened before a replay still finds its files.
 Many small batches leave many small files.  ``compact`` writes the rows of all
 batches anew, in few files sorted by key, and names the attempts that they
 replace in its own commit record.
+
+Each attempt also keeps an index of the keys that later loads look up.  It is
+divided into buckets by the first digits of the key, the more the larger the
+attempt, so a load opens only the buckets that its own keys fall into.
+
+A store may be opened with a newer layout.  Stored rows keep their keys and
+values; columns that they lack are null, and tables that they lack are empty.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from xmlshred.layout import Layout, Table
+from xmlshred.operators.shred import looked_up_by
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "batch_id string, attempt string, committed_at timestamp_ntz, replaced array<string>"
+COMMIT_SCHEMA = "batch_id string, attempt string, committed_at timestamp_ntz, replaced array<string>, layout string"
+KEYS = "_keys"
+KEYS_SCHEMA = "table_name string, row_key string, attempt string, bucket string"
+BUCKET_KEYS = 1 << 16  # of a bucket of the key index, at most until it has all its digits
+BUCKET_DIGITS = 3
+DELIVERIES = "_deliveries"
+DELIVERIES_SCHEMA = "doc_id long, row_key string, attempt string"
 FILE_BYTES = 128 << 20  # of a compacted table's files, about
 
 
@@ -39,6 +56,10 @@ def model_schema(t: Table) -> T.StructType:
     return T.StructType(fields)
 
 
+def _bucket(key: str, digits: int) -> F.Column:
+    return F.concat(F.lit("k"), F.substring(key, 1, digits))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,6 +72,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        columns = {t.name: model_schema(t).jsonValue() for t in layout.tables.values()}
+        self.version = sha256(json.dumps(columns, sort_keys=True).encode()).hexdigest()
 
     def _attempts(self, exclude_batch: str | None) -> DataFrame | None:
         """The last committed attempt of each batch; None before any commit."""
@@ -61,36 +84,87 @@ class TableStore:
         replaced = commits.select(F.explode("replaced").alias("attempt"))
         if exclude_batch is not None:
             commits = commits.where(F.col("batch_id") != exclude_batch)
-        last = commits.groupBy("batch_id").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
-        return last.join(replaced, "attempt", "left_anti")
+        last = commits.groupBy("batch_id").agg(F.max(F.struct("committed_at", "attempt", "layout")).alias("last"))
+        return last.select("batch_id", "last.attempt", "last.layout").join(replaced, "attempt", "left_anti")
 
     def has_batches(self, exclude_batch: str | None = None) -> bool:
+        return bool(self.batches(exclude_batch))
+
+    def batches(self, exclude_batch: str | None = None) -> dict[str, str]:
+        """The attempt that holds the rows of each stored batch.
+
+        Readers name their attempts in the plan.  So Spark opens no other folders,
+        and never takes two readers, opened before and after a load, for the same."""
         attempts = self._attempts(exclude_batch)
-        return attempts is not None and not attempts.isEmpty()
+        return {r.batch_id: r.attempt for r in attempts.collect()} if attempts is not None else {}
 
-    def read(self, table: str, exclude_batch: str | None = None, with_batch: bool = False) -> DataFrame:
+    def of_one_layout(self, exclude_batch: str | None = None) -> bool:
+        """Whether all rows were stored with the layout that this store has now."""
+        attempts = self._attempts(exclude_batch)
+        return attempts is None or attempts.where(~F.col("layout").eqNullSafe(self.version)).isEmpty()
+
+    def read(self, table: str, exclude_batch: str | None = None, with_batch: bool = False,
+             attempts: list[str] | None = None) -> DataFrame:
+        """The rows of ``table``; of some ``attempts`` only, if they are given."""
         t = self.layout.table(table)
         schema = model_schema(t)
         path = f"{self.root}/{t.name}"
-        attempts = self._attempts(exclude_batch)
-        if attempts is None or not _exists(self.spark, path):
+        batches = self.batches(exclude_batch)
+        if not batches or not _exists(self.spark, path):
             df = self.spark.createDataFrame([], schema)
             return df.withColumn("batch_id", F.lit(None).cast("string")) if with_batch else df
         stored = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
-        df = self.spark.read.schema(stored).parquet(path).join(attempts, "attempt")
-        return df.select(*schema.names, "batch_id") if with_batch else df.select(*schema.names)
+        df = self.spark.read.schema(stored).parquet(path).where(F.col("attempt").isin(attempts or list(batches.values())))
+        if not with_batch:
+            return df.select(*schema.names)
+        return df.join(self._names(batches), "attempt").select(*schema.names, "batch_id")
+
+    def _names(self, batches: dict[str, str]) -> DataFrame:
+        return self.spark.createDataFrame(list(batches.items()), "batch_id string, attempt string")
 
     def keys(self, table: str, exclude_batch: str | None = None) -> DataFrame:
         t = self.layout.table(table)
         return self.read(table, exclude_batch).select(t.key)
 
+    def indexed_keys(self, wanted: DataFrame, exclude_batch: str | None = None) -> DataFrame:
+        """``table_name`` and ``row_key`` of stored rows, from the buckets of the
+        index that the column ``row_key`` of ``wanted`` falls into.  Their names are
+        all that the Spark driver sees: some thousands at most."""
+        names = F.array(*[_bucket("row_key", n) for n in range(BUCKET_DIGITS + 1)])
+        buckets = [r.b for r in wanted.select(F.explode(names).alias("b")).distinct().collect()]
+        keys = self.spark.read.schema(KEYS_SCHEMA).parquet(f"{self.root}/{KEYS}")
+        return keys.where(F.col("attempt").isin(list(self.batches(exclude_batch).values())) & F.col("bucket").isin(buckets)).select("table_name", "row_key")
+
+    def _index(self, attempt: str, tables: list[Table]) -> None:
+        """Write the keys of an attempt that later loads look up."""
+        names = set(looked_up_by(self.layout).values())
+        parts = [self.spark.read.schema(f"`{t.key}` string").parquet(f"{self.root}/{t.name}/attempt={attempt}")
+                 .select(F.lit(t.name).alias("table_name"), F.col(t.key).alias("row_key")) for t in tables if t.name in names]
+        if not parts:
+            return
+        keys, digits = reduce(DataFrame.union, parts), 0
+        n = keys.count()
+        while digits < BUCKET_DIGITS and n > BUCKET_KEYS * 16 ** digits:
+            digits += 1
+        keys.withColumn("bucket", _bucket("row_key", digits)).repartition("bucket").sortWithinPartitions("bucket", "row_key") \
+            .write.partitionBy("bucket").parquet(f"{self.root}/{KEYS}/attempt={attempt}")
+
+    def deliveries(self) -> DataFrame | None:
+        """Which document delivered which root row: ``doc_id``, ``row_key``, and the
+        ``batch_id`` that recorded it.  None if a batch did not record any."""
+        batches = self.batches()
+        paths = [f"{self.root}/{DELIVERIES}/attempt={a}" for a in batches.values()]
+        if not paths or not all(_exists(self.spark, p) for p in paths):
+            return None
+        recorded = self.spark.read.schema(DELIVERIES_SCHEMA).parquet(f"{self.root}/{DELIVERIES}")
+        return recorded.join(self._names(batches), "attempt").select("doc_id", "row_key", "batch_id")
+
     def files(self, table: str) -> list[tuple[str, int]]:
         """Path and size of each data file that holds rows of ``table``."""
-        attempts = self._attempts(None)
         context, t = self.spark.sparkContext, self.layout.table(table)
         found = []
-        for r in attempts.select("attempt").toLocalIterator() if attempts is not None else ():
-            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{t.name}/attempt={r.attempt}/part-*")
+        for attempt in self.batches().values():
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{t.name}/attempt={attempt}/part-*")
             found += path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
         return [(f.getPath().toString(), f.getLen()) for f in found]
 
@@ -98,8 +172,7 @@ class TableStore:
         """Hold all rows in few files.  They show in one commit; until then, and
         for readers opened before it, the old files stay.  A store that is one
         attempt already is left as it is."""
-        attempts = self._attempts(None)
-        old = [r.attempt for r in attempts.collect()] if attempts is not None else []
+        old = list(self.batches().values())
         if len(old) < 2:
             return
 
@@ -107,7 +180,8 @@ class TableStore:
             size = sum(n for _, n in self.files(t.name))
             return self.read(t.name).repartitionByRange(size // FILE_BYTES + 1, t.key).sortWithinPartitions(t.key)
 
-        self.append(f"compacted-{uuid.uuid4().hex}", {name: few_files(t) for name, t in self.layout.tables.items()}, old)
+        self.append(f"compacted-{uuid.uuid4().hex}", {name: few_files(t) for name, t in self.layout.tables.items()}, old,
+                    self.deliveries())
 
     def _levels(self) -> list[list[Table]]:
         depth: dict[str, int] = {}
@@ -120,11 +194,16 @@ class TableStore:
             levels[d].append(t)
         return levels
 
-    def append(self, batch_id: str, tables: dict[str, DataFrame], replaced: list[str] | None = None) -> None:
+    def append(self, batch_id: str, tables: dict[str, DataFrame], replaced: list[str] | None = None,
+               deliveries: DataFrame | None = None) -> None:
         """Write one batch: every table, parents before children (the tables
         of one depth are written as concurrent Spark jobs), then the commit.
-        The attempts that it has ``replaced`` no longer count."""
-        attempt = uuid.uuid4().hex
+        The attempts that it has ``replaced`` no longer count.  ``deliveries``
+        (``doc_id``, ``row_key``) say which document delivered which root row."""
+        attempt, version = uuid.uuid4().hex, self.version
+        if replaced:
+            others = self._attempts(None).where(F.col("attempt").isin(replaced) & ~F.col("layout").eqNullSafe(version))
+            version = version if others.isEmpty() else None
 
         def write(t: Table) -> None:
             schema = model_schema(t)
@@ -138,8 +217,11 @@ class TableStore:
             elif todo:
                 with ThreadPoolExecutor(max_workers=len(todo)) as pool:
                     list(pool.map(write, todo))
+        self._index(attempt, [t for t in self.layout.tables.values() if t.name in tables])
+        if deliveries is not None:
+            deliveries.select("doc_id", "row_key").write.parquet(f"{self.root}/{DELIVERIES}/attempt={attempt}")
         commit = self.spark.createDataFrame(
-            [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), replaced)], COMMIT_SCHEMA)
+            [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), replaced, version)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
 

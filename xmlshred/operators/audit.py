@@ -73,7 +73,7 @@ def audit_trail(res: LoadResult, load_time: Column | None = None) -> DataFrame:
             (F.col(t.parent_key) if t.parent else F.lit(None).cast("string")).alias("ParentId"),
             F.lit(t.parent_key).cast("string").alias("FkColumn"), reason.alias("Reason"),
             preview(t).alias("Params")))
-    unknown = res.passing_documents().select("doc_id", F.explode("skipped").alias("s")).select(
+    unknown = res.passing_pieces().select("doc_id", F.explode("skipped").alias("s")).select(
         "doc_id", F.lit("skip-no-table").alias("Event"), F.col("s.element").alias("Element"),
         F.lit(None).cast("string").alias("Table"), F.lit(None).cast("string").alias("NewId"),
         F.col("s.table").alias("ParentTable"), F.lit(None).cast("string").alias("ParentId"),

@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xmlshred.layout import Layout, Table
@@ -35,6 +35,7 @@ from xmlshred.operators.shred import element_keys, looked_up_by, shred, unique_k
 from xmlshred.operators.typing import VIOLATION_SQL, LoadOptions, nested_violations, q
 from xmlshred.operators.unique_keys import surviving_rows
 from xmlshred.session import Stage, spread
+from xmlshred.sources.large_documents import PIECE_BYTES, large_files, parse_large_files
 from xmlshred.sources.store import TableStore
 from xmlshred.sources.walker import parse_documents
 
@@ -82,6 +83,37 @@ def prepare(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
     return checked
 
 
+def prepare_large(spark: SparkSession, folder: str, layout: Layout, opts: LoadOptions, stage: Stage,
+                  piece_bytes: int = PIECE_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Parse and check the files in ``folder``/<sender>/, of any size.
+
+    Returns the documents, a row each, and their pieces.  One fault in any piece
+    fails the document.  Its message counts the violations of one piece."""
+    pieces = stage.put(parse_large_files(spark, folder, layout, piece_bytes), "pieces")
+    whole = pieces.groupBy("doc_id").agg(F.sum("unknown_elements").alias("unknown_elements"), F.first("root_table", ignorenulls=True).alias("root_table"))
+    ends = pieces.where("well_formed IS NOT NULL")
+    own = {}  # the root's own values are complete in the last piece
+    for t in map(layout.table, dict.fromkeys(layout.roots.values())):
+        if t.columns:
+            last = F.when(F.col("_own_root"), F.col(t.name)[0])
+            ends = ends.withColumn(f"_last_{t.name}", last.dropFields(*t.children.values()) if t.children else last)
+            own[t.name] = [c for c in ends.schema[f"_last_{t.name}"].dataType.names if c != "_pos"]
+    ends = ends.select("doc_id", "well_formed", "error", "_content_sha", *[f"_last_{n}" for n in own])
+    parts = pieces.drop("well_formed", "error", "_content_sha", "_own_root").join(ends, "doc_id")
+    for name, fields in own.items():
+        def completed(row: Column) -> Column:
+            for c in fields:
+                row = row.withField(q(c), F.col(f"_last_{name}")[c])
+            return row
+        parts = parts.withColumn(name, F.when(F.col(f"_last_{name}").isNull(), F.col(name)).otherwise(F.transform(name, completed))).drop(f"_last_{name}")
+    faults = check_documents(parts, layout, opts).where(F.size("_doc_violations") > 0).groupBy("doc_id").agg(F.first("_doc_violations").alias("_doc_violations"))
+    documents = large_files(spark, folder).join(whole, "doc_id").join(ends.select("doc_id", "well_formed", "error"), "doc_id") \
+        .join(faults, "doc_id", "left").withColumns({
+            "_doc_violations": F.coalesce("_doc_violations", F.array().cast(VIOLATION_SQL)), "_file_order": F.lower("path")})
+    documents = stage.put(documents.withColumn("_doc_ok", F.col("well_formed") & F.col("error").isNull() & (F.size("_doc_violations") == 0)), "documents")
+    return documents, parts.join(documents.select("doc_id", "_file_order", "_doc_ok"), "doc_id")
+
+
 def _error_message() -> F.Column:
     first = F.col("_doc_violations")[0]
     n = F.size("_doc_violations")
@@ -98,6 +130,7 @@ class LoadResult:
     layout: Layout
     opts: LoadOptions
     documents: DataFrame  # checked documents (one row per document)
+    pieces: DataFrame  # the same, but several rows for a large document
     rows: dict[str, DataFrame]  # every element row, before rejection and dedup
     key_failures: DataFrame | None = None  # documents failing unique keys (dedup off)
     stored: TableStore | None = None
@@ -173,6 +206,9 @@ class LoadResult:
     def passing_documents(self) -> DataFrame:
         return self._of_passing(self.documents)
 
+    def passing_pieces(self) -> DataFrame:
+        return self._of_passing(self.pieces)
+
 
 def _unique_key_failures(rows: dict[str, DataFrame], layout: Layout) -> DataFrame | None:
     """Documents that, with deduplication off, repeat a unique key or hold a
@@ -211,8 +247,9 @@ def _matched_rows(t: Table, rows: DataFrame, opts: LoadOptions, stored: TableSto
 
 
 def load(checked: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
-         stored: TableStore | None = None, exclude_batch: str | None = None) -> LoadResult:
-    """Plan a load of checked documents onto ``stored`` (or empty tables)."""
+         stored: TableStore | None = None, exclude_batch: str | None = None, documents: DataFrame | None = None) -> LoadResult:
+    """Plan a load of checked documents onto ``stored`` (or empty tables).
+    If ``checked`` holds pieces of documents, ``documents`` has a row for each whole one."""
     limit_constraint_inference(checked.sparkSession)
     matches: dict[str, DataFrame] = {}
 
@@ -226,8 +263,10 @@ def load(checked: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions(),
 
     frames = shred(checked, layout, opts, rekey)
     rows = {name: df.drop("_r") for name, df in frames.items()}
+    if documents is not None:  # each piece of a document has its root
+        rows |= {name: df.dropDuplicates(["doc_id", "_path"]) for name, df in rows.items() if layout.table(name).parent is None}
     key_failures = None if opts.dedup else _unique_key_failures(rows, layout)
-    result = LoadResult(layout, opts, checked, rows, key_failures, stored=stored, exclude_batch=exclude_batch, matches=matches)
+    result = LoadResult(layout, opts, checked if documents is None else documents, checked, rows, key_failures, stored=stored, exclude_batch=exclude_batch, matches=matches)
     if matches or not opts.dedup:  # keys that a document alone does not give
         keys = reduce(DataFrame.unionByName, [
             df.select(F.lit(t).alias("table_name"), F.col(layout.tables[t].key).alias("row_key"), F.lit(None).cast("string").alias("root_key"), "_doc_ok", *ORDER)
@@ -269,8 +308,9 @@ def load_docs(docs: DataFrame, layout: Layout, opts: LoadOptions = LoadOptions()
 
 
 def write_outcomes(result: LoadResult, folder: str) -> None:
-    """Write each document with its outcome, an area for each status."""
-    result.outcomes("xml").write.mode("overwrite").partitionBy("status").parquet(folder)
+    """Write each document with its outcome, an area for each status.  Large
+    documents, which have no column for their text, stay in their files."""
+    result.outcomes(*{"xml"}.intersection(result.documents.columns)).write.mode("overwrite").partitionBy("status").parquet(folder)
 
 
 def import_batch(result: LoadResult, store: TableStore, batch_id: str, out_root: str,

@@ -21,7 +21,7 @@ from xmlshred.layout import Layout
 from xmlshred.operators.identity import identity_violations
 from xmlshred.operators.typing import LoadOptions
 from xmlshred.plans import views
-from xmlshred.plans.load import import_batch, load, prepare, write_outcomes
+from xmlshred.plans.load import import_batch, load, prepare, prepare_large, write_outcomes
 from xmlshred.plans.requisition import (
     DATE_COLUMNS, REQUISITION_TABLE, ROOT_TABLE, RequisitionRun, requisition_layout, scanned_docs)
 from xmlshred.plans.withdrawal import withdraw_files
@@ -71,20 +71,24 @@ def requisition_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_folder(spark: SparkSession, folder: str, imported: str, failed: str, layout: Layout,
-                  tables: TableStore, out_dir: str) -> DataFrame:
+                  tables: TableStore, out_dir: str, large: bool = False) -> DataFrame:
     """Load the requisition files in ``folder``/<sender>/ onto ``tables`` and
     move each to the same place below ``imported`` or ``failed``.
 
     Files move once their rows are committed.  If the job stops in between, the
     next one finds the rows stored, adds none and moves the files.  Files are the
-    same document if their texts are, whatever their encoding.
+    same document if their texts are, whatever their encoding.  With ``large``,
+    files may be larger than the memory of a task (see ``sources/large_documents.py``).
 
     Returns ``path`` (below the folder), ``area`` ('imported' or 'error') and
     ``total_rows``, the rows that the file added; null for a failed one."""
     stage, batch = Stage(spark), uuid.uuid4().hex
     text = F.regexp_replace("xml", r"\A\x{FEFF}?(<\?xml[^>]*\?>)?", "")
-    checked = prepare(read_folder(spark, folder), layout, LoadOptions(), stage, content=text)
-    res = import_batch(load(checked, layout, stored=tables, exclude_batch=batch), tables, batch, out_dir)
+    if large:
+        documents, checked = prepare_large(spark, folder, layout, LoadOptions(), stage)
+    else:
+        documents, checked = None, prepare(read_folder(spark, folder), layout, LoadOptions(), stage, content=text)
+    res = import_batch(load(checked, layout, stored=tables, exclude_batch=batch, documents=documents), tables, batch, out_dir)
     added = res.rows_added().groupBy("doc_id").agg(F.sum("rows_added").alias("n"))
     passed = F.col("status") == "imported"
     outcomes = stage.put(res.outcomes().join(added, "doc_id", "left").select(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 XML_NAME = r"(?i)\.xml$"
+XML_GLOB = "*.[xX][mM][lL]"
 DECLARED_ENCODING = re.compile(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)""")
 
 BINARY_FILE_SCHEMA = T.StructType([
@@ -64,16 +65,21 @@ def document_text(content: bytes) -> str | None:
         return None
 
 
+def relative_path(folder: str) -> F.Column:
+    """The column ``path`` of a folder's files, below the folder."""
+    root = folder.rstrip("/").split(":", 1)[-1]
+    return F.expr("substring(path, locate(:root, path) + length(:root))".replace(":root", "'" + root.replace("'", "\\'") + "/'"))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Documents directly in the sub-folders of ``folder``, one for each sender,
     whatever their encoding.
 
     ``path`` is relative to ``folder`` and names the document: ``doc_id`` is its
-    hash.  Contents are read and decoded on the executors."""
-    root = folder.rstrip("/").split(":", 1)[-1]
-    relative = F.expr("substring(path, locate(:root, path) + length(:root))".replace(":root", "'" + root.replace("'", "\\'") + "/'"))
-    raw = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.[xX][mM][lL]")
-           .option("recursiveFileLookup", "true").load(folder).withColumn("path", relative))
+    hash.  Contents are read and decoded on the executors.  Spark does not list
+    files of no bytes, so one whose copy has only begun is left for the next call."""
+    raw = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", XML_GLOB)
+           .option("recursiveFileLookup", "true").load(folder).withColumn("path", relative_path(folder)))
     files = raw.where(F.size(F.split("path", "/")) == 2).select(
         F.xxhash64("path").alias("doc_id"), "path", file_name_of(F.col("path")).alias("file_name"), "length",
         F.col("modificationTime").cast(T.TimestampNTZType()).alias("mtime"), "content")

@@ -30,6 +30,7 @@ external entities are never opened: a document that uses one fails.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -91,7 +92,7 @@ def _local(tag: str) -> tuple[str | None, str]:
     return None, tag
 
 
-class _DocWalker:
+class DocWalker:
     def __init__(self, plain: dict):
         self.tables = plain["tables"]
         self.roots = plain["roots"]
@@ -155,15 +156,16 @@ class _DocWalker:
                 self.skipped.append({"element": _local(elem.tag)[1], "table": None, "path": []})
                 inside.append(iter(elem))
 
-    def root_row(self, elem, table, pos):
-        row, value = self.row(elem, table, pos, False, True, []), self.tables[table]["value"]
+    def root_row(self, elem, table, pos, counters=None):
+        """The row of a root.  ``counters`` go on numbering the children of one that is read in pieces."""
+        row, value = self.row(elem, table, pos, False, True, [], counters), self.tables[table]["value"]
         if value and elem.text and not elem.text.isspace():
             row[value] = elem.text
         elif value and elem.get(XSI_NIL) in ("true", "1"):
             row["_nil"] = [value]
         return row
 
-    def row(self, elem, table, pos, wrapped, declared, path):
+    def row(self, elem, table, pos, wrapped, declared, path, counters=None):
         spec = self.tables[table]
         self.count += 1
         row = {"_pos": pos, "_wrapped": wrapped, "_declared": declared}
@@ -177,7 +179,7 @@ class _DocWalker:
         state = {
             "leaves": {}, "nil": [], "choice": None,
             "children": {c: [] for c in spec["children"].values()},
-            "counters": {c: 0 for c in spec["children"].values()},
+            "counters": Counter() if counters is None else counters,
         }
         my_path = path + [pos]
         self.fill(elem, table, spec, state, declared, my_path)
@@ -261,7 +263,7 @@ def parse_documents(docs: DataFrame, layout: Layout, text_col: str = "xml",
     roots = list(dict.fromkeys(layout.roots.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = _DocWalker(plain)
+        walker = DocWalker(plain)
         rows, buffered = [], 0
         for batch in batches:
             cols = {c: batch.column(c).to_pylist() for c in carry}

@@ -1,3 +1,5 @@
+import json
+
 import duckdb
 import pandas as pd
 import pytest
@@ -133,3 +135,17 @@ def test_a_ledger_file_of_lines_or_json(spark, tmp_path):
     first, second = sorted(jobs.import_ledger_file(spark, f"{tmp_path}/json").collect())
     assert (first.source_path, first.length, str(first.last_write_utc), first.status) == ("//x/a.xml", 7, "2026-01-02 03:04:05.123456", 2)
     assert (second.source_path, second.length, second.last_write_utc, second.position) == (None, None, None, 2)
+
+
+def test_a_ledger_of_many_lines_and_parts(spark, tmp_path):
+    """Entries made up for the test, with characters that could be taken for the array's own."""
+    names = [f"{k}}},{{ [x].xml" if k % 3 == 0 else f"{k}.xml" for k in range(500)]
+    for n_sep, sep in enumerate([",\n", "\n, ", ", "]):
+        text = "[" + sep.join(json.dumps({"SourcePath": "//x/" + n, "FileName": n, "Length": k, "Status": 1}) for k, n in enumerate(names)) + "\n]\n"
+        folder = tmp_path / f"ledger-{n_sep}"
+        folder.mkdir()
+        half = text.index("\n", len(text) // 2) + 1 if sep != ", " else len(text)
+        (folder / "part-0").write_text(text[:half])
+        (folder / "part-1").write_text(text[half:])
+        got = sorted((r.position, r.file_name, r.length) for r in jobs.import_ledger_file(spark, str(folder)).collect())
+        assert got == [(k + 1, n, k) for k, n in enumerate(names)]

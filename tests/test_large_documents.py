@@ -49,7 +49,7 @@ def _values(tables):
 
 
 def test_pieces_load_like_whole_documents(spark, folder):
-    documents, pieces = prepare_large(spark, f"{folder}/in", LOG, LoadOptions(), Stage(spark), piece_bytes=300)
+    documents, pieces = prepare_large(spark, f"file://{folder}/in", LOG, LoadOptions(), Stage(spark), piece_bytes=300)
     assert pieces.groupBy("doc_id").count().agg(F.max("count")).first()[0] > 20
     large = load(pieces, LOG, documents=documents)
     texts = FILES | {"latin": f"<Log No='9'>{ENTRIES}</Log>"}

@@ -67,7 +67,7 @@ def document_text(content: bytes) -> str | None:
 
 def relative_path(folder: str) -> F.Column:
     """The column ``path`` of a folder's files, below the folder."""
-    root = folder.rstrip("/").split(":", 1)[-1]
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/")  # without scheme and host
     return F.expr("substring(path, locate(:root, path) + length(:root))".replace(":root", "'" + root.replace("'", "\\'") + "/'"))
 
 

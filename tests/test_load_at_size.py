@@ -1,12 +1,16 @@
 """Loads of many documents: what Python holds at once, and what a load reads.
 The documents are made up for the tests."""
 
+import gzip
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.test_stored_tables import LAB, _test
-from xmlshred.plans.load import prepare
+from xmlshred.plans.load import load, prepare
+from xmlshred.plans.requisition_jobs import import_folder
 from xmlshred.session import Stage
+from xmlshred.sources.store import TableStore
 
 SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -33,3 +37,15 @@ def test_python_gets_few_documents_at_a_time(spark):
     assert read.agg(F.max("together")).first()[0] <= 64
     rows = read.select("doc_id", "xml", F.expr("Lab[0].LabTest[0].n").alias("n"), "well_formed").collect()
     assert len(rows) == 500 and all(r.well_formed and r.n == str(r.doc_id) and f"n='{r.doc_id}'" in r.xml for r in rows)
+
+
+def test_files_of_a_folder_are_not_stored_a_second_time(spark, tmp_path):
+    (tmp_path / "in/a").mkdir(parents=True)
+    (tmp_path / "in/a/1.xml").write_text(f"<Lab>{_test(1, 'a')}</Lab>")
+    places = [str(tmp_path / name) for name in ("in", "done", "failed")]
+    store = TableStore(spark, str(tmp_path / "tables"), LAB)
+    assert [r.total_rows for r in import_folder(spark, *places, LAB, store, str(tmp_path / "out")).collect()] == [3]
+    assert (tmp_path / "done/a/1.xml").exists()
+    assert "xml" not in spark.read.parquet(str(tmp_path / "out/outcomes")).columns
+    trail = sorted((tmp_path / "out/audit").glob("*/[hp]*"))
+    assert gzip.decompress(b"".join(f.read_bytes() for f in trail)).count(b"\n") == 4

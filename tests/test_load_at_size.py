@@ -39,6 +39,17 @@ def test_python_gets_few_documents_at_a_time(spark):
     assert len(rows) == 500 and all(r.well_formed and r.n == str(r.doc_id) and f"n='{r.doc_id}'" in r.xml for r in rows)
 
 
+def test_a_load_opens_only_the_documents_of_its_part(spark, tmp_path):
+    read = prepare(_many(spark, 6), LAB, stage=Stage(spark), part=F.when(F.col("doc_id") < 4, "2026-01").otherwise("2026-02"))
+    one = read.where("part = '2026-01'")
+    assert one.count() == 4 and all("part=2026-01" in f for f in one.select("_metadata.file_path").distinct().toPandas().file_path)
+    store = TableStore(spark, str(tmp_path / "tables"), LAB)
+    store.append("first", load(one, LAB, stored=store).tables())
+    again = load(one, LAB, stored=store)  # adds nothing
+    store.append("again", again.tables())
+    assert again.rows_added().count() == 0 and store.read("LabTest").count() == 4
+
+
 def test_files_of_a_folder_are_not_stored_a_second_time(spark, tmp_path):
     (tmp_path / "in/a").mkdir(parents=True)
     (tmp_path / "in/a/1.xml").write_text(f"<Lab>{_test(1, 'a')}</Lab>")

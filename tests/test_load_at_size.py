@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_stored_tables import LAB, _test
 from xmlshred.plans.load import load, prepare
-from xmlshred.plans.requisition_jobs import import_folder
+from xmlshred.plans.requisition_jobs import import_folder, stored_parents
 from xmlshred.session import Stage
 from xmlshred.sources.store import TableStore
 
@@ -50,6 +50,14 @@ def test_a_load_opens_only_the_documents_of_its_part(spark, tmp_path):
     assert again.rows_added().count() == 0 and store.read("LabTest").count() == 4
 
 
+def test_rows_without_a_stored_parent_are_dropped_with_their_descendants(spark):
+    rows = [("Lab", "l", None), ("LabTest", "t1", "l"), ("LabTest", "t2", "gone"), ("LabTestCode", "c1", "t1"),
+            ("LabTestCode", "c2", "t2"), ("LabTestCode", "c3", "l")]
+    added = spark.createDataFrame(rows, "table_name string, row_key string, parent_key string")
+    found = {r.row_key: r.kept for r in stored_parents(added, LAB, Stage(spark)).collect()}
+    assert found == {"t1": True, "t2": False, "c1": True, "c2": False, "c3": False}
+
+
 def test_files_of_a_folder_are_not_stored_a_second_time(spark, tmp_path):
     (tmp_path / "in/a").mkdir(parents=True)
     (tmp_path / "in/a/1.xml").write_text(f"<Lab>{_test(1, 'a')}</Lab>")

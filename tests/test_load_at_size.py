@@ -2,6 +2,7 @@
 The documents are made up for the tests."""
 
 import gzip
+import time
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -68,3 +69,20 @@ def test_files_of_a_folder_are_not_stored_a_second_time(spark, tmp_path):
     assert "xml" not in spark.read.parquet(str(tmp_path / "out/outcomes")).columns
     trail = sorted((tmp_path / "out/audit").glob("*/[hp]*"))
     assert gzip.decompress(b"".join(f.read_bytes() for f in trail)).count(b"\n") == 4
+
+
+def _shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle")}
+
+
+def test_an_import_leaves_no_shuffle_files(spark, tmp_path):
+    (tmp_path / "in/a").mkdir(parents=True)
+    (tmp_path / "in/a/1.xml").write_text(f"<Lab>{_test(1, 'a')}</Lab>")
+    before = _shuffle_files(spark)
+    places = [str(tmp_path / name) for name in ("in", "done", "failed")]
+    import_folder(spark, *places, LAB, TableStore(spark, str(tmp_path / "tables"), LAB), str(tmp_path / "out"), large=True)
+    until = time.time() + 10  # Spark removes them shortly after
+    while _shuffle_files(spark) - before and time.time() < until:
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before

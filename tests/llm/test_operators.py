@@ -22,6 +22,7 @@ from xmlshred.llm.packing import pack_examples
 from xmlshred.llm.page_text import main_text, minimum_cut
 from xmlshred.llm.quality_rules import drop_low_quality, quality_rules
 from xmlshred.llm.sharding import place_rows
+from xmlshred.llm.subwords import encoder
 from xmlshred.llm.token_counts import count_tokens
 from xmlshred.llm.token_files import read_token_files, write_token_files
 
@@ -214,7 +215,7 @@ def test_chat_turns_survive_formatting(spark):
 def test_a_very_long_turn_survives_formatting(spark):
     turns = spark.range(1).selectExpr("1L AS conv_id", "0L AS turn", "'assistant' AS role", "repeat('fifty made-up characters, with a <b> among the others', 1000000) AS text")
     r = conversation_digests(format_turns(turns)).first()
-    assert r.loss_chars == 50_000_000 and r.n_turns == 1
+    assert r.loss_chars == 53_000_000 and r.n_turns == 1
 
 
 def test_pages_lose_what_is_not_the_article():
@@ -273,3 +274,16 @@ def test_the_cut_is_a_minimum():
         edges = [(a, b, some.randrange(0, 4)) for a in range(n) for b in range(a)]
         cost = lambda keep: sum(max(-s, 0) if k else max(s, 0) for s, k in zip(scores, keep)) + sum(w for a, b, w in edges if keep[a] != keep[b])
         assert abs(cost(minimum_cut(scores, edges)) - min(cost([bool(m >> k & 1) for k in range(n)]) for m in range(1 << n))) < 1e-6
+
+
+def test_words_with_signs_are_put_together_from_known_parts():
+    subwords = encoder(BYTES)
+    text = "A price$$$ of (Ñandú) end.)\nÉtat one\nWorld?! two\n\nlines it's"
+    assert subwords.ids([text]) == subwords._library([text])
+    library, asked = subwords._library, []
+    subwords._library = lambda pieces: asked.extend(pieces) or library(pieces)
+    try:
+        subwords.ids(["x zyxprice$$$ zyxend.)\nZyxstate"])
+    finally:
+        del subwords._library
+    assert not any("zyx" in piece for piece in asked)

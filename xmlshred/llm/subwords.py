@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +21,9 @@ import numpy as np
 CACHE_ENTRIES = 1_000_000
 # Longer pre-tokens are encoded each time they occur, so that memory stays bounded.
 CACHED_LENGTH = 200
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-PROBES = ("of", "Straße", "WORLD,", "été.", "interoperability", "ÑANDÚ")
+# A word of Latin letters and what follows it, perhaps with a second one on the next line.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-^`{-~]*)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@[-^`{-~]*))?")
+PROBES = ("of", "Straße", "WORLD,", "été.", "interoperability", "ÑANDÚ", "price$$$", "end.)\nÉtat", "one\nWorld?!")
 OPEN_BLANK = re.compile(r" (?=\s|$)")
 
 
@@ -67,29 +68,40 @@ class SubwordEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._letters = byte_letters()
-        # How the tokenizer hands a plain word to its model: with the blank before it, or in lower case.
-        wanted = self._library([f" {p}" for p in PROBES])
-        self._as_pieces = next((f for f in (lambda w: f" {w}", str.lower) if [self._plain(p, f) for p in PROBES] == wanted), None)
+        self._bytes = [i.to_bytes(4, "little") for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
         self._ids: dict[str, bytes] = {}
+        self._signs = lru_cache(maxsize=4096)(lambda signs: self._library([signs])[0])
+        # How the tokenizer hands plain words to its model, after a blank and after a line end: with the blank, or in lower case.
+        wanted = self._library([f" {p}" for p in PROBES])
+        ways = ((lambda w: f" {w}", str), (str.lower, str.lower))
+        self._as_pieces = next((way for way in ways if [self._plain(p, *way) for p in PROBES] == wanted), None)
         self._counts: dict[str, int] = {}
 
     def _library(self, pieces: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.asarray(e.ids, dtype="<u4").tobytes() for e in encoded]
 
-    def _plain(self, piece: str, as_piece) -> bytes | None:
-        """The ids of a word of Latin letters, perhaps with a full stop or comma,
-        straight from the tokenizer's model; None for any other piece."""
+    def _word(self, word: str) -> bytes:
+        """The ids of a word straight from the tokenizer's model."""
+        tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))
+        return b"".join([self._bytes[t.id] for t in tokens])
+
+    def _plain(self, piece: str, after_blank: Callable[[str], str], after_line: Callable[[str], str]) -> bytes | None:
+        """The ids of a piece of plain words, put together from those of its
+        words and signs; None for any other piece."""
         match = PLAIN.fullmatch(piece)
         if not match:
             return None
-        word = as_piece(match[1]).encode().decode("latin-1").translate(self._letters)
-        tokens = self._model.tokenize(word) + (self._model.tokenize(match[2]) if match[2] else [])
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        word, signs, second, last = match.groups()
+        ids = self._ids.get(word) or self._word(after_blank(word))
+        if second:
+            ids += self._signs(f"{signs}\n") + self._word(after_line(second))
+            signs = last
+        return ids + self._signs(signs) if signs else ids
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         """The ids of pre-tokens that follow a blank."""
-        found = [self._plain(p, self._as_pieces) for p in pieces] if self._as_pieces else [None] * len(pieces)
+        found = [self._plain(p, *self._as_pieces) for p in pieces] if self._as_pieces else [None] * len(pieces)
         rest = iter(self._library([f" {p}" for p, ids in zip(pieces, found) if ids is None]))
         return [next(rest) if ids is None else ids for ids in found]
 
